@@ -84,18 +84,32 @@ def windowed_aggregate(
     names = list(key_cols)
     src = df.where(F.col(time_col).isNotNull())
     if df.isStreaming:
-        grouped = src.groupBy(
-            spark_window(time_col, length_us, slide_us).alias("_w"),
-            *[c.alias(n) for n, c in key_cols.items()],
-        ).agg(*[m.first() for m in measures])
+        # Spark keeps one incremental state row per window and key. A total
+        # is one more key: every record also counts under it.
+        keyed = src.select(
+            F.col(time_col), *[c.alias(n) for n, c in key_cols.items()],
+            *[m.expr.alias(f"_m_{m.name}") for m in measures if m.expr is not None],
+        )
+        if with_total:
+            keyed = keyed.withColumn(
+                "_tot", F.explode(F.array(F.lit(False), F.lit(True)))
+            ).withColumn(
+                with_total, F.when(F.col("_tot"), F.lit(total_label)).otherwise(F.col(with_total))
+            )
+        group = [*names] + (["_tot"] if with_total else [])
+        local = [
+            Measure(m.name, m.kind, F.col(f"_m_{m.name}") if m.expr is not None else None) for m in measures
+        ]
+        grouped = keyed.groupBy(
+            spark_window(time_col, length_us, slide_us).alias("_w"), *group
+        ).agg(*[m.first() for m in local])
         out = grouped.select(
             F.col("_w.start").alias("window_start"),
             F.col("_w.end").alias("window_end"),
             *names,
+            *([F.col("_tot").alias("is_total")] if with_total else []),
             *[m.name for m in measures],
         )
-        if with_total:
-            out = out.withColumn("is_total", F.lit(False))
         return out
 
     g = _pane_size(length_us, slide_us)
