@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgelytics.functions.windows import window_spec
 
 
 def filter_lines(lines: DataFrame, needle: str) -> DataFrame:
@@ -71,8 +70,5 @@ def windowed_word_counts(
     """Word counts per window of the line's time; counts are not cumulative."""
     from edgelytics.operators.traffic import Measure, windowed_aggregate
 
-    length_us, slide_us = window_spec(length, slide)
     exploded = lines.select(F.col(time_col), F.explode(words()).alias("word"))
-    return windowed_aggregate(
-        exploded, ["word"], [Measure("n", "count")], length_us, slide_us, time_col
-    )
+    return windowed_aggregate(exploded, ["word"], [Measure("n", "count")], length, slide, time_col)

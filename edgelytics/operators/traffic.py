@@ -483,7 +483,6 @@ def bits_per_second(
 
 def _explode_per_second(logs, length, slide, time_col, bits: bool, compat: bool = False):
     """Streaming form: one row per covered second, aggregated per window."""
-    length_us, slide_us = window_spec(length, slide)
     d = _spread_duration()
     rows = logs.where(F.col("utc").isNotNull())
     if bits:
@@ -501,7 +500,7 @@ def _explode_per_second(logs, length, slide, time_col, bits: bool, compat: bool
         share.alias("_share"),
     )
     return windowed_aggregate(
-        spread, ["epoch_second"], [Measure(name, "sum", F.col("_share"))], length_us, slide_us, time_col
+        spread, ["epoch_second"], [Measure(name, "sum", F.col("_share"))], length, slide, time_col
     )
 
 
