@@ -113,12 +113,29 @@ def trap_stream_scoring(spark: SparkSession, root: str) -> DataFrame:
     from edgelytics.plans.clustering import Detector, trap_anomaly_detection
 
     configure(spark)
-    detector = Detector.latest(spark, "traps")
+    detector = Detector.latest(spark, "traps", root)
     if detector is None:
         trap_anomaly_detection(spark, root, save=True)
-        detector = Detector.latest(spark, "traps")
+        detector = Detector.latest(spark, "traps", root)
     run = fresh_state_path(spark, "trap-scoring")
     lines = file_stream(spark, table_path(root, "trap_messages"), LINE_FILE_SCHEMA)
     scored = score_traps(lines, detector)
     await_all([start_file_sink(scored, os.path.join(run, "out"), os.path.join(run, "checkpoint"))])
     return spark.read.parquet(os.path.join(run, "out"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB)
+# --------------------------------------------------------------------------
+
+def _word_sql():
+    from edgelytics.plans.records import _WORDS
+    from edgelytics.plans.traffic import windowed_sql
+
+    source = f"SELECT arrival_time, unnest({_WORDS}) AS word FROM socket_lines"
+    return windowed_sql(
+        source, 10, 10, [("word", "word")], [("CAST(count(*) AS BIGINT)", "n")], time_col="arrival_time"
+    )
+
+
+SOCKET_WORD_COUNTS_SQL = _word_sql()
