@@ -96,23 +96,34 @@ def centroid_table(spark: SparkSession, centroids: Centroids) -> DataFrame:
 
 
 def assign_with_model(
-    df: DataFrame, model: KMeansModel, centroids: Centroids, features_col: str = "features"
+    df: DataFrame,
+    model: KMeansModel,
+    centroids: Centroids,
+    features_col: str = "features",
+    model_col: str | None = None,
 ) -> DataFrame:
     """Nearest centre by the fitted model, and the distance to that centre.
 
-    The model picks the cluster (Spark ships its centres to the tasks); the
-    centre itself comes from an equi-join on the cluster id, so each row
-    meets exactly one centre.
+    The model picks the cluster from ``model_col`` (a vector column in the
+    space it was fitted in; by default ``features_col`` as a vector). Spark
+    ships the model's centres to the tasks. The centre in ``features_col``'s
+    space comes from an equi-join on the cluster id, so each row meets
+    exactly one centre.
     """
-    vectors = df.withColumn("_v", array_to_vector(F.col(features_col)))
+    if model_col is None:
+        vectors = df.withColumn("_v", array_to_vector(F.col(features_col)))
+        model_col = "_v"
+    else:
+        vectors = df
     predicted = (
         model.copy()
-        .setFeaturesCol("_v")
+        .setFeaturesCol(model_col)
         .setPredictionCol("cluster")
         .transform(vectors)
-        .drop("_v")
         .withColumn("cluster", F.col("cluster").cast("int"))
     )
+    if model_col == "_v":
+        predicted = predicted.drop("_v")
     centers = centroid_table(df.sparkSession, centroids).withColumnRenamed("center", "_center")
     joined = predicted.join(centers, "cluster", "left")
     return joined.withColumn(
@@ -146,11 +157,24 @@ def fit_kmeans(
     points. With ``restarts > 1`` the fit with the lowest cost wins.
     """
     vectors = df.select(array_to_vector(F.col(features_col)).alias("_v"))
+    return fit_kmeans_vectors(vectors, k, tol, seed, max_iter, restarts, "_v")
+
+
+def fit_kmeans_vectors(
+    vectors: DataFrame,
+    k: int,
+    tol: float = 1e-4,
+    seed: int = 42,
+    max_iter: int = 300,
+    restarts: int = 1,
+    features_col: str = "features",
+) -> tuple[KMeansModel, Centroids]:
+    """Euclidean k-means on a vector column (sparse vectors stay sparse)."""
     best = None
     for r in range(max(restarts, 1)):
         model = KMeans(
-            k=k, tol=tol, seed=seed + r, maxIter=max_iter, featuresCol="_v", initMode="k-means||"
-        ).fit(vectors)
+            k=k, tol=tol, seed=seed + r, maxIter=max_iter, featuresCol=features_col, initMode="k-means||"
+        ).fit(vectors.select(features_col))
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, model)

@@ -193,6 +193,27 @@ def feature_moments(df: DataFrame, features_col: str = "features") -> DataFrame:
     )
 
 
+def scaler(moments: Moments, input_col: str = "features", output_col: str = "_scaled"):
+    """Divide each coordinate by its deviation (1 where it is 0), keeping
+    sparse vectors sparse.
+
+    Standardizing also subtracts the mean, which makes one-hot vectors dense.
+    Euclidean k-means and its distances do not change when every row moves
+    by the same vector, so clustering can run on these scaled vectors and
+    report centres shifted by :func:`scaled_shift`.
+    """
+    from pyspark.ml.feature import ElementwiseProduct
+    from pyspark.ml.linalg import Vectors
+
+    inv = [1.0 / s if s > 0 else 1.0 for s in moments.stddev]
+    return ElementwiseProduct(scalingVec=Vectors.dense(inv), inputCol=input_col, outputCol=output_col)
+
+
+def scaled_shift(moments: Moments) -> list[float]:
+    """``scaled - standardized`` per coordinate: the mean over the deviation."""
+    return [m / s if s > 0 else m for m, s in zip(moments.mean, moments.stddev)]
+
+
 def standardize_array(features: Column, moments: Moments) -> Column:
     """``(x - mean) / stddev`` per coordinate, or ``x - mean`` where stddev is 0."""
     mean = F.array(*[F.lit(float(m)) for m in moments.mean])

@@ -84,9 +84,12 @@ def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Keep one row per topic position.
 
     A record delivered twice carries the same partition and offset and the
-    same content, so any copy may stand for it. A line *sent* twice has two
-    offsets and stays twice. On a stream with a watermark this keeps state
-    only within the watermark.
+    same content, so any copy may stand for it. On a table this is one
+    shuffle on the key; project the columns a job needs first, so that only
+    they cross it. ``dropDuplicates`` also stops later filters from being
+    pushed below it, where they would evaluate the parse expressions a second
+    time. On a stream with a watermark, duplicates are dropped while the
+    watermark holds them. A line *sent* twice has two offsets and stays twice.
     """
     key = key or RECORD_KEY
     if df.isStreaming:

@@ -112,8 +112,11 @@ def windowed_aggregate(
         )
         return out
 
+    # No filter on the time here: a NULL time gives a NULL pane, whose window
+    # list is NULL and explodes to nothing. A filter would be pushed below
+    # de-duplication and evaluate the time expression twice.
     g = _pane_size(length_us, slide_us)
-    panes = src.groupBy(
+    panes = df.groupBy(
         pane_start(F.col(time_col), g).alias("_pane"),
         *[c.alias(n) for n, c in key_cols.items()],
     ).agg(*[m.first() for m in measures])
@@ -121,16 +124,15 @@ def windowed_aggregate(
         "_ws", F.explode(windows_of_pane(F.col("_pane"), length_us, slide_us))
     )
     if with_total:
-        others = [n for n in names if n != with_total]
-        per_key = fanned.groupBy("_ws", *names).agg(*[m.merge() for m in measures])
-        per_key = per_key.withColumn("is_total", F.lit(False))
-        totals = fanned.groupBy("_ws", *others).agg(*[m.merge() for m in measures])
-        totals = totals.withColumns(
-            {with_total: F.lit(total_label), "is_total": F.lit(True)}
+        # Each pane group also counts under the total key: one aggregation,
+        # one pass over the input, and the doubling applies to pane groups,
+        # not to records.
+        doubled = fanned.withColumn("_tot", F.explode(F.array(F.lit(False), F.lit(True)))).withColumn(
+            with_total, F.when(F.col("_tot"), F.lit(total_label)).otherwise(F.col(with_total))
         )
-        merged = per_key.unionByName(totals)
-        cols = ["_ws", *names, "is_total", *[m.name for m in measures]]
-        return with_window_columns(merged.select(*cols), "_ws", length_us).select(
+        merged = doubled.groupBy("_ws", *names, "_tot").agg(*[m.merge() for m in measures])
+        merged = merged.withColumnRenamed("_tot", "is_total")
+        return with_window_columns(merged, "_ws", length_us).select(
             "window_start", "window_end", *names, "is_total", *[m.name for m in measures]
         )
     merged = fanned.groupBy("_ws", *names).agg(*[m.merge() for m in measures])

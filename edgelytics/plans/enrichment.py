@@ -18,45 +18,45 @@ from edgelytics.plans.traffic import PROTOCOL_SQL, REQUEST_CLASS_SQL, SERVICE_SQ
 
 
 def request_classes(spark: SparkSession, root: str) -> DataFrame:
-    return E.classify_requests(edge_logs(spark, root)).select(
+    return E.classify_requests(edge_logs(spark, root, ["request", "target_server"])).select(
         *RECORD_KEY, "protocol", "service", "request_class"
     )
 
 
 def asset_request_classes(spark: SparkSession, root: str) -> DataFrame:
-    return E.classify_requests_by_asset(edge_logs(spark, root)).select(
+    return E.classify_requests_by_asset(edge_logs(spark, root, ["request", "target_server"])).select(
         *RECORD_KEY, "stream_kind", "asset_request_class"
     )
 
 
 def device_families(spark: SparkSession, root: str) -> DataFrame:
-    return E.classify_devices(edge_logs(spark, root)).select(*RECORD_KEY, "device", "device_extended")
+    return E.classify_devices(edge_logs(spark, root, ["user_agent"])).select(*RECORD_KEY, "device", "device_extended")
 
 
 def media_attributes(spark: SparkSession, root: str) -> DataFrame:
-    return E.add_media_attributes(edge_logs(spark, root)).select(
+    return E.add_media_attributes(edge_logs(spark, root, ["request", "content_bytes"])).select(
         *RECORD_KEY, "asset", "bitrate", "abr_level", "chunk_sequence"
     )
 
 
 def request_identity(spark: SparkSession, root: str) -> DataFrame:
-    return E.add_request_identity(edge_logs(spark, root)).select(
+    return E.add_request_identity(edge_logs(spark, root, ["request", "cookie"])).select(
         *RECORD_KEY, "session_tail", "session_id", "user_guid", "request_id"
     )
 
 
 def http_fields(spark: SparkSession, root: str) -> DataFrame:
-    return E.add_http_fields(edge_logs(spark, root)).select(
+    return E.add_http_fields(edge_logs(spark, root, ["uri", "request", "user_agent", "referrer", "cookie"])).select(
         *RECORD_KEY, "host", "http_version", "agent_text", "referrer_text", "cookie_text"
     )
 
 
 def delivery_topology(spark: SparkSession, root: str) -> DataFrame:
-    return E.add_delivery_topology(edge_logs(spark, root)).select(*RECORD_KEY, "tier", "site", "drm_class")
+    return E.add_delivery_topology(edge_logs(spark, root, ["node", "uri", "target_server", "request"])).select(*RECORD_KEY, "tier", "site", "drm_class")
 
 
 def log_calendar(spark: SparkSession, root: str) -> DataFrame:
-    return E.add_calendar(edge_logs(spark, root)).select(
+    return E.add_calendar(edge_logs(spark, root, ["log_time", "date_text"])).select(
         *RECORD_KEY, "year", "month", "day", "hour", "minute", "second",
         "logged_year", "logged_month", "logged_day", "logged_hour", "logged_minute", "logged_second",
     )
@@ -84,19 +84,22 @@ def write_enriched(enriched: DataFrame, path: str, mode: str = "append") -> None
 
 
 def hourly_site_traffic(spark: SparkSession, root: str) -> DataFrame:
-    return RP.hourly_site_traffic(E.add_delivery_topology(edge_logs(spark, root)))
+    return RP.hourly_site_traffic(E.add_delivery_topology(edge_logs(
+        spark, root, ["node", "uri", "target_server", "request", "sent_bytes", "cache_status", "event_time"])))
 
 
 def asset_bitrate_mix(spark: SparkSession, root: str) -> DataFrame:
-    return RP.asset_bitrate_mix(E.add_media_attributes(edge_logs(spark, root)))
+    return RP.asset_bitrate_mix(E.add_media_attributes(edge_logs(spark, root, ["request", "content_bytes"])))
 
 
 def sessions_per_user(spark: SparkSession, root: str) -> DataFrame:
-    return RP.sessions_per_user(E.add_request_identity(edge_logs(spark, root)))
+    return RP.sessions_per_user(E.add_request_identity(edge_logs(
+        spark, root, ["request", "cookie", "sent_bytes", "event_time"])))
 
 
 def device_mix_by_service(spark: SparkSession, root: str) -> DataFrame:
-    logs = E.classify_devices(E.classify_requests(edge_logs(spark, root)))
+    logs = E.classify_devices(E.classify_requests(edge_logs(
+        spark, root, ["request", "target_server", "user_agent", "sent_bytes"])))
     return RP.device_mix_by_service(logs)
 
 

@@ -25,21 +25,31 @@ def records(spark: SparkSession, root: str) -> DataFrame:
     return _topic_lines(read_table(spark, root, "cdn_log_records"))
 
 
-def distinct_lines(spark: SparkSession, root: str) -> DataFrame:
-    return L.distinct_records(records(spark, root))
+def distinct_lines(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Topic lines, one per record; ``columns`` limits what is kept."""
+    lines = records(spark, root)
+    if columns is not None:
+        lines = lines.select(*L.RECORD_KEY, *columns)
+    return L.distinct_records(lines)
 
 
-def edge_logs(spark: SparkSession, root: str) -> DataFrame:
+def edge_logs(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
     """Typed edge records, one per record delivered at least once.
 
-    Parsing runs before de-duplication so that the shuffle moves only the
-    typed columns a job reads (Catalyst prunes the rest).
+    Lines are parsed where they are read; only the key and ``columns`` (all
+    typed columns by default) cross the de-duplication shuffle.
     """
-    return L.distinct_records(L.parse_edge_logs(records(spark, root)))
+    typed = L.parse_edge_logs(records(spark, root))
+    if columns is not None:
+        typed = typed.select(*L.RECORD_KEY, *columns)
+    return L.distinct_records(typed)
 
 
-def midtier_logs(spark: SparkSession, root: str) -> DataFrame:
-    return L.distinct_records(L.parse_midtier_logs(records(spark, root)))
+def midtier_logs(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    typed = L.parse_midtier_logs(records(spark, root))
+    if columns is not None:
+        typed = typed.select(*L.RECORD_KEY, *columns)
+    return L.distinct_records(typed)
 
 
 def edge_log_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +68,7 @@ def client_entries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def irregular_lines(spark: SparkSession, root: str, expected: int = 15) -> DataFrame:
-    return L.irregular_lines(distinct_lines(spark, root), expected).drop("arrival_time")
+    return L.irregular_lines(distinct_lines(spark, root, ["value"]), expected)
 
 
 def topic_lines(spark: SparkSession, root: str, topics: str = TOPIC) -> DataFrame:
@@ -69,9 +79,7 @@ def topic_lines(spark: SparkSession, root: str, topics: str = TOPIC) -> DataFram
 def lines_with_keyword(spark: SparkSession, root: str, needle: str = "vod") -> DataFrame:
     from edgelytics.operators.text import filter_lines
 
-    return filter_lines(distinct_lines(spark, root), needle).select(
-        "kafka_partition", "kafka_offset", "value"
-    )
+    return filter_lines(distinct_lines(spark, root, ["value"]), needle)
 
 
 def write_edge_logs(logs: DataFrame, path: str, mode: str = "append") -> None:

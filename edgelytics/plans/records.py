@@ -107,7 +107,7 @@ def user_agent_summary(spark: SparkSession, root: str, needles=("a", "b"), top:
     number of distinct agents, and the ``top`` agents by count (ties by agent)."""
     agents = user_agent_report(spark, root)
     return {
-        "keyword_lines": TX.keyword_line_counts(distinct_lines(spark, root), needles),
+        "keyword_lines": TX.keyword_line_counts(distinct_lines(spark, root, ["value"]), needles),
         "distinct_agents": agents.agg(F.count(F.lit(1)).alias("n")),
         "top_agents": agents.orderBy(F.desc("n"), F.asc("user_agent")).limit(top),
     }

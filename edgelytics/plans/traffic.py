@@ -23,85 +23,88 @@ from edgelytics.plans.ingest import (
 )
 
 
+NODE_COLUMNS = ["node", "sent_bytes", "cache_status", "utc", "event_time"]
+
+
 def node_report(spark: SparkSession, root: str) -> DataFrame:
     """Per node and 120 s window sliding by 20 s, with a fleet total row."""
-    return T.node_report(edge_logs(spark, root), "120 seconds", "20 seconds")
+    return T.node_report(edge_logs(spark, root, NODE_COLUMNS), "120 seconds", "20 seconds")
 
 
 def node_stats(spark: SparkSession, root: str) -> DataFrame:
-    return T.node_stats(edge_logs(spark, root), "120 seconds", "20 seconds")
+    return T.node_stats(edge_logs(spark, root, NODE_COLUMNS), "120 seconds", "20 seconds")
 
 
 def cache_status_counts(spark: SparkSession, root: str) -> DataFrame:
-    return T.cache_status_counts(edge_logs(spark, root), "120 seconds", "20 seconds")
+    return T.cache_status_counts(edge_logs(spark, root, ["cache_status", "event_time"]), "120 seconds", "20 seconds")
 
 
 def cache_status_bytes(spark: SparkSession, root: str) -> DataFrame:
-    return T.cache_status_bytes(edge_logs(spark, root), "30 seconds", "10 seconds")
+    return T.cache_status_bytes(edge_logs(spark, root, ["cache_status", "content_bytes", "event_time"]), "30 seconds", "10 seconds")
 
 
 def node_requests(spark: SparkSession, root: str) -> DataFrame:
-    return T.node_requests(edge_logs(spark, root), "60 seconds", "20 seconds")
+    return T.node_requests(edge_logs(spark, root, ["node", "event_time"]), "60 seconds", "20 seconds")
 
 
 def node_bytes(spark: SparkSession, root: str) -> DataFrame:
-    return T.node_bytes(edge_logs(spark, root), "60 seconds", "20 seconds")
+    return T.node_bytes(edge_logs(spark, root, ["node", "sent_bytes", "event_time"]), "60 seconds", "20 seconds")
 
 
 def node_requests_with_total(spark: SparkSession, root: str) -> DataFrame:
-    return T.node_requests_with_total(edge_logs(spark, root), "10 seconds")
+    return T.node_requests_with_total(edge_logs(spark, root, ["node", "event_time"]), "10 seconds")
 
 
 def tier_requests(spark: SparkSession, root: str) -> DataFrame:
-    return T.tier_requests(edge_logs(spark, root), "60 seconds", "20 seconds")
+    return T.tier_requests(edge_logs(spark, root, ["node", "event_time"]), "60 seconds", "20 seconds")
 
 
 def tier_bytes(spark: SparkSession, root: str) -> DataFrame:
-    return T.tier_bytes(edge_logs(spark, root), "60 seconds", "20 seconds")
+    return T.tier_bytes(edge_logs(spark, root, ["node", "sent_bytes", "event_time"]), "60 seconds", "20 seconds")
 
 
 def service_counts(spark: SparkSession, root: str) -> DataFrame:
-    logs = E.classify_requests(edge_logs(spark, root))
+    logs = E.classify_requests(edge_logs(spark, root, ["request", "target_server", "event_time"]))
     return T.service_counts(logs, "30 seconds", "10 seconds")
 
 
 def protocol_counts(spark: SparkSession, root: str) -> DataFrame:
-    logs = E.classify_requests(edge_logs(spark, root))
+    logs = E.classify_requests(edge_logs(spark, root, ["request", "target_server", "event_time"]))
     return T.protocol_counts(logs, "30 seconds", "10 seconds")
 
 
 def request_class_counts(spark: SparkSession, root: str) -> DataFrame:
-    logs = E.classify_requests(edge_logs(spark, root))
+    logs = E.classify_requests(edge_logs(spark, root, ["request", "target_server", "event_time"]))
     return T.request_class_counts(logs, "30 seconds", "10 seconds")
 
 
 def status_counts(spark: SparkSession, root: str) -> DataFrame:
-    return T.status_counts(edge_logs(spark, root), "30 seconds", "10 seconds")
+    return T.status_counts(edge_logs(spark, root, ["status", "event_time"]), "30 seconds", "10 seconds")
 
 
 def device_counts(spark: SparkSession, root: str) -> DataFrame:
-    logs = E.classify_devices(edge_logs(spark, root))
+    logs = E.classify_devices(edge_logs(spark, root, ["user_agent", "event_time"]))
     return T.device_counts(logs, "30 seconds", "10 seconds")
 
 
 def channel_chunk_counts(spark: SparkSession, root: str, channel: str = "newsone") -> DataFrame:
-    return T.channel_chunk_counts(midtier_logs(spark, root), channel, "30 seconds", "10 seconds")
+    return T.channel_chunk_counts(midtier_logs(spark, root, ["request", "event_time"]), channel, "30 seconds", "10 seconds")
 
 
 def edge_agent_counts(spark: SparkSession, root: str) -> DataFrame:
-    return T.agent_counts(edge_logs(spark, root), "30 seconds", "10 seconds")
+    return T.agent_counts(edge_logs(spark, root, ["user_agent", "event_time"]), "30 seconds", "10 seconds")
 
 
 def midtier_agent_counts(spark: SparkSession, root: str) -> DataFrame:
-    return T.agent_counts(midtier_logs(spark, root), "30 seconds", "10 seconds")
+    return T.agent_counts(midtier_logs(spark, root, ["user_agent", "event_time"]), "30 seconds", "10 seconds")
 
 
 def bytes_per_second(spark: SparkSession, root: str) -> DataFrame:
-    return T.bytes_per_second(edge_logs(spark, root), "60 seconds", "20 seconds")
+    return T.bytes_per_second(edge_logs(spark, root, ["sent_bytes", "download_seconds", "utc", "event_time"]), "60 seconds", "20 seconds")
 
 
 def bits_per_second(spark: SparkSession, root: str) -> DataFrame:
-    return T.bits_per_second(edge_logs(spark, root), "120 seconds", "20 seconds")
+    return T.bits_per_second(edge_logs(spark, root, ["content_bytes", "download_seconds", "utc", "event_time"]), "120 seconds", "20 seconds")
 
 
 def peak_byte_seconds(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -113,11 +116,11 @@ def peak_bandwidth_seconds(spark: SparkSession, root: str, k: int = 10) -> DataF
 
 
 def content_keyword_counts(spark: SparkSession, root: str) -> DataFrame:
-    return T.content_keyword_counts(distinct_lines(spark, root), "10 seconds", None, "arrival_time")
+    return T.content_keyword_counts(distinct_lines(spark, root, ["value", "arrival_time"]), "10 seconds", None, "arrival_time")
 
 
 def field_count_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return T.field_count_histogram(distinct_lines(spark, root), "30 seconds", "10 seconds", "arrival_time")
+    return T.field_count_histogram(distinct_lines(spark, root, ["value", "arrival_time"]), "30 seconds", "10 seconds", "arrival_time")
 
 
 # --------------------------------------------------------------------------
