@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from edgelytics.functions import rules as R
 from edgelytics.operators import records as RC
 from edgelytics.operators import text as TX
-from edgelytics.operators.logs import distinct_records
-from edgelytics.plans.ingest import CLIENT_ENTRIES_SQL, DISTINCT_RECORDS_SQL, client_entries, distinct_lines
+from edgelytics.plans.ingest import CLIENT_ENTRIES_SQL, client_entries, distinct_lines
 from edgelytics.session import configure
 from edgelytics.sources.feeds import feed_entries
 from edgelytics.sources.tables import read_table

@@ -17,8 +17,10 @@ from edgelytics.sources.topic import TOPIC_RECORD_SCHEMA, topic_lines
 from edgelytics.streaming.runner import (
     END_OF_INPUT,
     await_all,
+    control_stream,
+    end_input,
+    replay,
     file_stream,
-    marker_source,
     start_batch_sink,
     start_file_sink,
 )
@@ -51,10 +53,15 @@ def socket_word_counts(spark: SparkSession, root: str) -> DataFrame:
     """Replay stored console lines as a stream; return counts per interval."""
     configure(spark)
     run = fresh_state_path(spark, "socket-words")
-    lines = file_stream(spark, table_path(root, "socket_lines"), SOCKET_LINE_SCHEMA)
-    lines = lines.unionByName(marker_source(spark, SOCKET_LINE_SCHEMA, (END_OF_INPUT, "x"), "socket-lines"))
-    counts = stream_word_counts(lines)
-    await_all([start_file_sink(counts, os.path.join(run, "out"), os.path.join(run, "checkpoint"))])
+    control = os.path.join(run, "control")
+
+    def start():
+        lines = file_stream(spark, table_path(root, "socket_lines"), SOCKET_LINE_SCHEMA)
+        lines = lines.unionByName(control_stream(spark, SOCKET_LINE_SCHEMA, control))
+        counts = stream_word_counts(lines)
+        return [start_file_sink(counts, os.path.join(run, "out"), os.path.join(run, "checkpoint"))]
+
+    replay(start, lambda: end_input(spark, SOCKET_LINE_SCHEMA, (END_OF_INPUT, "x"), control))
     return spark.read.parquet(os.path.join(run, "out"))
 
 

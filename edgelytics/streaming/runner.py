@@ -6,11 +6,12 @@ Progress lives in each query's checkpoint folder; a restarted query resumes
 from its last committed batch without counting a record twice.
 
 A bounded replay (stored topic files read as a stream) ends with windows
-that the watermark has not yet closed. ``finish=True`` adds one
-*end-of-input marker* record whose time lies far in the future: the
+that the watermark has not yet closed. Streams therefore also read a small
+control folder; once the input is complete, :func:`end_input` puts one
+*end-of-input marker* record there, whose time lies far in the future. The
 watermark jumps past every real window, which are then written, while the
-marker's own window never closes and is never written. A live stream is run
-without a marker.
+marker's own window never closes and is never written. A live stream never
+receives a marker.
 """
 
 from __future__ import annotations
@@ -22,20 +23,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from edgelytics.session import fresh_state_path
 
 # Time of the end-of-input marker: far beyond any real record.
 END_OF_INPUT = _dt.datetime(2200, 1, 1, tzinfo=_dt.timezone.utc)
 END_OF_INPUT_EPOCH = int(END_OF_INPUT.timestamp())
 
 
-def marker_source(spark: SparkSession, schema: T.StructType, row: tuple, name: str) -> DataFrame:
-    """A file stream holding one end-of-input marker row."""
-    path = fresh_state_path(spark, f"{name}-end-of-input")
-    spark.createDataFrame([row], schema).write.parquet(path)
+def control_stream(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+    """A file stream over a control folder that holds at most the end-of-input
+    marker. The folder is made (empty) when missing, so that a query reads
+    the same sources on every run and can resume from its checkpoint."""
+    try:
+        spark.read.schema(schema).parquet(path).limit(0).collect()
+    except Exception:
+        spark.createDataFrame([], schema).write.mode("append").parquet(path)
     return spark.readStream.schema(schema).parquet(path)
 
 
+def end_input(spark: SparkSession, schema: T.StructType, row: tuple, path: str) -> None:
+    """Declare the input complete: add the marker row to the control folder."""
+    spark.createDataFrame([row], schema).write.mode("append").parquet(path)
+
+
 def file_stream(
     spark: SparkSession,
     path: str,
@@ -92,6 +101,20 @@ def start_batch_sink(
     return writer.start()
 
 
+def replay(start, finish) -> None:
+    """Run a bounded replay to its end and close every window.
+
+    ``start()`` starts the queries (``availableNow``); they read all data
+    first. Only then ``finish()`` adds the end-of-input marker, and the
+    queries run once more from their checkpoints to write the last windows.
+    Adding the marker earlier could let it overtake data still queued for
+    later micro-batches, which the watermark would then drop.
+    """
+    await_all(start())
+    finish()
+    await_all(start())
+
+
 def await_all(queries: list[StreamingQuery], timeout: float | None = None) -> None:
     """Wait for queries started with ``availableNow``; re-raise a failure."""
     for q in queries:
