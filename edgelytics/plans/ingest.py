@@ -71,6 +71,11 @@ def irregular_lines(spark: SparkSession, root: str, expected: int = 15) -> DataF
     return L.irregular_lines(distinct_lines(spark, root, ["value"]), expected)
 
 
+def edge_rejected_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Records the edge parser sets aside, with their field count."""
+    return L.rejected_lines(distinct_lines(spark, root, ["value"]), L.EDGE_FIELD_COUNT)
+
+
 def topic_lines(spark: SparkSession, root: str, topics: str = TOPIC) -> DataFrame:
     configure(spark)
     return L.distinct_records(_topic_lines(read_table(spark, root, "cdn_log_records"), topics))
@@ -222,3 +227,8 @@ LINES_WITH_KEYWORD_SQL = f"""
 SELECT kafka_partition, kafka_offset, value FROM ({DISTINCT_RECORDS_SQL})
 WHERE contains(value, 'vod')
 """
+
+EDGE_REJECTED_LINES_SQL = f"""
+SELECT kafka_partition, kafka_offset, value, CAST(n AS INTEGER) AS field_count
+FROM ({SPLIT_RECORDS_SQL}) WHERE n <> 18
+"""

@@ -214,3 +214,9 @@ SELECT user_agent, CAST(count(*) AS BIGINT) AS n FROM ({CLIENT_ENTRIES_SQL}) GRO
 DISTINCT_USER_AGENTS_SQL = f"""
 SELECT CAST(count(DISTINCT user_agent) AS BIGINT) AS n FROM ({CLIENT_ENTRIES_SQL})
 """
+
+TRAP_PARSE_COUNTS_SQL = f"""
+SELECT CAST((SELECT count(*) FROM trap_messages) AS BIGINT) AS lines,
+       CAST((SELECT count(*) FROM ({TRAP_INGEST_SQL})) AS BIGINT) AS parsed,
+       CAST((SELECT count(*) FROM trap_messages) - (SELECT count(*) FROM ({TRAP_INGEST_SQL})) AS BIGINT) AS dropped
+"""

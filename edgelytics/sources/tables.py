@@ -90,3 +90,9 @@ def read_table(spark: SparkSession, root: str, name: str, stream: bool = False,
             reader = reader.option(k, v)
         return reader.parquet(path)
     return spark.read.schema(schema).parquet(path)
+
+
+def read_session_events(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
+    """Nested set-top-box events with a fixed schema, from Parquet or, where
+    the package is present, Avro."""
+    return spark.read.format(format).schema(SESSION_EVENT_SCHEMA).load(path)
