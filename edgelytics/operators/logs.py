@@ -228,3 +228,17 @@ def irregular_lines(lines: DataFrame, expected: int = 15) -> DataFrame:
             F.array_join(F.col("_f"), "|").alias("fields"),
         )
     )
+
+
+def with_event_partitions(df: DataFrame, time_col: str = "event_time") -> DataFrame:
+    """Add ``event_date`` and ``event_hour`` of the record time in UTC, the
+    folder keys of stored tables (readers that filter on them skip folders).
+    They are worked out from epoch seconds, so the session time zone does
+    not matter."""
+    secs = F.unix_seconds(F.col(time_col))
+    return df.withColumns(
+        {
+            "event_date": F.date_from_unix_date(F.floor(secs / 86400).cast("int")),
+            "event_hour": F.floor(F.pmod(secs, F.lit(86400)) / 3600).cast("int"),
+        }
+    )

@@ -225,6 +225,24 @@ def node_report(
     return report.orderBy("window_start", "is_total", "node")
 
 
+# Display patterns of the console report: efficiency as a percentage with two
+# decimals, and the rate with at most two decimals.
+EFFICIENCY_PATTERN = "##.00%"
+RATE_PATTERN = "###.##"
+
+
+def display_node_report(report: DataFrame) -> DataFrame:
+    """Add the console report's text columns ``efficiency_text`` and
+    ``gibps_text``. ``format_number`` with a pattern formats like Java's
+    ``DecimalFormat``: half-even rounding, and no leading zero below 1%."""
+    return report.withColumns(
+        {
+            "efficiency_text": F.expr(f"format_number(efficiency, '{EFFICIENCY_PATTERN}')"),
+            "gibps_text": F.expr(f"format_number(gibps, '{RATE_PATTERN}')"),
+        }
+    )
+
+
 def fleet_totals(stats: DataFrame, length="120 seconds", compat: bool = False) -> DataFrame:
     """Per-window totals of node statistics, ratios recomputed from the sums."""
     merged = stats.groupBy("window_start", "window_end").agg(

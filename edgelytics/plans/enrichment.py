@@ -69,18 +69,9 @@ def edge_log_enrichment(spark: SparkSession, root: str) -> DataFrame:
 
 def write_enriched(enriched: DataFrame, path: str, mode: str = "append") -> None:
     """Store the enriched table partitioned by UTC date and hour of the record."""
-    secs = F.unix_seconds(F.col("event_time"))
-    (
-        enriched.withColumns(
-            {
-                "event_date": F.date_from_unix_date(F.floor(secs / 86400).cast("int")),
-                "event_hour": F.floor(F.pmod(secs, F.lit(86400)) / 3600).cast("int"),
-            }
-        )
-        .write.mode(mode)
-        .partitionBy("event_date", "event_hour")
-        .parquet(path)
-    )
+    from edgelytics.operators.logs import with_event_partitions
+
+    with_event_partitions(enriched).write.mode(mode).partitionBy("event_date", "event_hour").parquet(path)
 
 
 def hourly_site_traffic(spark: SparkSession, root: str) -> DataFrame:

@@ -88,22 +88,14 @@ def lines_with_keyword(spark: SparkSession, root: str, needle: str = "vod") -> D
 
 
 def write_edge_logs(logs: DataFrame, path: str, mode: str = "append") -> None:
-    """Store typed edge records partitioned by event date and hour.
+    """Store typed records partitioned by UTC event date and hour."""
+    L.with_event_partitions(logs).write.mode(mode).partitionBy("event_date", "event_hour").parquet(path)
 
-    Readers that filter on ``event_date`` and ``event_hour`` then prune whole
-    folders.
-    """
-    (
-        logs.withColumns(
-            {
-                "event_date": F.to_date(F.col("event_time")),
-                "event_hour": F.hour(F.col("event_time")),
-            }
-        )
-        .write.mode(mode)
-        .partitionBy("event_date", "event_hour")
-        .parquet(path)
-    )
+
+def ingest_edge_logs(spark: SparkSession, root: str, out: str, rejected: str) -> None:
+    """Batch ingest: the typed edge table and the rejected lines, stored."""
+    write_edge_logs(edge_logs(spark, root), out)
+    edge_rejected_lines(spark, root).write.mode("append").parquet(rejected)
 
 
 # --------------------------------------------------------------------------

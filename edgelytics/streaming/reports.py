@@ -69,6 +69,19 @@ def socket_word_counts(spark: SparkSession, root: str) -> DataFrame:
 # Topic preview
 # --------------------------------------------------------------------------
 
+def preview(df: DataFrame, n: int = 10) -> None:
+    """Show the first ``n`` rows of a table."""
+    df.show(n, truncate=False)
+
+
+def start_console_preview(df: DataFrame, n: int = 10, trigger: dict | None = None, checkpoint: str | None = None):
+    """Print the first ``n`` rows of each micro-batch to the console."""
+    writer = df.writeStream.format("console").option("numRows", n).option("truncate", False)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+
+
 def start_topic_preview(records: DataFrame, n: int = 10, trigger: dict | None = None, path: str | None = None,
                         checkpoint: str | None = None):
     """Show the first ``n`` records of each micro-batch.

@@ -86,3 +86,25 @@ def test_open_windows_wait_for_the_watermark(spark, tmp_root):
     rows = spark.read.parquet(os.path.join(out, "tier_traffic")).collect()
     assert rows and all(r.tier == "Edge" for r in rows)
     assert max(r.window_start for r in rows) < dt.datetime(2100, 1, 1)
+
+
+def test_ingest_stream_equals_batch_and_resumes(spark, tmp_root):
+    from edgelytics.streaming.ingest import ingest_stream
+
+    src = os.path.join(tmp_root, "records")
+    first = write_part(spark, src, "p1", lines_at(range(0, 50, 3)) + ["short\tline", ""], 0)
+    out, bad, ck = (os.path.join(tmp_root, x) for x in ("typed", "rejected", "ck"))
+    from edgelytics.streaming.runner import await_all as wait
+
+    wait(ingest_stream(spark, os.path.join(src, "*"), out, bad, ck, max_files_per_trigger=1))
+    second = write_part(spark, src, "p2", lines_at(range(50, 90, 4)), 100)
+    copy = records(spark, lines_at([0]), start_offset=0)
+    copy.coalesce(1).write.parquet(os.path.join(src, "p3"))
+    wait(ingest_stream(spark, os.path.join(src, "*"), out, bad, ck, max_files_per_trigger=1))
+
+    everything = first.unionByName(second).unionByName(copy)
+    batch = L.distinct_records(L.parse_edge_logs(topic_lines(everything)))
+    stored = spark.read.parquet(out).drop("event_date", "event_hour")
+    assert rows_of_spark(stored.select(*batch.columns)) == rows_of_spark(batch)
+    assert spark.read.parquet(bad).count() == 2
+    assert {r.event_hour for r in spark.read.parquet(out).select("event_hour").distinct().collect()} == {0}

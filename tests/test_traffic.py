@@ -127,3 +127,11 @@ def test_bits_are_conserved_and_bytes_lose_under_d_per_record(spark, sf001):
     for r in joined:
         assert r.bits == pytest.approx(r.content, rel=1e-9)
         assert 0 <= r.sent - r.bytes <= r.loss_bound
+
+
+def test_display_patterns(window_logs):
+    rows = {r.node: r for r in TR.display_node_report(in_first(TR.node_report(window_logs))).collect()}
+    assert rows["a-de-gen1"].efficiency_text == "24.99%"
+    assert rows["b-mid1"].efficiency_text == "100.00%"
+    assert rows["Unknown"].efficiency_text == ".00%"
+    assert rows["Total"].gibps_text == "0"
