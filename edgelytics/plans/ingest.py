@@ -33,23 +33,29 @@ def distinct_lines(spark: SparkSession, root: str, columns: list[str] | None = N
     return L.distinct_records(lines)
 
 
-def edge_logs(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
-    """Typed edge records, one per record delivered at least once.
-
-    Lines are parsed where they are read; only the key and ``columns`` (all
-    typed columns by default) cross the de-duplication shuffle.
+def _typed(spark: SparkSession, root: str, parser, columns: list[str] | None) -> DataFrame:
+    """Typed records, one per record delivered at least once.
+
+    With ``columns``, lines are parsed where they are read and only the key
+    and those columns cross the de-duplication shuffle: a few typed fields
+    are far smaller than the line. Without, the whole row is kept, which is
+    about the size of the line itself, so the raw lines are de-duplicated
+    first (two columns to carry, not twenty) and parsed after the shuffle.
     """
-    typed = L.parse_edge_logs(records(spark, root))
-    if columns is not None:
-        typed = typed.select(*L.RECORD_KEY, *columns)
+    if columns is None:
+        return parser(L.distinct_records(records(spark, root)))
+    typed = parser(records(spark, root)).select(*L.RECORD_KEY, *columns)
     return L.distinct_records(typed)
 
 
+def edge_logs(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Typed edge records; ``columns`` limits what is kept (see :func:`_typed`)."""
+    return _typed(spark, root, L.parse_edge_logs, columns)
+
+
 def midtier_logs(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
-    typed = L.parse_midtier_logs(records(spark, root))
-    if columns is not None:
-        typed = typed.select(*L.RECORD_KEY, *columns)
-    return L.distinct_records(typed)
+    """Typed mid-tier records; ``columns`` limits what is kept."""
+    return _typed(spark, root, L.parse_midtier_logs, columns)
 
 
 def edge_log_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edgelytics.operators import logs as L
 from edgelytics.session import configure
 from edgelytics.sources.topic import TOPIC_RECORD_SCHEMA, topic_lines
-from edgelytics.streaming.runner import file_stream
+from edgelytics.streaming.runner import file_stream, use_rocksdb_state
 
 # Re-deliveries of a record arrive within this time of each other.
 REDELIVERY_WINDOW = "1 hour"
@@ -38,6 +38,7 @@ def start_ingest(
     typed = L.with_event_partitions(parser(lines))
     bad = L.rejected_lines(lines, expected)
     trig = trigger or {"availableNow": True}
+    use_rocksdb_state(records.sparkSession)
 
     def sink(df, path, name, partitions=()):
         writer = (

@@ -29,6 +29,19 @@ END_OF_INPUT = _dt.datetime(2200, 1, 1, tzinfo=_dt.timezone.utc)
 END_OF_INPUT_EPOCH = int(END_OF_INPUT.timestamp())
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep aggregation and de-duplication state in RocksDB, off the JVM heap
+    and checkpointed incrementally, unless the session chose another store.
+    A checkpoint keeps the store it was started with."""
+    if spark.conf.get(STATE_STORE_CONF, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+
+
 def control_stream(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
     """A file stream over a control folder that holds at most the end-of-input
     marker. The folder is made (empty) when missing, so that a query reads
@@ -70,6 +83,7 @@ def start_file_sink(
     name: str | None = None,
 ) -> StreamingQuery:
     """Append closed windows to Parquet; the file sink's log makes this exactly once."""
+    use_rocksdb_state(df.sparkSession)
     writer = (
         df.writeStream.outputMode("append")
         .format("parquet")
@@ -90,6 +104,7 @@ def start_batch_sink(
     name: str | None = None,
 ) -> StreamingQuery:
     """Run ``finish(batch_df, batch_id)`` on each micro-batch of closed windows."""
+    use_rocksdb_state(df.sparkSession)
     writer = (
         df.writeStream.outputMode("append")
         .foreachBatch(finish)
