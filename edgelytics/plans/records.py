@@ -34,6 +34,11 @@ def trap_ingest(spark: SparkSession, root: str) -> DataFrame:
     return traps(spark, root).select("file_name", "line_no", "payload", "market", "device_name", "device_type")
 
 
+def write_traps(spark: SparkSession, root: str, out: str, mode: str = "append") -> None:
+    """Store the parsed alert table."""
+    trap_ingest(spark, root).write.mode(mode).parquet(out)
+
+
 def trap_parse_counts(spark: SparkSession, root: str) -> DataFrame:
     return RC.trap_parse_counts(_lines(spark, root, "trap_messages"))
 

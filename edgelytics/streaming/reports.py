@@ -61,7 +61,7 @@ def socket_word_counts(spark: SparkSession, root: str) -> DataFrame:
         counts = stream_word_counts(lines)
         return [start_file_sink(counts, os.path.join(run, "out"), os.path.join(run, "checkpoint"))]
 
-    replay(start, lambda: end_input(spark, SOCKET_LINE_SCHEMA, (END_OF_INPUT, "x"), control))
+    replay(start, lambda: end_input(spark, SOCKET_LINE_SCHEMA, (END_OF_INPUT, "x"), control), one_batch=True)
     return spark.read.parquet(os.path.join(run, "out"))
 
 
@@ -125,6 +125,11 @@ def score_traps(lines: DataFrame, detector) -> DataFrame:
     return detector.score(encoded).select("file_name", "line_no", "cluster", "distance", "flagged")
 
 
+def start_trap_scoring(lines: DataFrame, detector, out: str, checkpoint: str, trigger: dict | None = None):
+    """Score an alert-line stream continuously into a Parquet table."""
+    return start_file_sink(score_traps(lines, detector), out, checkpoint, trigger)
+
+
 def trap_stream_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Score the stored alerts as a stream with the latest saved trap detector.
 
@@ -139,8 +144,7 @@ def trap_stream_scoring(spark: SparkSession, root: str) -> DataFrame:
         detector = Detector.latest(spark, "traps", root)
     run = fresh_state_path(spark, "trap-scoring")
     lines = file_stream(spark, table_path(root, "trap_messages"), LINE_FILE_SCHEMA)
-    scored = score_traps(lines, detector)
-    await_all([start_file_sink(scored, os.path.join(run, "out"), os.path.join(run, "checkpoint"))])
+    await_all([start_trap_scoring(lines, detector, os.path.join(run, "out"), os.path.join(run, "checkpoint"))])
     return spark.read.parquet(os.path.join(run, "out"))
 
 

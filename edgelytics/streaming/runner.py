@@ -116,15 +116,22 @@ def start_batch_sink(
     return writer.start()
 
 
-def replay(start, finish) -> None:
+def replay(start, finish, one_batch: bool = False) -> None:
     """Run a bounded replay to its end and close every window.
 
-    ``start()`` starts the queries (``availableNow``); they read all data
-    first. Only then ``finish()`` adds the end-of-input marker, and the
-    queries run once more from their checkpoints to write the last windows.
+    ``start()`` starts the queries (``availableNow``). When the data may
+    span several micro-batches (a per-trigger file limit), the queries first
+    read all data; only then ``finish()`` adds the end-of-input marker and
+    they run once more from their checkpoints to write the last windows.
     Adding the marker earlier could let it overtake data still queued for
-    later micro-batches, which the watermark would then drop.
+    later micro-batches, which the watermark would then drop. With
+    ``one_batch`` (no per-trigger limit: every file present at the start is
+    read in the first micro-batch, marker included) one run suffices.
     """
+    if one_batch:
+        finish()
+        await_all(start())
+        return
     await_all(start())
     finish()
     await_all(start())

@@ -113,3 +113,21 @@ def test_fewer_centres_than_k_for_few_distinct_points(spark):
     df = spark.createDataFrame([([1.0, 1.0],)] * 5 + [([2.0, 2.0],)] * 5, "features array<double>")
     _, cents = C.fit_kmeans(df, 5, tol=1e-6)
     assert cents.k <= 2
+
+
+def test_saved_detector_scores_like_the_fit(spark, sf001):
+    from edgelytics.plans.clustering import Detector, trap_detector
+    from edgelytics.sources.tables import read_table
+    from edgelytics.streaming.reports import score_traps
+
+    detector, assigned = trap_detector(spark, sf001, k=20)
+    path = detector.save(spark, "traps-test", sf001)
+    loaded = Detector.load(spark, path)
+    scored = score_traps(read_table(spark, sf001, "trap_messages"), loaded)
+    got = {(r.file_name, r.line_no): (r.cluster, round(r.distance, 9), r.flagged) for r in scored.collect()}
+    want = {
+        (r.file_name, r.line_no): (r.cluster, round(r.distance, 9), r.distance > detector.threshold)
+        for r in assigned.collect()
+    }
+    assert got == want
+    assert sum(1 for v in got.values() if v[2]) < 100
