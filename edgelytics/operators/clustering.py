@@ -132,14 +132,19 @@ def assign_with_model(
 
 
 def label_mean_centroids(df: DataFrame, label_col: str = "label", features_col: str = "features") -> tuple[list[str], Centroids]:
-    """One centre per distinct label: the mean of its rows, in ascending label order."""
-    dims = len(df.select(features_col).first()[0])
+    """One centre per distinct label: the mean of its rows, in ascending label order.
+
+    One aggregation with a vector mean per label; partial sums merge across
+    tasks, so a label holding most rows is no hot spot.
+    """
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.ml.stat import Summarizer
+
     means = df.groupBy(label_col).agg(
-        *[F.avg(F.col(features_col)[i]).alias(f"m{i}") for i in range(dims)]
+        vector_to_array(Summarizer.mean(array_to_vector(F.col(features_col)))).alias("m")
     )
     rows = means.orderBy(label_col).collect()
-    labels = [r[label_col] for r in rows]
-    return labels, Centroids([[float(r[f"m{i}"]) for i in range(dims)] for r in rows])
+    return [r[label_col] for r in rows], Centroids([list(map(float, r["m"])) for r in rows])
 
 
 def fit_kmeans(
