@@ -196,3 +196,23 @@ def test_topology_ranges(spark):
     assert topo("hls-lin77.example.com") == ("Mid-Tier", None, None)
     assert topo("vod-cdn3.example.com", server="vod.example.com") == ("Mid-Tier", None, None)
     assert topo("hls-lin7.example.com", node="-")[0] == "Unknown"
+
+
+def test_kafka_records_decode_to_topic_lines(spark):
+    from edgelytics.sources.topic import decode_kafka
+
+    # Made-up records shaped like the rows of Spark's Kafka source.
+    kafka = spark.createDataFrame(
+        [
+            (b"a-de-gen1", edge_line().encode("utf-8"), "cdn-access-logs", 3, 17, dt.datetime(2024, 1, 1, 0, 0, 11)),
+            (None, "Δ line".encode("utf-8"), "other-topic", 0, 1, dt.datetime(2024, 1, 1, 0, 0, 12)),
+        ],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
+    )
+    lines = topic_lines(decode_kafka(kafka), "cdn-access-logs, spare")
+    rows = lines.collect()
+    assert [(r.kafka_partition, r.kafka_offset) for r in rows] == [(3, 17)]
+    assert rows[0].value == edge_line() and lines.columns == ["kafka_partition", "kafka_offset", "value", "arrival_time"]
+    assert L.parse_edge_logs(lines).first().node == "a-de-gen1"
+    both = topic_lines(decode_kafka(kafka), "cdn-access-logs,other-topic").orderBy("kafka_offset").collect()
+    assert both[0].value == "Δ line"

@@ -128,3 +128,26 @@ def test_keyword_rows_present_even_when_zero(spark, needles):
     lines = text_df(spark, ["a b", "C"])
     got = {r.needle for r in TX.keyword_line_counts(lines, needles).collect()}
     assert got == set(needles)
+
+
+def test_feed_files_and_text_lines(spark, tmp_root):
+    import os
+
+    from edgelytics.sources.feeds import read_feed_entries
+    from edgelytics.sources.text import read_lines
+
+    folder = os.path.join(tmp_root, "feeds")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.xml"), "w") as fh:
+        fh.write(
+            "<feed><entry><id>urn:edge1:log_httpaccess_20240101000000</id></entry>"
+            "<entry><id> urn:edge2:httpaccess_20240101000000 </id></entry><entry><id>short</id></entry></feed>"
+        )
+    entries = read_feed_entries(spark, folder).collect()
+    assert sorted((r.edge, r.log_name) for r in entries) == [
+        ("edge1", "log_httpaccess_20240101000000"), ("edge2", "httpaccess_20240101000000"),
+    ]
+    text = os.path.join(tmp_root, "lines.txt")
+    with open(text, "w") as fh:
+        fh.write("a b\n\nc\n")
+    assert [r.value for r in read_lines(spark, text).collect()] == ["a b", "", "c"]
