@@ -81,14 +81,3 @@ def parse_log_time(text: Column) -> Column:
     """Parse ``[d/MMM/yyyy:HH:mm:ss Z]`` with its offset into a timestamp."""
     inner = F.regexp_extract(text, r"^\[(.*)\]$", 1)
     return F.try_to_timestamp(inner, F.lit(LOG_TIME_PATTERN))
-
-
-def between_markers(text: Column, start: str, stops: str) -> Column:
-    """Text after the first ``start`` up to the first character in ``stops``.
-
-    NULL when ``start`` is absent or nothing follows it.
-    """
-    pos = F.instr(text, start)
-    rest = F.substr(text, pos + F.lit(len(start)))
-    value = F.regexp_extract(rest, f"^([^{stops}]*)", 1)
-    return F.when((pos > 0) & (value != ""), value)

@@ -11,6 +11,7 @@ to window by arrival instead. A record with no time joins no window.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -142,9 +143,7 @@ def windowed_aggregate(
 
 
 def _pane_size(length_us: int, slide_us: int) -> int:
-    from math import gcd
-
-    return gcd(length_us, slide_us)
+    return math.gcd(length_us, slide_us)
 
 
 def label_or(column: str, label: str) -> Column:

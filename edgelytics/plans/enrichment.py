@@ -7,7 +7,6 @@ records, every column is a built-in expression in the same stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from edgelytics.functions import rules as R
 from edgelytics.operators import enrich as E
@@ -245,7 +244,7 @@ FROM {EDGE}
 """
 
 HOURLY_SITE_TRAFFIC_SQL = f"""
-SELECT date_trunc('hour', event_time AT TIME ZONE 'UTC') AS hour, {SITE_SQL} AS site, {DRM_CLASS_SQL} AS drm_class,
+SELECT to_timestamp(CAST(floor(epoch(event_time) / 3600) * 3600 AS BIGINT)) AS hour, {SITE_SQL} AS site, {DRM_CLASS_SQL} AS drm_class,
   CAST(count(*) AS BIGINT) AS requests,
   CAST(sum(coalesce(sent_bytes, 0)) AS BIGINT) AS bytes,
   CAST(sum(CASE WHEN cache_status = 'MISS' THEN coalesce(sent_bytes, 0) ELSE 0 END) AS BIGINT) AS miss_bytes,

@@ -9,7 +9,6 @@ DuckDB SQL over the input tables and serve as test oracles.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from edgelytics.operators import logs as L
 from edgelytics.session import configure
@@ -216,7 +215,7 @@ FROM ({SPLIT_RECORDS_SQL}) WHERE n >= 11
 """
 
 IRREGULAR_LINES_SQL = f"""
-SELECT kafka_partition, kafka_offset, n AS field_count,
+SELECT kafka_partition, kafka_offset, CAST(n AS INTEGER) AS field_count,
        CASE WHEN n < 15 THEN 'fewer' ELSE 'more' END AS side,
        CASE WHEN n = 0 THEN '' ELSE array_to_string(f, '|') END AS fields
 FROM ({SPLIT_RECORDS_SQL}) WHERE n <> 15
