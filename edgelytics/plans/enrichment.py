@@ -17,44 +17,52 @@ from edgelytics.plans.traffic import PROTOCOL_SQL, REQUEST_CLASS_SQL, SERVICE_SQ
 
 
 def request_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Protocol, service and request class of every edge request."""
     return E.classify_requests(edge_logs(spark, root, ["request", "target_server"])).select(
         *RECORD_KEY, "protocol", "service", "request_class"
     )
 
 
 def asset_request_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Stream kind and asset-path request class of every edge request."""
     return E.classify_requests_by_asset(edge_logs(spark, root, ["request", "target_server"])).select(
         *RECORD_KEY, "stream_kind", "asset_request_class"
     )
 
 
 def device_families(spark: SparkSession, root: str) -> DataFrame:
+    """Basic and extended device family of every edge request."""
     return E.classify_devices(edge_logs(spark, root, ["user_agent"])).select(*RECORD_KEY, "device", "device_extended")
 
 
 def media_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Asset, bitrate, adaptive level and chunk sequence of every edge request."""
     return E.add_media_attributes(edge_logs(spark, root, ["request", "content_bytes"])).select(
         *RECORD_KEY, "asset", "bitrate", "abr_level", "chunk_sequence"
     )
 
 
 def request_identity(spark: SparkSession, root: str) -> DataFrame:
+    """Session, customer and request ids of every edge request."""
     return E.add_request_identity(edge_logs(spark, root, ["request", "cookie"])).select(
         *RECORD_KEY, "session_tail", "session_id", "user_guid", "request_id"
     )
 
 
 def http_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Host, HTTP version and cleaned agent, referrer and cookie of every edge request."""
     return E.add_http_fields(edge_logs(spark, root, ["uri", "request", "user_agent", "referrer", "cookie"])).select(
         *RECORD_KEY, "host", "http_version", "agent_text", "referrer_text", "cookie_text"
     )
 
 
 def delivery_topology(spark: SparkSession, root: str) -> DataFrame:
+    """Tier, site and protection class of every edge request."""
     return E.add_delivery_topology(edge_logs(spark, root, ["node", "uri", "target_server", "request"])).select(*RECORD_KEY, "tier", "site", "drm_class")
 
 
 def log_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar parts of every edge record's time, in UTC and as logged."""
     return E.add_calendar(edge_logs(spark, root, ["log_time", "date_text"])).select(
         *RECORD_KEY, "year", "month", "day", "hour", "minute", "second",
         "logged_year", "logged_month", "logged_day", "logged_hour", "logged_minute", "logged_second",
@@ -74,20 +82,24 @@ def write_enriched(enriched: DataFrame, path: str, mode: str = "append") -> None
 
 
 def hourly_site_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, bytes and cache efficiency per UTC hour, site and protection class."""
     return RP.hourly_site_traffic(E.add_delivery_topology(edge_logs(
         spark, root, ["node", "uri", "target_server", "request", "sent_bytes", "cache_status", "event_time"])))
 
 
 def asset_bitrate_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Requests and content bytes per asset and bitrate rung."""
     return RP.asset_bitrate_mix(E.add_media_attributes(edge_logs(spark, root, ["request", "content_bytes"])))
 
 
 def sessions_per_user(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: requests, distinct sessions, bytes, first and last time."""
     return RP.sessions_per_user(E.add_request_identity(edge_logs(
         spark, root, ["request", "cookie", "sent_bytes", "event_time"])))
 
 
 def device_mix_by_service(spark: SparkSession, root: str) -> DataFrame:
+    """Requests and bytes per service and extended device family."""
     logs = E.classify_devices(E.classify_requests(edge_logs(
         spark, root, ["request", "target_server", "user_agent", "sent_bytes"])))
     return RP.device_mix_by_service(logs)

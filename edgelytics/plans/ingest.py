@@ -58,21 +58,25 @@ def midtier_logs(spark: SparkSession, root: str, columns: list[str] | None = Non
 
 
 def edge_log_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The typed edge access table, one row per record."""
     return edge_logs(spark, root)
 
 
 def midtier_log_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The typed mid-tier table, one row per record."""
     return midtier_logs(spark, root).select(
         *L.RECORD_KEY, *L.MIDTIER_COLUMNS
     )
 
 
 def client_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Client address, request time and raw agent of lines with 11 or more fields."""
     entries = L.client_entries(records(spark, root)).drop("arrival_time")
     return L.distinct_records(entries)
 
 
 def irregular_lines(spark: SparkSession, root: str, expected: int = 15) -> DataFrame:
+    """Records whose field count differs from the expected one."""
     return L.irregular_lines(distinct_lines(spark, root, ["value"]), expected)
 
 
@@ -82,11 +86,13 @@ def edge_rejected_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def topic_lines(spark: SparkSession, root: str, topics: str = TOPIC) -> DataFrame:
+    """Each topic record as a text line with its position and arrival time."""
     configure(spark)
     return L.distinct_records(_topic_lines(read_table(spark, root, "cdn_log_records"), topics))
 
 
 def lines_with_keyword(spark: SparkSession, root: str, needle: str = "vod") -> DataFrame:
+    """Topic records whose line holds a literal keyword."""
     from edgelytics.operators.text import filter_lines
 
     return filter_lines(distinct_lines(spark, root, ["value"]), needle)

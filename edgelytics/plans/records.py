@@ -31,6 +31,7 @@ def traps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trap_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed device alerts: payload, market, device name and equipment type."""
     return traps(spark, root).select("file_name", "line_no", "payload", "market", "device_name", "device_type")
 
 
@@ -40,58 +41,70 @@ def write_traps(spark: SparkSession, root: str, out: str, mode: str = "append")
 
 
 def trap_parse_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Alert lines read, parsed and dropped."""
     return RC.trap_parse_counts(_lines(spark, root, "trap_messages"))
 
 
 # -- connection records ----------------------------------------------------
 
 def connections(spark: SparkSession, root: str) -> DataFrame:
+    """Usable connection records: categories, numeric measures and label."""
     return RC.parse_connections(_lines(spark, root, "connection_records"))
 
 
 def connection_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Usable connection records split into categories, measures and label."""
     return connections(spark, root)
 
 
 def label_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Connection records per label, largest first."""
     return RC.label_counts(connections(spark, root))
 
 
 # -- feeds -------------------------------------------------------------------
 
 def feed_entry_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """One row per feed entry with its id split into edge and log name."""
     return feed_entries(_lines(spark, root, "feed_documents"))
 
 
 def feed_edge_audit(spark: SparkSession, root: str, kind: str = FEED_KIND, stamp: str = FEED_STAMP) -> DataFrame:
+    """Distinct edges whose entries list an access log for the given stamp."""
     return RC.feed_edge_count(feed_entry_ingest(spark, root), kind, stamp)
 
 
 # -- nested events -------------------------------------------------------------
 
 def session_event_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """Set-top-box events flattened to time, event type and the two hashes."""
     return RC.flatten_session_events(_lines(spark, root, "session_events"))
 
 
 def session_event_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Valid, invalid and total set-top-box event counts."""
     return RC.event_validity_counts(_lines(spark, root, "session_events"))
 
 
 def events_per_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Set-top-box events per customer hash (NULL hashes form one group)."""
     return RC.events_per_customer(session_event_flatten(spark, root))
 
 
 # -- console text ----------------------------------------------------------------
 
 def word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Word occurrences over all console lines, split on single spaces."""
     return TX.word_counts(_lines(spark, root, "socket_lines"))
 
 
 def char_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Code-point occurrences over all console lines, spaces included."""
     return TX.char_counts(_lines(spark, root, "socket_lines"))
 
 
 def keyword_line_counts(spark: SparkSession, root: str, needles=("a", "b")) -> DataFrame:
+    """Console lines holding each keyword, one row per keyword."""
     return TX.keyword_line_counts(_lines(spark, root, "socket_lines"), needles)
 
 
@@ -103,6 +116,7 @@ def user_agent_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_user_agents(spark: SparkSession, root: str) -> DataFrame:
+    """Number of different raw user-agent texts in the access logs."""
     return client_entries(spark, root).agg(F.count_distinct("user_agent").alias("n"))
 
 

@@ -32,94 +32,116 @@ def node_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def node_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, bytes, miss bytes and utc range per node, 120 s windows sliding by 20 s."""
     return T.node_stats(edge_logs(spark, root, NODE_COLUMNS), "120 seconds", "20 seconds")
 
 
 def cache_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per exact cache status, 120 s windows sliding by 20 s."""
     return T.cache_status_counts(edge_logs(spark, root, ["cache_status", "event_time"]), "120 seconds", "20 seconds")
 
 
 def cache_status_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Content bytes per exact cache status, 30 s windows sliding by 10 s."""
     return T.cache_status_bytes(edge_logs(spark, root, ["cache_status", "content_bytes", "event_time"]), "30 seconds", "10 seconds")
 
 
 def node_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per node, 60 s windows sliding by 20 s."""
     return T.node_requests(edge_logs(spark, root, ["node", "event_time"]), "60 seconds", "20 seconds")
 
 
 def node_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes sent per node, 60 s windows sliding by 20 s."""
     return T.node_bytes(edge_logs(spark, root, ["node", "sent_bytes", "event_time"]), "60 seconds", "20 seconds")
 
 
 def node_requests_with_total(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per node per 10 s interval, with a total row per interval."""
     return T.node_requests_with_total(edge_logs(spark, root, ["node", "event_time"]), "10 seconds")
 
 
 def tier_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per delivery tier, 60 s windows sliding by 20 s."""
     return T.tier_requests(edge_logs(spark, root, ["node", "event_time"]), "60 seconds", "20 seconds")
 
 
 def tier_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes sent per delivery tier, 60 s windows sliding by 20 s."""
     return T.tier_bytes(edge_logs(spark, root, ["node", "sent_bytes", "event_time"]), "60 seconds", "20 seconds")
 
 
 def service_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Requests of linear against on-demand service, 30 s windows sliding by 10 s."""
     logs = E.classify_requests(edge_logs(spark, root, ["request", "target_server", "event_time"]))
     return T.service_counts(logs, "30 seconds", "10 seconds")
 
 
 def protocol_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per streaming protocol, 30 s windows sliding by 10 s."""
     logs = E.classify_requests(edge_logs(spark, root, ["request", "target_server", "event_time"]))
     return T.protocol_counts(logs, "30 seconds", "10 seconds")
 
 
 def request_class_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per request class, 30 s windows sliding by 10 s."""
     logs = E.classify_requests(edge_logs(spark, root, ["request", "target_server", "event_time"]))
     return T.request_class_counts(logs, "30 seconds", "10 seconds")
 
 
 def status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per HTTP status, 30 s windows sliding by 10 s."""
     return T.status_counts(edge_logs(spark, root, ["status", "event_time"]), "30 seconds", "10 seconds")
 
 
 def device_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per basic device family, 30 s windows sliding by 10 s."""
     logs = E.classify_devices(edge_logs(spark, root, ["user_agent", "event_time"]))
     return T.device_counts(logs, "30 seconds", "10 seconds")
 
 
 def channel_chunk_counts(spark: SparkSession, root: str, channel: str = "newsone") -> DataFrame:
+    """Mid-tier fetches of one channel's video chunks per request line, 30 s windows."""
     return T.channel_chunk_counts(midtier_logs(spark, root, ["request", "event_time"]), channel, "30 seconds", "10 seconds")
 
 
 def edge_agent_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Edge requests per raw agent (probe agents merged) with a total, 30 s windows."""
     return T.agent_counts(edge_logs(spark, root, ["user_agent", "event_time"]), "30 seconds", "10 seconds")
 
 
 def midtier_agent_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Mid-tier requests per raw agent (probe agents merged) with a total, 30 s windows."""
     return T.agent_counts(midtier_logs(spark, root, ["user_agent", "event_time"]), "30 seconds", "10 seconds")
 
 
 def bytes_per_second(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes delivered per second, each download spread over its duration, 60 s windows."""
     return T.bytes_per_second(edge_logs(spark, root, ["sent_bytes", "download_seconds", "utc", "event_time"]), "60 seconds", "20 seconds")
 
 
 def bits_per_second(spark: SparkSession, root: str) -> DataFrame:
+    """Content bits per second, each download spread over its duration, 120 s windows."""
     return T.bits_per_second(edge_logs(spark, root, ["content_bytes", "download_seconds", "utc", "event_time"]), "120 seconds", "20 seconds")
 
 
 def peak_byte_seconds(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k busiest seconds by bytes in each 60 s window."""
     return T.peak_byte_seconds(bytes_per_second(spark, root), k)
 
 
 def peak_bandwidth_seconds(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k seconds of highest bandwidth in each 120 s window."""
     return T.peak_bandwidth_seconds(bits_per_second(spark, root), k)
 
 
 def content_keyword_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Raw topic lines per content keyword per 10 s of arrival time."""
     return T.content_keyword_counts(distinct_lines(spark, root, ["value", "arrival_time"]), "10 seconds", None, "arrival_time")
 
 
 def field_count_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Topic lines per field count over 30 s windows of arrival time."""
     return T.field_count_histogram(distinct_lines(spark, root, ["value", "arrival_time"]), "30 seconds", "10 seconds", "arrival_time")
 
 
