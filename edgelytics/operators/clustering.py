@@ -174,7 +174,11 @@ def fit_kmeans_vectors(
     restarts: int = 1,
     features_col: str = "features",
 ) -> tuple[KMeansModel, Centroids]:
-    """Euclidean k-means on a vector column (sparse vectors stay sparse)."""
+    """Euclidean k-means on a vector column (sparse vectors stay sparse).
+
+    Pass a frame that is not itself persisted (its inputs may be): k-means
+    then caches its own training vectors.
+    """
     best = None
     for r in range(max(restarts, 1)):
         model = KMeans(
