@@ -131,3 +131,14 @@ def test_saved_detector_scores_like_the_fit(spark, sf001):
     }
     assert got == want
     assert sum(1 for v in got.values() if v[2]) < 100
+
+
+def test_moments_do_not_depend_on_partitioning(spark, sf001):
+    from edgelytics.plans.clustering import encoded_connections
+
+    enc, _ = encoded_connections(spark, sf001)
+    one = FT.Moments.fit(enc.coalesce(1))
+    many = FT.Moments.fit(enc.repartition(7))
+    assert one.n == many.n
+    assert one.mean == pytest.approx(many.mean, rel=1e-9, abs=1e-12)
+    assert one.stddev == pytest.approx(many.stddev, rel=1e-9, abs=1e-12)

@@ -50,3 +50,14 @@ def test_no_python_evaluation(spark, sf001, job):
 def test_filters_reach_the_scan(spark, sf001):
     df = records.session_event_flatten(spark, sf001).where("timestamp_received > 0")
     assert "PushedFilters: [IsNotNull(timestamp_received), GreaterThan(timestamp_received,0)]" in plan_of(df)
+
+
+def test_parsing_and_enrichment_are_shuffle_free(spark, sf001):
+    from edgelytics.operators import enrich, logs
+    from edgelytics.sources.tables import read_table
+    from edgelytics.sources.topic import topic_lines
+
+    lines = topic_lines(read_table(spark, sf001, "cdn_log_records"))
+    enriched = enrich.enrich_edge_logs(logs.parse_edge_logs(lines))
+    assert exchanges(plan_of(enriched)) == 0
+    assert exchanges(plan_of(logs.parse_midtier_logs(lines))) == 0
