@@ -142,3 +142,18 @@ def test_moments_do_not_depend_on_partitioning(spark, sf001):
     assert one.n == many.n
     assert one.mean == pytest.approx(many.mean, rel=1e-9, abs=1e-12)
     assert one.stddev == pytest.approx(many.stddev, rel=1e-9, abs=1e-12)
+
+
+def test_sweep_laws(spark, sf001):
+    from edgelytics.plans.clustering import connection_entropy_sweep, connection_k_sweep
+    from edgelytics.plans.records import connections
+
+    labels = connections(spark, sf001).select("label").distinct().count()
+    entropy = connection_entropy_sweep(spark, sf001, ks=[3, 6]).collect()
+    assert [r.k for r in entropy] == [3, 6]
+    for r in entropy:
+        assert r.clusters <= r.k and 0.0 <= r.score <= math.log(labels) + 1e-9
+    presets = {"coarse": ("numeric", [2, 4], 1e-4), "scaled": ("scaled", [3], 1e-6)}
+    sweep = connection_k_sweep(spark, sf001, presets=presets, parallelism=2).collect()
+    assert sorted((r.preset, r.k) for r in sweep) == [("coarse", 2), ("coarse", 4), ("scaled", 3)]
+    assert all(r.clusters <= r.k and r.score >= 0 for r in sweep)
