@@ -396,22 +396,34 @@ def _spread_duration() -> Column:
     return F.greatest(F.coalesce(F.col("download_seconds").cast("bigint"), F.lit(1)), F.lit(1))
 
 
-def _interval_events(logs: DataFrame, time_col: str, g: int, amount: Column, by_duration: bool) -> DataFrame:
-    """Start and end events of each record's delivery interval, per pane.
+def _byte_share() -> Column:
+    return F.expr("coalesce(sent_bytes, 0) div greatest(coalesce(cast(download_seconds as bigint), 1), 1)")
+
+
+def _bit_numerator(compat: bool) -> Column:
+    content = F.coalesce(F.col("content_bytes"), F.lit(0))
+    if compat:
+        return F.when(_spread_duration() > 1, content * 8).otherwise(content)
+    return content * 8
+
+
+def _event_rows(logs: DataFrame, time_col: str, amount: Column) -> DataFrame:
+    """Start and end events of each record's delivery interval.
 
     A record with duration ``d`` covers the seconds ``utc - d + 1 .. utc``: it
-    adds its share at the first second and removes it after the last one.
+    adds its amount at the first second and removes it after the last one,
+    and counts as covering in between.
     """
     d = _spread_duration()
     rows = logs.where(F.col("utc").isNotNull() & F.col(time_col).isNotNull()).select(
-        pane_start(F.col(time_col), g).alias("_pane"),
+        F.col(time_col),
         d.alias("_d"),
         (F.col("utc") - d + 1).alias("_from"),
         (F.col("utc") + 1).alias("_to"),
         amount.alias("_amount"),
     )
-    events = rows.select(
-        "_pane",
+    return rows.select(
+        time_col,
         "_d",
         F.explode(
             F.array(
@@ -419,33 +431,70 @@ def _interval_events(logs: DataFrame, time_col: str, g: int, amount: Column, by_
                 F.struct(F.col("_to").alias("second"), (-F.col("_amount")).alias("delta"), F.lit(-1).alias("cover")),
             )
         ).alias("_e"),
-    ).select("_pane", "_d", "_e.second", "_e.delta", "_e.cover")
-    keys = ["_pane", "second"] + (["_d"] if by_duration else [])
-    return events.groupBy(*keys).agg(
-        F.sum("delta").alias("delta"), F.sum("cover").alias("cover")
-    )
+    ).select(time_col, "_d", "_e.second", "_e.delta", "_e.cover")
+
 
+def window_events(
+    logs: DataFrame, length, slide, time_col: str = "event_time", bits: bool = False, compat: bool = False
+) -> DataFrame:
+    """Interval events summed per window, second (and duration, for bits):
+    ``_ws`` (window start, epoch microseconds), ``[_d,] second, delta, cover``.
 
-def _segments(events: DataFrame, length_us: int, slide_us: int, by_duration: bool) -> DataFrame:
-    """Running totals per window: each covered run of seconds with its amount."""
-    fanned = events.withColumn("_ws", F.explode(windows_of_pane(F.col("_pane"), length_us, slide_us)))
-    part = ["_ws"] + (["_d"] if by_duration else [])
-    per_window = fanned.groupBy(*part, "second").agg(
+    On a table the events are summed per pane first and then fanned out to
+    windows; on a stream Spark keeps them as window state, two events per
+    record whatever its duration. :func:`series_from_events` turns the sums
+    of complete windows into the per-second series.
+    """
+    length_us, slide_us = window_spec(length, slide)
+    amount = _bit_numerator(compat) if bits else _byte_share()
+    rows = _event_rows(logs, time_col, amount)
+    part = ["_d"] if bits else []
+    if logs.isStreaming:
+        grouped = rows.groupBy(spark_window(time_col, length_us, slide_us).alias("_w"), *part, "second").agg(
+            F.sum("delta").alias("delta"), F.sum("cover").alias("cover")
+        )
+        return grouped.select(F.unix_micros(F.col("_w.start")).alias("_ws"), *part, "second", "delta", "cover")
+    g = _pane_size(length_us, slide_us)
+    panes = rows.groupBy(pane_start(F.col(time_col), g).alias("_pane"), *part, "second").agg(
         F.sum("delta").alias("delta"), F.sum("cover").alias("cover")
     )
+    fanned = panes.withColumn("_ws", F.explode(windows_of_pane(F.col("_pane"), length_us, slide_us)))
+    return fanned.groupBy("_ws", *part, "second").agg(F.sum("delta").alias("delta"), F.sum("cover").alias("cover"))
+
+
+def series_from_events(events: DataFrame, length, bits: bool = False) -> DataFrame:
+    """Per-second series from the event sums of complete windows.
+
+    Running sums per window (and duration) over the seconds give each
+    covered run of seconds its amount; at most ``L`` plus the longest
+    duration seconds per window, so no window gathers more than that.
+    Integer shares are exact; bits are summed as integers per duration and
+    divided once.
+    """
+    length_us, _ = window_spec(length)
+    part = ["_ws"] + (["_d"] if bits else [])
     w = Window.partitionBy(*part).orderBy("second")
-    running = per_window.select(
+    running = events.select(
         *part,
         "second",
         F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("amount"),
         F.sum("cover").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("covering"),
         F.lead("second").over(w).alias("next_second"),
     )
-    return running.where(F.col("covering") > 0).select(
+    seg = running.where(F.col("covering") > 0).select(
         *part,
         F.explode(F.sequence(F.col("second"), F.col("next_second") - 1)).alias("epoch_second"),
         "amount",
     )
+    if bits:
+        out = seg.groupBy("_ws", "epoch_second").agg(
+            F.sum(F.col("amount").cast("double") / F.col("_d")).alias("bits")
+        )
+        name = "bits"
+    else:
+        out = seg.select("_ws", "epoch_second", F.col("amount").cast("bigint").alias("bytes"))
+        name = "bytes"
+    return with_window_columns(out, "_ws", length_us).select("window_start", "window_end", "epoch_second", name)
 
 
 def bytes_per_second(
@@ -458,18 +507,13 @@ def bytes_per_second(
     windows of their record's time. The spread is computed from interval
     start and end events with running sums, so a download of ``d`` seconds
     costs two events, not ``d`` rows, before the output seconds are listed.
+    On a stream every covered second is a row of window state; streaming
+    reports use :func:`window_events` and finish each batch with
+    :func:`series_from_events` instead.
     """
     if logs.isStreaming:
         return _explode_per_second(logs, length, slide, time_col, bits=False)
-    length_us, slide_us = window_spec(length, slide)
-    g = _pane_size(length_us, slide_us)
-    share = F.expr("coalesce(sent_bytes, 0) div greatest(coalesce(cast(download_seconds as bigint), 1), 1)")
-    events = _interval_events(logs, time_col, g, share, by_duration=False)
-    seg = _segments(events, length_us, slide_us, by_duration=False)
-    out = seg.select("_ws", "epoch_second", F.col("amount").cast("bigint").alias("bytes"))
-    return with_window_columns(out, "_ws", length_us).select(
-        "window_start", "window_end", "epoch_second", "bytes"
-    )
+    return series_from_events(window_events(logs, length, slide, time_col), length)
 
 
 def bits_per_second(
@@ -477,27 +521,12 @@ def bits_per_second(
 ) -> DataFrame:
     """Content bits per second, ``content_bytes * 8 / d`` to each second.
 
-    Bits are conserved. Numerators are summed exactly as integers per
-    duration ``d`` and divided once per second and duration. ``compat=True``
-    adds bytes, not bits, for downloads of one second or less, as the first
-    version of this report did.
+    Bits are conserved. ``compat=True`` adds bytes, not bits, for downloads
+    of one second or less, as the first version of this report did.
     """
     if logs.isStreaming:
         return _explode_per_second(logs, length, slide, time_col, bits=True, compat=compat)
-    length_us, slide_us = window_spec(length, slide)
-    g = _pane_size(length_us, slide_us)
-    content = F.coalesce(F.col("content_bytes"), F.lit(0))
-    numerator = content * 8
-    if compat:
-        numerator = F.when(_spread_duration() > 1, content * 8).otherwise(content)
-    events = _interval_events(logs, time_col, g, numerator, by_duration=True)
-    seg = _segments(events, length_us, slide_us, by_duration=True)
-    out = seg.groupBy("_ws", "epoch_second").agg(
-        F.sum(F.col("amount").cast("double") / F.col("_d")).alias("bits")
-    )
-    return with_window_columns(out, "_ws", length_us).select(
-        "window_start", "window_end", "epoch_second", "bits"
-    )
+    return series_from_events(window_events(logs, length, slide, time_col, bits=True, compat=compat), length, bits=True)
 
 
 def _explode_per_second(logs, length, slide, time_col, bits: bool, compat: bool = False):
@@ -505,13 +534,10 @@ def _explode_per_second(logs, length, slide, time_col, bits: bool, compat: bool
     d = _spread_duration()
     rows = logs.where(F.col("utc").isNotNull())
     if bits:
-        content = F.coalesce(F.col("content_bytes"), F.lit(0))
-        share = (content * 8).cast("double") / d
-        if compat:
-            share = F.when(d > 1, share).otherwise(content.cast("double"))
+        share = _bit_numerator(compat).cast("double") / d
         name = "bits"
     else:
-        share = F.expr("coalesce(sent_bytes, 0) div greatest(coalesce(cast(download_seconds as bigint), 1), 1)")
+        share = _byte_share()
         name = "bytes"
     spread = rows.select(
         F.col(time_col),
