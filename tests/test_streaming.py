@@ -108,3 +108,20 @@ def test_ingest_stream_equals_batch_and_resumes(spark, tmp_root):
     assert rows_of_spark(stored.select(*batch.columns)) == rows_of_spark(batch)
     assert spark.read.parquet(bad).count() == 2
     assert {r.event_hour for r in spark.read.parquet(out).select("event_hour").distinct().collect()} == {0}
+
+
+def test_console_node_report_prints_closed_windows(spark, tmp_root):
+    src = os.path.join(tmp_root, "records")
+    write_part(spark, src, "p1", lines_at(range(0, 60, 5)), 0)
+    control = os.path.join(tmp_root, "control")
+    B.end_of_records(spark, control)
+    shown = []
+    logs = B.edge_record_stream(spark, os.path.join(src, "*"), control=control)
+    query = B.start_node_report_console(
+        logs, os.path.join(tmp_root, "ck"), "60 seconds", "20 seconds", {"availableNow": True},
+        show=lambda df: shown.extend(df.collect()),
+    )
+    await_all([query])
+    assert shown and all(r.efficiency_text for r in shown if r.bytes)
+    totals = [r for r in shown if r.is_total]
+    assert totals and all(r.node == "Total" for r in totals)
