@@ -1,6 +1,7 @@
 """Run one job over the tables in a folder.
 
     python -m edgelytics JOB DATA_DIR [--output PATH] [--format parquet] [--show N]
+    python -m edgelytics --list
 
 ``DATA_DIR`` holds the input tables as ``<name>.parquet``. Without
 ``--output`` the first rows are shown.
@@ -17,6 +18,19 @@ from edgelytics.streaming import bandwidth, reports
 JOB_MODULES = [ingest, traffic, enrichment, records, clustering, bandwidth, reports]
 
 
+def job_names() -> list[str]:
+    """Every job: the public ``(spark, data_dir)`` functions of the job modules."""
+    import inspect
+
+    names = []
+    for module in JOB_MODULES:
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "root"]:
+                names.append(name)
+    return sorted(names)
+
+
 def find_job(name: str):
     for module in JOB_MODULES:
         fn = getattr(module, name, None)
@@ -27,6 +41,11 @@ def find_job(name: str):
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="edgelytics", description=__doc__.splitlines()[0])
+    if argv is None:
+        argv = sys.argv[1:]
+    if argv[:1] == ["--list"]:
+        print("\n".join(job_names()))
+        return 0
     parser.add_argument("job")
     parser.add_argument("data_dir")
     parser.add_argument("--output")
