@@ -25,8 +25,11 @@ def job_names() -> list[str]:
     names = []
     for module in JOB_MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "root"]:
+            sig = inspect.signature(fn)
+            params = list(sig.parameters.values())
+            required = [p.name for p in params if p.default is inspect.Parameter.empty]
+            returns_frame = str(sig.return_annotation) in ("DataFrame", "<class 'pyspark.sql.dataframe.DataFrame'>")
+            if fn.__module__ == module.__name__ and not name.startswith("_") and required == ["spark", "root"] and returns_frame:
                 names.append(name)
     return sorted(names)
 
