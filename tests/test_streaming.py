@@ -125,3 +125,19 @@ def test_console_node_report_prints_closed_windows(spark, tmp_root):
     assert shown and all(r.efficiency_text for r in shown if r.bytes)
     totals = [r for r in shown if r.is_total]
     assert totals and all(r.node == "Total" for r in totals)
+
+
+def test_streaming_per_second_series_equals_batch(spark, tmp_root):
+    src = os.path.join(tmp_root, "records")
+    recs = write_part(spark, src, "p1", [
+        edge_line(f14=f"{T + s}.5", f8=str(1000 + s), f7=str(700 + s), f17=str(1 + s % 7)) for s in range(0, 200, 3)
+    ], 0)
+    control = os.path.join(tmp_root, "control")
+    B.end_of_records(spark, control)
+    logs = B.edge_record_stream(spark, os.path.join(src, "*"), control=control)
+    for bits in (False, True):
+        out = os.path.join(tmp_root, f"series-{bits}")
+        await_all([B.start_per_second_series(logs, out, os.path.join(tmp_root, f"ck-{bits}"), bits=bits)])
+        batch_logs = L.distinct_records(L.parse_edge_logs(topic_lines(recs)))
+        want = TR.bits_per_second(batch_logs, "60 seconds") if bits else TR.bytes_per_second(batch_logs)
+        assert rows_of_spark(B.read_series(spark, out)) == rows_of_spark(want)
