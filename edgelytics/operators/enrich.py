@@ -87,7 +87,7 @@ def classify_requests(logs: DataFrame, compat: bool = False) -> DataFrame:
     """Add ``protocol``, ``service`` and ``request_class``.
 
     ``request_class`` tests the lower-cased request, first match wins.
-    ``compat=True`` keeps two quirks of the first version: every server that
+    ``compat=True`` gives legacy-compatible classes: every server that
     is not linear is on-demand, and ``BAD_REQUEST`` never matches.
     """
     req = F.lower(F.col("request"))

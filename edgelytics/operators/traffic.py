@@ -179,7 +179,7 @@ def node_efficiency(stats: DataFrame, length="120 seconds", compat: bool = False
     """Cache efficiency, rate in binary gigabits per second, and time span.
 
     The rate divides by the window length; ``compat=True`` divides by 60 s
-    whatever the window, as the first version of this report did.
+    whatever the window, for comparison with legacy reports.
     """
     length_us, _ = window_spec(length)
     seconds = 60.0 if compat else length_us / 1_000_000
@@ -522,7 +522,7 @@ def bits_per_second(
     """Content bits per second, ``content_bytes * 8 / d`` to each second.
 
     Bits are conserved. ``compat=True`` adds bytes, not bits, for downloads
-    of one second or less, as the first version of this report did.
+    of one second or less, for comparison with legacy reports.
     """
     if logs.isStreaming:
         return _explode_per_second(logs, length, slide, time_col, bits=True, compat=compat)
