@@ -59,16 +59,19 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 
 
 def bounded_blocks(
-    batches: Iterable[pa.RecordBatch], column: str, limit: int = BLOCK_BYTES
+    batches: Iterable[pa.RecordBatch], column: str, limit: int = BLOCK_BYTES, rows: int = 1 << 16
 ) -> Iterator[pa.RecordBatch]:
-    """Slice batches so that the text of each slice is about ``limit`` bytes; a longer row stands alone."""
+    """Slice batches so that each slice has about ``limit`` bytes of text and at most ``rows`` rows.
+
+    A row longer than the limit stands alone.
+    """
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
         total = np.cumsum(lengths, dtype=np.int64)
         first = 0
         while first < len(total):
             done = total[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(total, done + limit, "right")))
+            last = max(first + 1, min(first + rows, int(np.searchsorted(total, done + limit, "right"))))
             yield batch.slice(first, last - first)
             first = last
 
