@@ -88,9 +88,12 @@ class WordEncoder:
             self._learn(sorted(unknown))
         return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
 
-    def word_counts(self, words: list[str]) -> np.ndarray:
-        """Tokens of each word."""
-        return self.counts[self.word_numbers(words)]
+    def count(self, texts: list[str | None]) -> np.ndarray:
+        """Tokens of each text."""
+        split = [split_words(t) for t in texts]
+        numbers = self.word_numbers([w for words in split for w in words])
+        total = np.cumsum(self.counts[numbers], dtype=np.int64)
+        return np.diff(np.concatenate([[0], total])[np.cumsum([0, *map(len, split)])])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts back to back, and how many each text has; a null text has none."""
