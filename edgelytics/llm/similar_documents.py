@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgelytics.llm.components import connected_components
+from edgelytics.llm.steps import stored
 from edgelytics.llm.textblocks import LOWER, bounded_blocks, mix, ngram_hashes, text_bytes, words_of
 from edgelytics.session import fresh_state_path
 
@@ -212,36 +213,30 @@ def similarity_classes(documents: DataFrame, n: int = 5, percent: int = 80) -> D
                 ["doc_id", "node", "n_shingles"],
             )
 
-    schema = "doc_id long, node long, n_shingles long"
-    texts.mapInArrow(describe, schema).write.parquet(f"{path}/sets")
-    sets = spark.read.schema(schema).parquet(f"{path}/sets")
+    sets = stored(texts.mapInArrow(describe, "doc_id long, node long, n_shingles long"), f"{path}/sets")
 
     met = Window.partitionBy("ngram")
     hub = F.min(F.struct("size", "node")).over(met)
     points = meeting_points(texts, count_ngrams(texts, n), n, percent)
     several = points.select("*", hub.alias("hub"), F.max(F.struct("size", "node")).over(met).alias("last"))
-    several.where("hub != last").select("ngram", "node", "size", "hub").write.parquet(f"{path}/meetings")
-    meetings = spark.read.parquet(f"{path}/meetings")
+    meetings = stored(several.where("hub != last").select("ngram", "node", "size", "hub"), f"{path}/meetings")
 
     # The texts of all sets that meet another, one document for each.
     chosen = sets.join(meetings.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    chosen.select("doc_id").distinct().write.parquet(f"{path}/chosen")
-    needed = texts.join(spark.read.parquet(f"{path}/chosen"), "doc_id")
-    set_fragments(needed, n).dropDuplicates(["node", "fragment"]).write.parquet(f"{path}/fragments")
-    fragments = spark.read.schema("node long, fragment int, ngrams binary").parquet(f"{path}/fragments")
+    needed = texts.join(stored(chosen.select("doc_id").distinct(), f"{path}/chosen"), "doc_id")
+    fragments = stored(set_fragments(needed, n).dropDuplicates(["node", "fragment"]), f"{path}/fragments")
 
     first = meetings.select(
-        F.col("hub.node").alias("a"), F.col("node").alias("b"), F.col("hub.size").alias("size_a"), F.col("size").alias("size_b")
+        F.col("hub.node").alias("a"),
+        F.col("node").alias("b"),
+        F.col("hub.size").alias("size_a"),
+        F.col("size").alias("size_b"),
     )
-    similar_pairs(pairs_of(first, percent), fragments, percent).write.parquet(f"{path}/links/turn=0")
-    links = spark.read.parquet(f"{path}/links/turn=0")
-    connected_components(links).write.parquet(f"{path}/classes")
-
-    rest = remaining_pairs(meetings, spark.read.parquet(f"{path}/classes"), percent)
-    similar_pairs(rest, fragments, percent).write.parquet(f"{path}/links/turn=1")
-    links = spark.read.schema("a long, b long").parquet(f"{path}/links/turn=0", f"{path}/links/turn=1")
-    connected_components(links).write.parquet(f"{path}/final")
-    final = spark.read.parquet(f"{path}/final")
+    near = stored(similar_pairs(pairs_of(first, percent), fragments, percent), f"{path}/near")
+    classes = stored(connected_components(near), f"{path}/classes")
+    rest = remaining_pairs(meetings, classes, percent)
+    across = stored(similar_pairs(rest, fragments, percent), f"{path}/across")
+    final = stored(connected_components(near.unionByName(across)), f"{path}/final")
 
     classed = sets.join(final, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = classed.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -263,7 +258,9 @@ def remaining_pairs(meetings: DataFrame, classes: DataFrame, percent: int) -> Da
     sizes = members.groupBy("ngram", "class").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("ngram").agg(F.max(F.struct("n", "class")).alias("top"), F.count("*").alias("classes"))
     mixed = members.join(largest.where("classes > 1"), "ngram")
-    outside = mixed.where("class != top.class").select("ngram", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("class").alias("class_a"))
+    outside = mixed.where("class != top.class").select(
+        "ngram", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("class").alias("class_a")
+    )
     other = mixed.select("ngram", F.col("node").alias("b"), F.col("size").alias("size_b"), "class")
     pairs = outside.join(other, "ngram").where("class_a != class")
     small = F.col("a") < F.col("b")
