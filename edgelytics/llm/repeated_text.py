@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgelytics.llm.steps import stored
@@ -222,9 +222,10 @@ def repeated_spans(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFram
     path = fresh_state_path(documents.sparkSession, "repeated-text")
     keyed = documents.withColumn("_doc", F.xxhash64("doc_id", "text"))
     texts = keyed.select(F.col("_doc").alias("doc"), F.col("text").cast("string").alias("text"))
-    again = F.count("*").over(Window.partitionBy("anchor"))
-    found = corpus_segments(texts, length).withColumn("n", again).where("n > 1").drop("n")
-    shared = stored(found, f"{path}/segments")
+    # Counted before the join, which can split an anchor that a large part of the corpus shares.
+    every = stored(corpus_segments(texts, length), f"{path}/segments")
+    again = stored(every.groupBy("anchor").count().where("count > 1").select("anchor"), f"{path}/anchors")
+    shared = stored(every.join(again, "anchor"), f"{path}/shared")
 
     first = F.min(F.struct("doc", "start", "windows")).alias("first")
     distinct = shared.groupBy("anchor", "body").agg(F.count("*").alias("copies"), first)

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgelytics.llm.components import connected_components
@@ -215,23 +215,20 @@ def similarity_classes(documents: DataFrame, n: int = 5, percent: int = 80) -> D
 
     sets = stored(texts.mapInArrow(describe, "doc_id long, node long, n_shingles long"), f"{path}/sets")
 
-    met = Window.partitionBy("ngram")
-    hub = F.min(F.struct("size", "node")).over(met)
-    points = meeting_points(texts, count_ngrams(texts, n), n, percent)
-    several = points.select("*", hub.alias("hub"), F.max(F.struct("size", "node")).over(met).alias("last"))
-    meetings = stored(several.where("hub != last").select("ngram", "node", "size", "hub"), f"{path}/meetings")
+    # Counted before the join, which can split an n-gram that a large part of the corpus shares.
+    points = stored(meeting_points(texts, count_ngrams(texts, n), n, percent), f"{path}/points")
+    hubs = points.groupBy("ngram").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+    hubs = stored(hubs.where("hub != last").select("ngram", "hub"), f"{path}/hubs")
+    meetings = stored(points.join(hubs, "ngram").distinct(), f"{path}/meetings")
 
     # The texts of all sets that meet another, one document for each.
     chosen = sets.join(meetings.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     needed = texts.join(stored(chosen.select("doc_id").distinct(), f"{path}/chosen"), "doc_id")
     fragments = stored(set_fragments(needed, n).dropDuplicates(["node", "fragment"]), f"{path}/fragments")
 
-    first = meetings.select(
-        F.col("hub.node").alias("a"),
-        F.col("node").alias("b"),
-        F.col("hub.size").alias("size_a"),
-        F.col("size").alias("size_b"),
-    )
+    hub_sizes = sets.select(F.col("node").alias("hub"), F.col("n_shingles").cast("int").alias("size_a")).distinct()
+    first = meetings.select("hub", F.col("node").alias("b"), F.col("size").alias("size_b")).distinct()
+    first = first.join(hub_sizes, "hub").withColumnRenamed("hub", "a")
     near = stored(similar_pairs(pairs_of(first, percent), fragments, percent), f"{path}/near")
     classes = stored(connected_components(near), f"{path}/classes")
     rest = remaining_pairs(meetings, classes, percent)
