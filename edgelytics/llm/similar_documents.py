@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgelytics.llm.components import connected_components
@@ -33,7 +33,8 @@ from edgelytics.session import fresh_state_path
 #: Counters that estimate how common an n-gram is. They only choose the order, so their number is a matter of speed.
 COUNTERS = 1 << 18
 _CELLS = 1024
-FRAGMENTS = 8
+#: Fragments of the order, and how many of them are counted before pairs that can't be alike any more are let go.
+FRAGMENTS, FIRST_FRAGMENTS = 8, 2
 
 
 def ngram_sets(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,7 +155,7 @@ def set_fragments(documents: DataFrame, n: int) -> DataFrame:
 
 
 def count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Overlap of the two fragments in each row (``a``, ``b``, ``left``, ``right``)."""
+    """Overlap and sizes of the two fragments in each row (``a``, ``b``, ``left``, ``right``)."""
 
     def widen(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = text_bytes(column)
@@ -165,28 +166,45 @@ def count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first in range(0, len(batch), 2000):
             part = batch.slice(first, 2000)
-            keys = []
+            keys, lengths = [], []
             for side in ("left", "right"):
                 values, sizes = widen(part[side])
+                lengths.append(pa.array(sizes))
                 # A row's number in the top bits keeps the rows of a slice apart.
                 row = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
                 keys.append((mix(values) & np.uint64((1 << 52) - 1)) | (row << np.uint64(52)))
             both = np.sort(np.concatenate(keys))
             shared = both[1:][both[1:] == both[:-1]]
             counts = np.bincount((shared >> np.uint64(52)).astype(np.int64), minlength=len(part))
-            yield pa.RecordBatch.from_arrays([part["a"], part["b"], pa.array(counts)], ["a", "b", "shared"])
+            columns = [part["a"], part["b"], pa.array(counts), *lengths]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "shared", "of_a", "of_b"])
 
 
-def similar_pairs(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """Those ``pairs`` (``a``, ``b``, ``size_a``, ``size_b``) whose sets are as alike as asked."""
+def overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
+    """``shared`` n-grams of each pair in the given fragments, and how many each side has there."""
     left = fragments.select(F.col("node").alias("a"), "fragment", F.col("ngrams").alias("left"))
     right = fragments.select(F.col("node").alias("b"), "fragment", F.col("ngrams").alias("right"))
     rows = pairs.select("a", "b").join(left, "a").join(right, ["b", "fragment"]).select("a", "b", "left", "right")
-    shared = rows.mapInArrow(count_shared, "a long, b long, shared long").groupBy("a", "b").agg(
-        F.sum("shared").alias("shared")
-    )
-    union = F.col("size_a") + F.col("size_b") - F.col("shared")
-    return pairs.join(shared, ["a", "b"]).where(F.col("shared") * 100 >= union * percent).select("a", "b")
+    counted = rows.mapInArrow(count_shared, "a long, b long, shared long, of_a long, of_b long")
+    return counted.groupBy("a", "b").agg(*(F.sum(c).alias(c) for c in ("shared", "of_a", "of_b")))
+
+
+def similar_pairs(pairs: DataFrame, fragments: DataFrame, percent: int, path: str) -> DataFrame:
+    """Those ``pairs`` (``a``, ``b``, ``size_a``, ``size_b``) whose sets are as alike as asked.
+
+    The first fragments already show that most pairs can't reach the overlap
+    they need, even if they agreed on everything that is left.
+    """
+
+    def alike(overlap: Column) -> Column:
+        return overlap * 100 >= (F.col("size_a") + F.col("size_b") - overlap) * percent
+
+    first = overlaps(pairs, fragments.where(F.col("fragment") < FIRST_FRAGMENTS))
+    most = F.col("shared") + F.least(F.col("size_a") - F.col("of_a"), F.col("size_b") - F.col("of_b"))
+    possible = pairs.join(first, ["a", "b"]).where(alike(most)).drop("of_a", "of_b")
+    possible = stored(possible.withColumnRenamed("shared", "before"), f"{path}-possible")
+    rest = overlaps(possible, fragments.where(F.col("fragment") >= FIRST_FRAGMENTS))
+    return stored(possible.join(rest, ["a", "b"]).where(alike(F.col("before") + F.col("shared"))).select("a", "b"), path)
 
 
 def pairs_of(rows: DataFrame, percent: int) -> DataFrame:
@@ -229,10 +247,10 @@ def similarity_classes(documents: DataFrame, n: int = 5, percent: int = 80) -> D
     hub_sizes = sets.select(F.col("node").alias("hub"), F.col("n_shingles").cast("int").alias("size_a")).distinct()
     first = meetings.select("hub", F.col("node").alias("b"), F.col("size").alias("size_b")).distinct()
     first = first.join(hub_sizes, "hub").withColumnRenamed("hub", "a")
-    near = stored(similar_pairs(pairs_of(first, percent), fragments, percent), f"{path}/near")
+    near = similar_pairs(stored(pairs_of(first, percent), f"{path}/first"), fragments, percent, f"{path}/near")
     classes = stored(connected_components(near), f"{path}/classes")
-    rest = remaining_pairs(meetings, classes, percent)
-    across = stored(similar_pairs(rest, fragments, percent), f"{path}/across")
+    rest = stored(remaining_pairs(meetings, classes, percent), f"{path}/rest")
+    across = similar_pairs(rest, fragments, percent, f"{path}/across")
     final = stored(connected_components(near.unionByName(across)), f"{path}/final")
 
     classed = sets.join(final, "node", "left").withColumn("component", F.coalesce("component", "node"))
