@@ -235,19 +235,17 @@ def similarity_classes(documents: DataFrame, n: int = 5, percent: int = 80) -> D
 
     # Counted before the join, which can split an n-gram that a large part of the corpus shares.
     points = stored(meeting_points(texts, count_ngrams(texts, n), n, percent), f"{path}/points")
-    hubs = points.groupBy("ngram").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-    hubs = stored(hubs.where("hub != last").select("ngram", "hub"), f"{path}/hubs")
-    meetings = stored(points.join(hubs, "ngram").distinct(), f"{path}/meetings")
+    several = points.groupBy("ngram").agg(F.min("node").alias("least"), F.max("node").alias("last"))
+    several = stored(several.where("least != last").select("ngram"), f"{path}/several")
+    meetings = stored(points.join(several, "ngram").distinct(), f"{path}/meetings")
 
     # The texts of all sets that meet another, one document for each.
     chosen = sets.join(meetings.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     needed = texts.join(stored(chosen.select("doc_id").distinct(), f"{path}/chosen"), "doc_id")
     fragments = stored(set_fragments(needed, n).dropDuplicates(["node", "fragment"]), f"{path}/fragments")
 
-    hub_sizes = sets.select(F.col("node").alias("hub"), F.col("n_shingles").cast("int").alias("size_a")).distinct()
-    first = meetings.select("hub", F.col("node").alias("b"), F.col("size").alias("size_b")).distinct()
-    first = first.join(hub_sizes, "hub").withColumnRenamed("hub", "a")
-    near = similar_pairs(stored(pairs_of(first, percent), f"{path}/first"), fragments, percent, f"{path}/near")
+    first = stored(pairs_of(pairs_with_centre(meetings), percent), f"{path}/first")
+    near = similar_pairs(first, fragments, percent, f"{path}/near")
     classes = stored(connected_components(near), f"{path}/classes")
     rest = stored(remaining_pairs(meetings, classes, percent), f"{path}/rest")
     across = similar_pairs(rest, fragments, percent, f"{path}/across")
@@ -261,6 +259,22 @@ def similarity_classes(documents: DataFrame, n: int = 5, percent: int = 80) -> D
     )
 
 
+def pairs_with_centre(meetings: DataFrame) -> DataFrame:
+    """Pair the members of each n-gram with the one that meets others most often.
+
+    The text that copies were made from holds all the n-grams they share, while
+    every copy has some of its own, so this pairs copies with their source.
+    """
+    met = meetings.groupBy("node").agg(F.count("*").alias("met"))
+    centres = meetings.join(met, "node").groupBy("ngram").agg(F.max(F.struct("met", "node", "size")).alias("centre"))
+    return meetings.join(centres, "ngram").select(
+        F.col("centre.node").alias("a"),
+        F.col("node").alias("b"),
+        F.col("centre.size").alias("size_a"),
+        F.col("size").alias("size_b"),
+    )
+
+
 def remaining_pairs(meetings: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs that meet at an n-gram while in different classes.
 
@@ -277,17 +291,21 @@ def remaining_pairs(meetings: DataFrame, classes: DataFrame, percent: int) -> Da
         "ngram", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("class").alias("class_a")
     )
     other = mixed.select("ngram", F.col("node").alias("b"), F.col("size").alias("size_b"), "class")
-    pairs = outside.join(other, "ngram").where("class_a != class")
+    close = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
+    pairs = outside.join(other, "ngram").where(close & (F.col("class_a") != F.col("class")))
     small = F.col("a") < F.col("b")
-    return pairs_of(
-        pairs.select(
-            F.least("a", "b").alias("a"),
-            F.greatest("a", "b").alias("b"),
-            F.when(small, F.col("size_a")).otherwise(F.col("size_b")).alias("size_a"),
-            F.when(small, F.col("size_b")).otherwise(F.col("size_a")).alias("size_b"),
-        ),
-        percent,
+    found = pairs.select(
+        "ngram",
+        F.least("a", "b").alias("a"),
+        F.greatest("a", "b").alias("b"),
+        F.when(small, F.col("size_a")).otherwise(F.col("size_b")).alias("size_a"),
+        F.when(small, F.col("size_b")).otherwise(F.col("size_a")).alias("size_b"),
     )
+    # What two sets share lies among the n-grams counted here or in the rest of one of them.
+    counted = found.distinct().groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("met"))
+    rest = F.ceil(F.greatest("size_a", "size_b") * percent / F.lit(100)) - 1
+    most = F.least(F.col("met") + rest, "size_a", "size_b")
+    return pairs_of(counted.where(most * 100 >= (F.col("size_a") + F.col("size_b") - most) * percent), percent)
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
