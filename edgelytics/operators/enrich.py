@@ -162,7 +162,7 @@ def classify_requests_by_asset(logs: DataFrame) -> DataFrame:
         .when(req.contains("hls-lin-test"), "TEST_REQUEST")
         .when(
             req.contains(".ts"),
-            F.when((s == "LINEAR") & (F.instr(req, "hls") > 1), "LINEAR_HLS_VIDEO_CHUNK").otherwise(
+            F.when((s == "LINEAR") & F.substr(req, F.lit(2)).contains("hls"), "LINEAR_HLS_VIDEO_CHUNK").otherwise(
                 "VOD_HLS_VIDEO_CHUNK"
             ),
         )
@@ -247,7 +247,7 @@ def add_media_attributes(
     )
     bitrate = (
         F.when(req.isNull(), F.lit(0).cast("bigint"))
-        .when(F.instr(req, ".ts") > 1, rung.cast("bigint"))
+        .when(F.substr(req, F.lit(2)).contains(".ts"), rung.cast("bigint"))
         .otherwise(stated)
     )
     has_chunk = req.rlike(CHUNK_NAME)

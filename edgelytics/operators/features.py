@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -79,9 +79,16 @@ def one_hot_encoder(
     """
     # One indexer per column: a multi-column indexer pads shorter label lists
     # to a common length, which would widen their blocks.
+    # The encoder names its attributes after the labels and takes no empty name,
+    # so every category and label gets the same first character.
+    keys = ", ".join(f"concat('=', cast(`{c}` as string)) as `_{c}_key`" for c in categorical)
+    keyed = SQLTransformer(statement=f"select *, {keys} from __THIS__")
     indexers = [
         StringIndexerModel.from_labels(
-            vocab.labels.get(c, []), inputCol=c, outputCol=f"_{c}_idx", handleInvalid="keep"
+            [f"={label}" for label in vocab.labels.get(c, [])],
+            inputCol=f"_{c}_key",
+            outputCol=f"_{c}_idx",
+            handleInvalid="keep",
         )
         for c in categorical
     ]
@@ -92,13 +99,13 @@ def one_hot_encoder(
     )
     # The encoder's sizes come from the indexers' column metadata, so fitting
     # it on an empty slice reads no rows.
-    indexed = PipelineModel(stages=indexers).transform(like.limit(0))
+    indexed = PipelineModel(stages=[keyed, *indexers]).transform(like.limit(0))
     fitted_encoder = encoder.fit(indexed)
     assembler = VectorAssembler(
         inputCols=[*numeric_before, *[f"_{c}_vec" for c in categorical], *numeric_after],
         outputCol="features",
     )
-    return PipelineModel(stages=[*indexers, fitted_encoder, assembler])
+    return PipelineModel(stages=[keyed, *indexers, fitted_encoder, assembler])
 
 
 def encode(df: DataFrame, model: PipelineModel, keep: Sequence[str]) -> DataFrame:

@@ -147,8 +147,10 @@ def parse_edge_logs(lines: DataFrame) -> DataFrame:
         raw["cookie"].alias("cookie"),
         integer_part(raw["download_speed"]).try_cast("int").alias("download_seconds"),
     )
+    # Epoch seconds beyond the years 1 to 9999, such as microseconds logged by mistake, are no time.
+    in_range = F.col("utc").between(-62135596800, 253402300799)
     return typed.withColumn(
-        "event_time", F.coalesce(F.timestamp_seconds(F.col("utc")), F.col("log_time"))
+        "event_time", F.coalesce(F.when(in_range, F.timestamp_seconds(F.col("utc"))), F.col("log_time"))
     ).select(*front, *EDGE_COLUMNS, *back)
 
 

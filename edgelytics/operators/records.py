@@ -49,7 +49,13 @@ def unwrap_traps(lines: DataFrame, keep: Sequence[str] = ("file_name", "line_no"
     """
     outer = F.try_parse_json(F.col("value"))
     is_obj = F.coalesce(_is_object(outer), F.lit(False))
-    message = F.when(is_obj, _string_member(outer, "message"))
+    # The strict parser refuses repeated keys, which only the payload rules out.
+    loose = F.from_json(F.col("value"), "message variant, _malformed string", {"columnNameOfCorruptRecord": "_malformed"})
+    repeats = outer.isNull() & F.col("value").rlike(r"(?s)^\s*\{.*\}\s*$") & loose["_malformed"].isNull()
+    loose_message = F.when(
+        F.schema_of_variant(loose["message"]) == "STRING", F.variant_get(loose["message"], "$", "string")
+    )
+    message = F.when(is_obj, _string_member(outer, "message")).when(repeats, loose_message)
     pos = F.instr(message, "{")
     payload = F.when(pos > 0, F.substr(message, pos))
     staged = lines.select(*keep, payload.alias("payload"))
@@ -193,7 +199,7 @@ def flatten_session_events(events: DataFrame) -> DataFrame:
 
 
 def event_validity_counts(events: DataFrame) -> DataFrame:
-    """``Valid`` and ``Invalid`` counts plus ``Total``, in one aggregation.
+    """``Valid`` and ``Invalid`` counts where there are any, plus ``Total`` always.
 
     An event is invalid when its session, its command or either hash is NULL.
     """
@@ -203,11 +209,13 @@ def event_validity_counts(events: DataFrame) -> DataFrame:
         | F.col("session.customer_hash").isNull()
         | F.col("session.ip_hash").isNull()
     )
-    labelled = events.select(F.when(invalid, "Invalid").otherwise("Valid").alias("validity"))
-    counted = labelled.rollup("validity").agg(F.count(F.lit(1)).alias("n"), F.grouping("validity").alias("_g"))
-    return counted.select(
-        F.when(F.col("_g") == 1, F.lit("Total")).otherwise(F.col("validity")).alias("validity"), "n"
+    counted = events.agg(F.count(F.lit(1)).alias("total"), F.count_if(invalid).alias("invalid"))
+    rows = F.array(
+        F.struct(F.lit("Invalid").alias("validity"), F.col("invalid").alias("n")),
+        F.struct(F.lit("Valid").alias("validity"), (F.col("total") - F.col("invalid")).alias("n")),
+        F.struct(F.lit("Total").alias("validity"), F.col("total").alias("n")),
     )
+    return counted.select(F.explode(rows).alias("row")).select("row.*").where("n > 0 or validity = 'Total'")
 
 
 def events_per_customer(flat: DataFrame) -> DataFrame:

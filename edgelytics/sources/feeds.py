@@ -27,13 +27,22 @@ def split_entry_id(entries: DataFrame, id_col: str = "id") -> DataFrame:
     )
 
 
+def well_formed(xml: Column) -> Column:
+    """Whether a text is an XML document that can be read to its end."""
+    read = F.from_xml(xml, "_malformed string", {"columnNameOfCorruptRecord": "_malformed"})
+    return xml.isNotNull() & read["_malformed"].isNull()
+
+
 def feed_entries(feeds: DataFrame, xml_col: str = "xml", keep: tuple[str, ...] = ("feed_url",)) -> DataFrame:
     """Entries of the XML documents held in a string column.
 
     ``xpath`` evaluates inside the JVM per document, so feeds are processed
-    in parallel with no per-entry Python.
+    in parallel with no per-entry Python. Malformed documents give no rows;
+    :func:`well_formed` finds them.
     """
-    ids = F.xpath(F.col(xml_col), F.lit(ENTRY_ID_XPATH))
+    # A comment would split the text around it into two nodes.
+    plain = F.regexp_replace(F.col(xml_col), r"(?s)<!--.*?-->", "")
+    ids = F.when(well_formed(F.col(xml_col)), F.xpath(plain, F.lit(ENTRY_ID_XPATH)))
     exploded = feeds.select(*keep, F.explode(ids).alias("_id"))
     return split_entry_id(exploded.select(*keep, strip_space(F.col("_id")).alias("id"))).select(
         *keep, "id", "edge", "log_name"
