@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Words kept per worker process. Beyond it the store starts anew, which costs time but changes no result.
-MAX_KNOWN_WORDS = 600_000
+MAX_KNOWN_WORDS = 250_000
 
 #: Control characters that Python takes for white space and tokenizers don't.
 _CONTROLS = ("\x1c", "\x1d", "\x1e", "\x1f")
