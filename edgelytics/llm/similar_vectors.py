@@ -138,25 +138,31 @@ def walk(points: np.ndarray, graph: np.ndarray, mine: np.ndarray, start: int, be
     """Greedy search for all of ``mine`` at once; returns the best vectors met by each."""
     target = points[mine]
     rows = np.arange(len(mine))
+    seen = np.zeros((len(mine), len(points)), dtype=bool)
+    seen[:, start] = True
     held = np.full((len(mine), beam), -1)
     held[:, 0] = start
-    near = np.full((len(mine), beam), -2.0)
+    near = np.full((len(mine), beam), -2.0, dtype=points.dtype)
     near[:, 0] = target @ points[start]
     done = np.zeros((len(mine), beam), dtype=bool)
     while True:
         waiting = np.where(done | (held < 0), -3.0, near)
         best = waiting.argmax(axis=1)
-        live = waiting[rows, best] > -3.0
-        if not live.any():
+        live = np.flatnonzero(waiting[rows, best] > -3.0)
+        if not len(live):
             return held
-        done[rows, best] = True
-        step = np.where(live[:, None], graph[held[rows, best]], -1)
-        step = np.where((step[:, :, None] == held[:, None, :]).any(axis=2), -1, step)
-        found = np.where(step >= 0, np.einsum("qd,qrd->qr", target, points[step]), -2.0)
-        held, near = np.hstack([held, step]), np.hstack([near, found])
-        done = np.hstack([done, np.zeros_like(step, dtype=bool)])
-        order = np.argpartition(-near, beam - 1, axis=1)[:, :beam]
-        held, near, done = (np.take_along_axis(x, order, 1) for x in (held, near, done))
+        done[live, best[live]] = True
+        step = graph[held[live, best[live]]]
+        row, place = np.nonzero((step >= 0) & ~seen[live[:, None], step])
+        fresh, asking = step[row, place], live[row]
+        seen[asking, fresh] = True
+        step, found = np.full(step.shape, -1), np.full(step.shape, -2.0, dtype=points.dtype)
+        step[row, place] = fresh
+        found[row, place] = np.einsum("ij,ij->i", target[asking], points[fresh])
+        together, scores = np.hstack([held[live], step]), np.hstack([near[live], found])
+        visited = np.hstack([done[live], np.zeros(step.shape, dtype=bool)])
+        order = np.argpartition(-scores, beam - 1, axis=1)[:, :beam]
+        held[live], near[live], done[live] = (np.take_along_axis(x, order, 1) for x in (together, scores, visited))
 
 
 def search_shard(table: pa.Table, beam: int, min_cosine: float) -> pa.Table:
@@ -180,6 +186,7 @@ def search_shard(table: pa.Table, beam: int, min_cosine: float) -> pa.Table:
     homes = np.array(table["shards"].to_pylist())
     start = int((points @ points.mean(axis=0)).argmax())
     links, parent = copies - 1, np.arange(n)
+    rough = points.astype(np.float32)  # enough to find the way; links are checked in double precision
 
     def root(k: int) -> int:
         while parent[k] != k:
@@ -189,7 +196,7 @@ def search_shard(table: pa.Table, beam: int, min_cosine: float) -> pa.Table:
 
     for first in range(0, n, _BLOCK):
         mine = np.arange(first, min(n, first + _BLOCK))
-        for q, met in zip(mine, walk(points, graph, mine, start, beam), strict=True):
+        for q, met in zip(mine, walk(rough, graph, mine, start, beam), strict=True):
             reached = np.unique(np.r_[met[met >= 0], ends[1][bounds[q] : bounds[q + 1]]])
             inside = reached[points[reached] @ points[q] >= min_cosine]
             known = np.zeros(n, dtype=bool) if len(inside) > 1 else None
