@@ -116,7 +116,7 @@ def windowed_aggregate(
     # No filter on the time here: a NULL time gives a NULL pane, whose window
     # list is NULL and explodes to nothing. A filter would be pushed below
     # de-duplication and evaluate the time expression twice.
-    g = _pane_size(length_us, slide_us)
+    g = pane_size(length_us, slide_us)
     panes = df.groupBy(
         pane_start(F.col(time_col), g).alias("_pane"),
         *[c.alias(n) for n, c in key_cols.items()],
@@ -142,7 +142,7 @@ def windowed_aggregate(
     )
 
 
-def _pane_size(length_us: int, slide_us: int) -> int:
+def pane_size(length_us: int, slide_us: int) -> int:
     return math.gcd(length_us, slide_us)
 
 
@@ -454,7 +454,7 @@ def window_events(
             F.sum("delta").alias("delta"), F.sum("cover").alias("cover")
         )
         return grouped.select(F.unix_micros(F.col("_w.start")).alias("_ws"), *part, "second", "delta", "cover")
-    g = _pane_size(length_us, slide_us)
+    g = pane_size(length_us, slide_us)
     panes = rows.groupBy(pane_start(F.col(time_col), g).alias("_pane"), *part, "second").agg(
         F.sum("delta").alias("delta"), F.sum("cover").alias("cover")
     )

@@ -1,6 +1,9 @@
 """The ingest job as a restartable stream: typed edge (or mid-tier) records
 to a table partitioned by UTC event date and hour, rejected lines to
-another. Both sinks are Parquet file sinks, exactly once across restarts."""
+another. Both sinks are Parquet file sinks, exactly once across restarts.
+
+Every delivery is stored, however late. A record delivered twice has two rows
+in the same partition; :func:`read_ingested` returns one of them."""
 
 from __future__ import annotations
 
@@ -11,10 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edgelytics.operators import logs as L
 from edgelytics.session import configure
 from edgelytics.sources.topic import TOPIC_RECORD_SCHEMA, topic_lines
-from edgelytics.streaming.runner import file_stream, use_rocksdb_state
-
-# Re-deliveries of a record arrive within this time of each other.
-REDELIVERY_WINDOW = "1 hour"
+from edgelytics.streaming.runner import file_stream
 
 
 def start_ingest(
@@ -23,22 +23,15 @@ def start_ingest(
     rejected: str,
     checkpoints: str,
     midtier: bool = False,
-    redelivery: str = REDELIVERY_WINDOW,
     trigger: dict | None = None,
 ):
-    """Start the typed-table and rejected-line queries over a record stream.
-
-    Copies of a record are dropped while the arrival-time watermark holds
-    them; a record's copies share its arrival time.
-    """
-    lines = topic_lines(records).withWatermark("arrival_time", redelivery)
-    lines = L.distinct_records(lines)
+    """Start the typed-table and rejected-line queries over a record stream."""
+    lines = topic_lines(records)
     parser = L.parse_midtier_logs if midtier else L.parse_edge_logs
     expected = L.MIDTIER_FIELD_COUNT if midtier else L.EDGE_FIELD_COUNT
     typed = L.with_event_partitions(parser(lines))
     bad = L.rejected_lines(lines, expected)
     trig = trigger or {"availableNow": True}
-    use_rocksdb_state(records.sparkSession)
 
     def sink(df, path, name, partitions=()):
         writer = (
@@ -57,6 +50,11 @@ def start_ingest(
     ]
 
 
+def read_ingested(spark: SparkSession, path: str) -> DataFrame:
+    """The typed or rejected table, with one row per topic record."""
+    return L.distinct_records(spark.read.parquet(path))
+
+
 def ingest_stream(spark: SparkSession, path: str, out: str, rejected: str, checkpoints: str, **kwargs):
     """Ingest stored topic files as a stream; see :func:`start_ingest`."""
     configure(spark)

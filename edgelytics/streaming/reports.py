@@ -15,18 +15,12 @@ from edgelytics.session import configure, fresh_state_path
 from edgelytics.sources.tables import LINE_FILE_SCHEMA, SOCKET_LINE_SCHEMA, table_path
 from edgelytics.sources.topic import TOPIC_RECORD_SCHEMA, topic_lines
 from edgelytics.streaming.runner import (
-    END_OF_INPUT,
     await_all,
-    control_stream,
-    end_input,
-    replay,
     file_stream,
     start_batch_sink,
     start_file_sink,
 )
 
-WORD_LATENESS = "10 minutes"
-
 
 # --------------------------------------------------------------------------
 # Console lines
@@ -44,25 +38,35 @@ def socket_source(spark: SparkSession, host: str, port: int) -> DataFrame:
     )
 
 
-def stream_word_counts(lines: DataFrame, length: str = "10 seconds", lateness: str = WORD_LATENESS) -> DataFrame:
-    """Word counts per tumbling interval of arrival time, each interval once."""
-    return windowed_word_counts(lines.withWatermark("arrival_time", lateness), length)
+def start_word_counts(
+    lines: DataFrame, out: str, checkpoint: str, length: str = "10 seconds", trigger: dict | None = None
+):
+    """Count the words of each micro-batch per tumbling interval of arrival time.
+
+    Counts are stored per batch and added up by :func:`read_word_counts`, so a
+    line counts however late it comes and no state is kept.
+    """
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counts = windowed_word_counts(batch, length).withColumn("batch_id", F.lit(batch_id))
+        counts.write.mode("append").parquet(out)
+
+    return start_batch_sink(lines, count, checkpoint, trigger)
+
+
+def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Word counts per interval over all batches; a batch repeated after a failure counts once."""
+    keys = ["window_start", "window_end", "word"]
+    return spark.read.parquet(path).dropDuplicates(["batch_id", *keys]).groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
 def socket_word_counts(spark: SparkSession, root: str) -> DataFrame:
     """Replay stored console lines as a stream; return counts per interval."""
     configure(spark)
     run = fresh_state_path(spark, "socket-words")
-    control = os.path.join(run, "control")
-
-    def start():
-        lines = file_stream(spark, table_path(root, "socket_lines"), SOCKET_LINE_SCHEMA)
-        lines = lines.unionByName(control_stream(spark, SOCKET_LINE_SCHEMA, control))
-        counts = stream_word_counts(lines)
-        return [start_file_sink(counts, os.path.join(run, "out"), os.path.join(run, "checkpoint"))]
-
-    replay(start, lambda: end_input(spark, SOCKET_LINE_SCHEMA, (END_OF_INPUT, "x"), control), one_batch=True)
-    return spark.read.parquet(os.path.join(run, "out"))
+    lines = file_stream(spark, table_path(root, "socket_lines"), SOCKET_LINE_SCHEMA)
+    await_all([start_word_counts(lines, f"{run}/out", f"{run}/checkpoint")])
+    return read_word_counts(spark, f"{run}/out")
 
 
 # --------------------------------------------------------------------------

@@ -1,22 +1,11 @@
-"""Running Structured Streaming reports: sources, end of input, sinks.
+"""Running Structured Streaming jobs: stored files as streams, and sinks.
 
-Windowed reports run in append mode behind a watermark, so each window is
-written once, when it is complete, and state for older windows is dropped.
 Progress lives in each query's checkpoint folder; a restarted query resumes
-from its last committed batch without counting a record twice.
-
-A bounded replay (stored topic files read as a stream) ends with windows
-that the watermark has not yet closed. Streams therefore also read a small
-control folder; once the input is complete, :func:`end_input` puts one
-*end-of-input marker* record there, whose time lies far in the future. The
-watermark jumps past every real window, which are then written, while the
-marker's own window never closes and is never written. A live stream never
-receives a marker.
+from its last committed batch.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,40 +13,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
-# Time of the end-of-input marker: far beyond any real record.
-END_OF_INPUT = _dt.datetime(2200, 1, 1, tzinfo=_dt.timezone.utc)
-END_OF_INPUT_EPOCH = int(END_OF_INPUT.timestamp())
-
-
-STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
-DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep aggregation and de-duplication state in RocksDB, off the JVM heap
-    and checkpointed incrementally, unless the session chose another store.
-    A checkpoint keeps the store it was started with."""
-    if spark.conf.get(STATE_STORE_CONF, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
-        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
-
-
-def control_stream(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
-    """A file stream over a control folder that holds at most the end-of-input
-    marker. The folder is made (empty) when missing, so that a query reads
-    the same sources on every run and can resume from its checkpoint."""
-    try:
-        spark.read.schema(schema).parquet(path).limit(0).collect()
-    except Exception:
-        spark.createDataFrame([], schema).write.mode("append").parquet(path)
-    return spark.readStream.schema(schema).parquet(path)
-
-
-def end_input(spark: SparkSession, schema: T.StructType, row: tuple, path: str) -> None:
-    """Declare the input complete: add the marker row to the control folder."""
-    spark.createDataFrame([row], schema).write.mode("append").parquet(path)
-
-
 def file_stream(
     spark: SparkSession,
     path: str,
@@ -82,8 +37,7 @@ def start_file_sink(
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Append closed windows to Parquet; the file sink's log makes this exactly once."""
-    use_rocksdb_state(df.sparkSession)
+    """Append rows to Parquet; the file sink's log makes this exactly once."""
     writer = (
         df.writeStream.outputMode("append")
         .format("parquet")
@@ -103,8 +57,7 @@ def start_batch_sink(
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Run ``finish(batch_df, batch_id)`` on each micro-batch of closed windows."""
-    use_rocksdb_state(df.sparkSession)
+    """Run ``finish(batch_df, batch_id)`` on each micro-batch."""
     writer = (
         df.writeStream.outputMode("append")
         .foreachBatch(finish)
@@ -116,27 +69,6 @@ def start_batch_sink(
     return writer.start()
 
 
-def replay(start, finish, one_batch: bool = False) -> None:
-    """Run a bounded replay to its end and close every window.
-
-    ``start()`` starts the queries (``availableNow``). When the data may
-    span several micro-batches (a per-trigger file limit), the queries first
-    read all data; only then ``finish()`` adds the end-of-input marker and
-    they run once more from their checkpoints to write the last windows.
-    Adding the marker earlier could let it overtake data still queued for
-    later micro-batches, which the watermark would then drop. With
-    ``one_batch`` (no per-trigger limit: every file present at the start is
-    read in the first micro-batch, marker included) one run suffices.
-    """
-    if one_batch:
-        finish()
-        await_all(start())
-        return
-    await_all(start())
-    finish()
-    await_all(start())
-
-
 def await_all(queries: list[StreamingQuery], timeout: float | None = None) -> None:
     """Wait for queries started with ``availableNow``; re-raise a failure."""
     for q in queries:

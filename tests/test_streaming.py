@@ -6,15 +6,19 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from compare import rows_of_spark
 from fixtures import T, edge_line, records
+from pyspark.sql import DataFrame
 
 from edgelytics.operators import logs as L
 from edgelytics.operators import traffic as TR
-from edgelytics.sources.topic import topic_lines
+from edgelytics.sources.tables import SOCKET_LINE_SCHEMA
+from edgelytics.sources.topic import TOPIC_RECORD_SCHEMA, topic_lines
 from edgelytics.streaming import bandwidth as B
-from edgelytics.streaming.runner import await_all
+from edgelytics.streaming.reports import read_word_counts, start_word_counts
+from edgelytics.streaming.runner import await_all, file_stream
 
 
 def lines_at(second_offsets, node="a-de-gen1"):
@@ -30,66 +34,42 @@ def write_part(spark, folder, name, lines, start_offset):
     return recs
 
 
-def test_stream_resumes_and_equals_batch(spark, tmp_root):
-    src = os.path.join(tmp_root, "records")
-    first = write_part(spark, src, "p1", lines_at(range(0, 300, 7)), 0)
-    second = write_part(spark, src, "p2", lines_at(range(300, 600, 11), "b-de-gen2"), 1000)
-    out, ck, control = (os.path.join(tmp_root, x) for x in ("out", "ck", "control"))
+def topic_stream(spark, src):
+    return file_stream(spark, os.path.join(src, "*"), TOPIC_RECORD_SCHEMA, max_files_per_trigger=1)
 
-    def run():
-        logs = B.edge_record_stream(spark, os.path.join(src, "*"), control=control, max_files_per_trigger=1)
-        await_all(B.start_edge_bandwidth(logs, out, ck, "60 seconds", "20 seconds"))
 
-    run()
-    # A late record (5 minutes before the others), a record delivered twice
-    # (same partition and offset) and a line sent twice (a new offset).
-    late = lines_at([-300])
-    third = write_part(spark, src, "p3", late + lines_at([650, 651]), 2000)
-    again = records(spark, lines_at([650]), start_offset=2001)
-    again.coalesce(1).write.parquet(os.path.join(src, "p4"))
-    resent = records(spark, lines_at([651]), start_offset=3000)
-    resent.coalesce(1).write.parquet(os.path.join(src, "p5"))
-    run()
-    B.end_of_records(spark, control)
-    run()
+def parsed(*parts):
+    everything = reduce(DataFrame.unionByName, parts)
+    return L.distinct_records(L.parse_edge_logs(topic_lines(everything)))
 
-    everything = first.unionByName(second).unionByName(third).unionByName(again).unionByName(resent)
-    batch_logs = L.distinct_records(L.parse_edge_logs(topic_lines(everything)))
-    expected = rows_of_spark(TR.node_report(batch_logs, "60 seconds", "20 seconds"))
-    got = rows_of_spark(spark.read.parquet(os.path.join(out, "node_report")))
-    missing = [r for r in expected if r not in set(got)]
-    extra = [r for r in got if r not in set(expected)]
-    assert got == expected, (missing[:4], extra[:4])
-    totals = {r[0]: r[4] for r in got if r[3]}
-    assert sum(totals.values()) > 0
 
-    peaks = rows_of_spark(B.read_ranked(spark, os.path.join(out, "peak_bandwidth_seconds")))
-    series = TR.bits_per_second(batch_logs, "60 seconds", "20 seconds")
-    assert peaks == rows_of_spark(TR.peak_bandwidth_seconds(series))
+def test_late_and_repeated_records_count_once_across_restarts(spark, tmp_root):
+    src, out, ck = (os.path.join(tmp_root, x) for x in ("records", "out", "ck"))
 
+    def run():
+        await_all([B.start_edge_bandwidth(topic_stream(spark, src), out, ck, "60 seconds", "20 seconds")])
 
-def test_open_windows_wait_for_the_watermark(spark, tmp_root):
-    src = os.path.join(tmp_root, "records")
-    write_part(spark, src, "p1", lines_at(range(0, 100, 5)), 0)
-    out, ck, control = (os.path.join(tmp_root, x) for x in ("out", "ck", "control"))
-    logs = B.edge_record_stream(spark, os.path.join(src, "*"), control=control)
-    await_all(B.start_tier_traffic(logs, out, ck))
-    # Within the allowed lateness nothing is complete yet.
-    try:
-        written = spark.read.parquet(os.path.join(out, "tier_traffic")).count()
-    except Exception:
-        written = 0
-    assert written == 0
-    B.end_of_records(spark, control)
-    logs = B.edge_record_stream(spark, os.path.join(src, "*"), control=control)
-    await_all(B.start_tier_traffic(logs, out, ck))
-    rows = spark.read.parquet(os.path.join(out, "tier_traffic")).collect()
-    assert rows and all(r.tier == "Edge" for r in rows)
-    assert max(r.window_start for r in rows) < dt.datetime(2100, 1, 1)
+    first = write_part(spark, src, "p1", lines_at(range(0, 300, 7)), 0)
+    # One node's clock runs 10 days ahead.
+    ahead = write_part(spark, src, "p2", lines_at([864_000], "c-de-gen3"), 500)
+    run()
+    second = write_part(spark, src, "p3", lines_at(range(300, 600, 11), "b-de-gen2"), 1000)
+    # 18 hours late, a record delivered again, and a line sent again as a new record.
+    late = write_part(spark, src, "p4", lines_at([-64_800, 3]), 2000)
+    again = write_part(spark, src, "p5", lines_at([0]), 0)
+    resent = write_part(spark, src, "p6", lines_at([7]), 3000)
+    run()
+
+    logs = parsed(first, ahead, second, late, again, resent)
+    report = B.read_report(spark, os.path.join(out, "node_report"), "node", "is_total")
+    assert rows_of_spark(report) == rows_of_spark(TR.node_report(logs, "60 seconds", "20 seconds"))
+    peaks = B.read_report(spark, os.path.join(out, "peak_bandwidth_seconds"), "rank")
+    series = TR.bits_per_second(logs, "60 seconds", "20 seconds")
+    assert rows_of_spark(peaks) == rows_of_spark(TR.peak_bandwidth_seconds(series))
 
 
 def test_ingest_stream_equals_batch_and_resumes(spark, tmp_root):
-    from edgelytics.streaming.ingest import ingest_stream
+    from edgelytics.streaming.ingest import ingest_stream, read_ingested
 
     src = os.path.join(tmp_root, "records")
     first = write_part(spark, src, "p1", lines_at(range(0, 50, 3)) + ["short\tline", ""], 0)
@@ -98,28 +78,28 @@ def test_ingest_stream_equals_batch_and_resumes(spark, tmp_root):
 
     wait(ingest_stream(spark, os.path.join(src, "*"), out, bad, ck, max_files_per_trigger=1))
     second = write_part(spark, src, "p2", lines_at(range(50, 90, 4)), 100)
+    # A partition that lags three hours behind, and a record delivered again.
+    lagging = records(spark, lines_at(range(5)), partition=1, arrival=dt.datetime(2023, 12, 31, 21, tzinfo=dt.timezone.utc))
+    lagging.coalesce(1).write.parquet(os.path.join(src, "p4"))
     copy = records(spark, lines_at([0]), start_offset=0)
     copy.coalesce(1).write.parquet(os.path.join(src, "p3"))
     wait(ingest_stream(spark, os.path.join(src, "*"), out, bad, ck, max_files_per_trigger=1))
 
-    everything = first.unionByName(second).unionByName(copy)
+    everything = first.unionByName(second).unionByName(copy).unionByName(lagging)
     batch = L.distinct_records(L.parse_edge_logs(topic_lines(everything)))
-    stored = spark.read.parquet(out).drop("event_date", "event_hour")
+    stored = read_ingested(spark, out).drop("event_date", "event_hour")
     assert rows_of_spark(stored.select(*batch.columns)) == rows_of_spark(batch)
-    assert spark.read.parquet(bad).count() == 2
+    assert read_ingested(spark, bad).count() == 2
     assert {r.event_hour for r in spark.read.parquet(out).select("event_hour").distinct().collect()} == {0}
 
 
-def test_console_node_report_prints_closed_windows(spark, tmp_root):
+def test_console_node_report_prints_changed_windows(spark, tmp_root):
     src = os.path.join(tmp_root, "records")
     write_part(spark, src, "p1", lines_at(range(0, 60, 5)), 0)
-    control = os.path.join(tmp_root, "control")
-    B.end_of_records(spark, control)
     shown = []
-    logs = B.edge_record_stream(spark, os.path.join(src, "*"), control=control)
     query = B.start_node_report_console(
-        logs, os.path.join(tmp_root, "ck"), "60 seconds", "20 seconds", {"availableNow": True},
-        show=lambda df: shown.extend(df.collect()),
+        topic_stream(spark, src), os.path.join(tmp_root, "table"), os.path.join(tmp_root, "ck"),
+        "60 seconds", "20 seconds", {"availableNow": True}, show=lambda df: shown.extend(df.collect()),
     )
     await_all([query])
     assert shown and all(r.efficiency_text for r in shown if r.bytes)
@@ -128,16 +108,23 @@ def test_console_node_report_prints_closed_windows(spark, tmp_root):
 
 
 def test_streaming_per_second_series_equals_batch(spark, tmp_root):
-    src = os.path.join(tmp_root, "records")
+    src, out = os.path.join(tmp_root, "records"), os.path.join(tmp_root, "out")
     recs = write_part(spark, src, "p1", [
         edge_line(f14=f"{T + s}.5", f8=str(1000 + s), f7=str(700 + s), f17=str(1 + s % 7)) for s in range(0, 200, 3)
     ], 0)
-    control = os.path.join(tmp_root, "control")
-    B.end_of_records(spark, control)
-    logs = B.edge_record_stream(spark, os.path.join(src, "*"), control=control)
-    for bits in (False, True):
-        out = os.path.join(tmp_root, f"series-{bits}")
-        await_all([B.start_per_second_series(logs, out, os.path.join(tmp_root, f"ck-{bits}"), bits=bits)])
-        batch_logs = L.distinct_records(L.parse_edge_logs(topic_lines(recs)))
-        want = TR.bits_per_second(batch_logs, "60 seconds") if bits else TR.bytes_per_second(batch_logs)
-        assert rows_of_spark(B.read_series(spark, out)) == rows_of_spark(want)
+    await_all([B.start_per_second_series(topic_stream(spark, src), out, os.path.join(tmp_root, "ck"))])
+    for name, batch in (("bytes_per_second", TR.bytes_per_second), ("bits_per_second", TR.bits_per_second)):
+        series = B.read_report(spark, os.path.join(out, name), "epoch_second")
+        assert rows_of_spark(series) == rows_of_spark(batch(parsed(recs), "60 seconds", "20 seconds"))
+
+
+def test_words_count_however_late_their_line_is(spark, tmp_root):
+    src, out = os.path.join(tmp_root, "lines"), os.path.join(tmp_root, "out")
+    noon = dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc)
+    for part, hours in enumerate((0, 5, 0)):
+        rows = [(noon + dt.timedelta(hours=hours), "red blue red")]
+        spark.createDataFrame(rows, SOCKET_LINE_SCHEMA).write.parquet(os.path.join(src, str(part)))
+    lines = file_stream(spark, os.path.join(src, "*"), SOCKET_LINE_SCHEMA, max_files_per_trigger=1)
+    await_all([start_word_counts(lines, out, os.path.join(tmp_root, "ck"))])
+    counts = sorted((r.window_start.hour, r.word, r.n) for r in read_word_counts(spark, out).collect())
+    assert [(word, n) for _, word, n in counts] == [("blue", 2), ("red", 4), ("blue", 1), ("red", 2)]
