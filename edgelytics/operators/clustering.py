@@ -13,13 +13,15 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Models with more numbers than this are joined to the rows with a broadcast
-# join instead of travelling inside the plan as literals.
+# Models with more numbers than this are sent to the tasks as a matrix instead
+# of travelling inside the plan as literals.
 INLINE_MODEL_NUMBERS = 200_000
 # Above this size a centroid table is joined by shuffle rather than broadcast.
 BROADCAST_BYTES = 256 * 1024 * 1024
@@ -74,16 +76,33 @@ def _nearest_inline(df: DataFrame, centroids: Centroids, features_col: str) -> D
     )
 
 
+def _nearest_by_matrix(df: DataFrame, centroids: Centroids, features_col: str) -> DataFrame:
+    """Nearest centre by comparing batches of rows with one centre after another; ties to the lower index."""
+    shared = df.sparkSession.sparkContext.broadcast(np.array(centroids.centers, dtype=np.float64))
+
+    @F.pandas_udf("cluster int, distance double")
+    def nearest(features: pd.Series) -> pd.DataFrame:
+        rows = np.array(features.tolist(), dtype=np.float64).reshape(len(features), shared.value.shape[1])
+        best, cluster = np.full(len(rows), np.inf), np.zeros(len(rows), dtype=np.int32)
+        for i, center in enumerate(shared.value):
+            squared = ((rows - center) ** 2).sum(axis=1)
+            nearer = squared < best
+            best[nearer], cluster[nearer] = squared[nearer], i
+        return pd.DataFrame({"cluster": cluster, "distance": np.sqrt(best)})
+
+    found = df.withColumn("_nearest", nearest(F.col(features_col)))
+    return found.withColumns({"cluster": F.col("_nearest.cluster"), "distance": F.col("_nearest.distance")}).drop("_nearest")
+
+
 def assign_clusters(df: DataFrame, centroids: Centroids, features_col: str = "features") -> DataFrame:
     """Add ``cluster`` (nearest centre, ties to the lower index) and the
     unsquared Euclidean ``distance`` to it, for centres given as numbers.
 
-    ``features_col`` is ``array<double>``. The centres travel inside the plan,
-    so this suits small models (up to ``INLINE_MODEL_NUMBERS`` numbers); a
-    fitted model of any size goes through :func:`assign_with_model`.
+    ``features_col`` is ``array<double>``. Small models travel inside the
+    plan; beyond ``INLINE_MODEL_NUMBERS`` numbers tasks get them as a matrix.
     """
     if centroids.k * max(centroids.dims, 1) > INLINE_MODEL_NUMBERS:
-        raise ValueError("model too large to inline; score it with assign_with_model")
+        return _nearest_by_matrix(df, centroids, features_col)
     return _nearest_inline(df, centroids, features_col)
 
 

@@ -9,7 +9,9 @@ DuckDB SQL over the input tables and serve as test oracles.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from edgelytics.functions.fields import field, split_fields
 from edgelytics.operators import logs as L
 from edgelytics.session import configure
 from edgelytics.sources.tables import read_table
@@ -57,6 +59,17 @@ def midtier_logs(spark: SparkSession, root: str, columns: list[str] | None = Non
     return _typed(spark, root, L.parse_midtier_logs, columns)
 
 
+def logged_agents(spark: SparkSession, root: str, midtier: bool = False) -> DataFrame:
+    """``user_agent`` exactly as logged (``-`` and ``"-"`` stay apart) and ``event_time`` of every record."""
+    parser = L.parse_midtier_logs if midtier else L.parse_edge_logs
+    position = (L.MIDTIER_FIELDS if midtier else L.EDGE_FIELDS)["user_agent"]
+
+    def parse(lines: DataFrame) -> DataFrame:
+        return parser(lines.withColumn("logged_agent", field(split_fields(F.col("value")), position)))
+
+    return _typed(spark, root, parse, ["logged_agent", "event_time"]).withColumnRenamed("logged_agent", "user_agent")
+
+
 def edge_log_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The typed edge access table, one row per record."""
     return edge_logs(spark, root)
@@ -240,3 +253,7 @@ EDGE_REJECTED_LINES_SQL = f"""
 SELECT kafka_partition, kafka_offset, value, CAST(n AS INTEGER) AS field_count
 FROM ({SPLIT_RECORDS_SQL}) WHERE n <> 18
 """
+
+# The same records with the agent's text as logged.
+EDGE_AGENTS_SQL = EDGE_LOG_INGEST_SQL.replace(EDGE_RECORDS_SQL, EDGE_RECORDS_SQL.replace(_sql_field(10), "f[11]"))
+MIDTIER_AGENTS_SQL = MIDTIER_LOG_INGEST_SQL.replace(_sql_field(7), "f[8]")

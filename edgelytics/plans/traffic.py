@@ -13,6 +13,9 @@ from edgelytics.functions import rules as R
 from edgelytics.operators import enrich as E
 from edgelytics.operators import traffic as T
 from edgelytics.plans.ingest import (
+    EDGE_AGENTS_SQL,
+    MIDTIER_AGENTS_SQL,
+    logged_agents,
     DISTINCT_RECORDS_SQL,
     EDGE_LOG_INGEST_SQL,
     MIDTIER_LOG_INGEST_SQL,
@@ -107,12 +110,12 @@ def channel_chunk_counts(spark: SparkSession, root: str, channel: str = "newsone
 
 def edge_agent_counts(spark: SparkSession, root: str) -> DataFrame:
     """Edge requests per raw agent (probe agents merged) with a total, 30 s windows."""
-    return T.agent_counts(edge_logs(spark, root, ["user_agent", "event_time"]), "30 seconds", "10 seconds")
+    return T.agent_counts(logged_agents(spark, root), "30 seconds", "10 seconds")
 
 
 def midtier_agent_counts(spark: SparkSession, root: str) -> DataFrame:
     """Mid-tier requests per raw agent (probe agents merged) with a total, 30 s windows."""
-    return T.agent_counts(midtier_logs(spark, root, ["user_agent", "event_time"]), "30 seconds", "10 seconds")
+    return T.agent_counts(logged_agents(spark, root, midtier=True), "30 seconds", "10 seconds")
 
 
 def bytes_per_second(spark: SparkSession, root: str) -> DataFrame:
@@ -290,10 +293,10 @@ CHANNEL_CHUNK_COUNTS_SQL = windowed_sql(
 )
 AGENT_SQL = "CASE WHEN contains(user_agent, 'http_cli/0.4') THEN 'http_cli/0.4' ELSE coalesce(user_agent, '-') END"
 EDGE_AGENT_COUNTS_SQL = windowed_sql(
-    EDGE_LOG_INGEST_SQL, 30, 10, [(AGENT_SQL, "user_agent")], [REQUESTS], total_key="user_agent"
+    EDGE_AGENTS_SQL, 30, 10, [(AGENT_SQL, "user_agent")], [REQUESTS], total_key="user_agent"
 )
 MIDTIER_AGENT_COUNTS_SQL = windowed_sql(
-    MIDTIER_LOG_INGEST_SQL, 30, 10, [(AGENT_SQL, "user_agent")], [REQUESTS], total_key="user_agent"
+    MIDTIER_AGENTS_SQL, 30, 10, [(AGENT_SQL, "user_agent")], [REQUESTS], total_key="user_agent"
 )
 
 _SPREAD_D = "greatest(coalesce(CAST(download_seconds AS BIGINT), 1), 1)"

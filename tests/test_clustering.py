@@ -157,3 +157,11 @@ def test_sweep_laws(spark, sf001):
     sweep = connection_k_sweep(spark, sf001, presets=presets, parallelism=2).collect()
     assert sorted((r.preset, r.k) for r in sweep) == [("coarse", 2), ("coarse", 4), ("scaled", 3)]
     assert all(r.clusters <= r.k and r.score >= 0 for r in sweep)
+
+
+def test_large_models_assign_like_small_ones(spark, monkeypatch):
+    points = spark.createDataFrame([([0.0, 1.0],), ([5.0, 5.0],), ([9.0, 8.0],)], "features array<double>")
+    centres = C.Centroids([[0.0, 0.0], [10.0, 10.0], [10.0, 10.0]])
+    small = C.assign_clusters(points, centres).collect()
+    monkeypatch.setattr(C, "INLINE_MODEL_NUMBERS", 1)
+    assert C.assign_clusters(points, centres).collect() == small

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from fixtures import T, records, window_case_lines
+from fixtures import T, edge_line, records, window_case_lines
 from pyspark.sql import functions as F
 
 from edgelytics.functions.windows import window_spec, windows_of_pane
@@ -135,3 +135,13 @@ def test_display_patterns(window_logs):
     assert rows["b-mid1"].efficiency_text == "100.00%"
     assert rows["Unknown"].efficiency_text == ".00%"
     assert rows["Total"].gibps_text == "0"
+
+
+def test_agents_are_counted_as_logged(spark, tmp_root):
+    """The two ways to log a missing agent stay apart. The records are made up for the test."""
+    from edgelytics.plans.traffic import edge_agent_counts
+
+    lines = [edge_line(f10="-"), edge_line(f10='"-"'), edge_line(f10='"-"')]
+    records(spark, lines).write.parquet(f"{tmp_root}/cdn_log_records.parquet")
+    found = {(r.user_agent, r.requests) for r in edge_agent_counts(spark, tmp_root).collect()}
+    assert found == {("-", 1), ('"-"', 2), ("Total", 3)}
