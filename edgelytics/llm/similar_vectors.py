@@ -185,7 +185,7 @@ def search_shard(table: pa.Table, beam: int, min_cosine: float) -> pa.Table:
     shard = table["shard"][0].as_py()
     homes = np.array(table["shards"].to_pylist())
     start = int((points @ points.mean(axis=0)).argmax())
-    links, parent = copies - 1, np.arange(n)
+    links, partners, parent = copies - 1, np.zeros(n, np.int64), np.arange(n)
     rough = points.astype(np.float32)  # enough to find the way; links are checked in double precision
 
     def root(k: int) -> int:
@@ -198,28 +198,30 @@ def search_shard(table: pa.Table, beam: int, min_cosine: float) -> pa.Table:
         mine = np.arange(first, min(n, first + _BLOCK))
         for q, met in zip(mine, walk(rough, graph, mine, start, beam), strict=True):
             reached = np.unique(np.r_[met[met >= 0], ends[1][bounds[q] : bounds[q + 1]]])
-            inside = reached[points[reached] @ points[q] >= min_cosine]
-            known = np.zeros(n, dtype=bool) if len(inside) > 1 else None
-            fresh = inside if known is not None else inside[:0]
+            reached = reached[reached != q]
+            fresh = reached[points[reached] @ points[q] >= min_cosine]
+            if not len(fresh):
+                continue
+            known = np.zeros(n, dtype=bool)
+            known[q] = True
             while len(fresh):
                 known[fresh] = True
                 around = np.unique(np.concatenate([ends[1][bounds[k] : bounds[k + 1]] for k in fresh]))
                 around = around[~known[around]]
                 fresh = around[points[around] @ points[q] >= min_cosine]
-            if known is None:
-                continue
             known[q] = False
             found = np.flatnonzero(known)
             # A pair that shares several shards counts in the first of them.
             common = (homes[found][:, :, None] == homes[q][None, None, :]).any(axis=2)
             counted = np.where(common, homes[found], np.iinfo(np.int32).max).min(axis=1) == shard
             links[q] += copies[found[counted]].sum()
+            partners[q] = counted.sum()
             for k in found:
                 a, b = root(k), root(q)
                 parent[max(a, b)] = min(a, b)
     links = np.where(homes.min(axis=1) == shard, links, links - copies + 1)
     roots = nodes[[root(k) for k in range(n)]]
-    return pa.table({"node": nodes, "links": links, "root": roots})
+    return pa.table({"node": nodes, "partners": partners, "links": links, "root": roots})
 
 
 def search_shards(linked: DataFrame, beam: int, min_cosine: float) -> DataFrame:
@@ -228,11 +230,14 @@ def search_shards(linked: DataFrame, beam: int, min_cosine: float) -> DataFrame:
     def search(table: pa.Table) -> pa.Table:
         return search_shard(table, beam, min_cosine)
 
-    return linked.groupBy("shard").applyInArrow(search, "node long, links long, root long")
+    return linked.groupBy("shard").applyInArrow(search, "node long, partners long, links long, root long")
+
 
+def audited_recall(distinct: DataFrame, found: DataFrame, min_cosine: float) -> float:
+    """Mean share of their partners that ``found`` counts for a bounded, hash-chosen set of vectors, by brute force.
 
-def audited_recall(distinct: DataFrame, links: DataFrame, min_cosine: float) -> float:
-    """Share of the links of a bounded, hash-chosen set of vectors that ``links`` counts, by brute force."""
+    Every vector that has partners weighs the same, and copies count once.
+    """
     chosen = distinct.orderBy(F.xxhash64("key", F.lit(1)), "key").limit(AUDIT_ROWS).select("node", "embedding")
     table = chosen.toArrow()
     if not len(table):
@@ -244,13 +249,14 @@ def audited_recall(distinct: DataFrame, links: DataFrame, min_cosine: float) ->
         total = np.zeros(len(nodes), dtype=np.int64)
         for batch in batches:
             if len(batch):
-                total += (targets @ matrix(batch["embedding"]).T >= min_cosine) @ batch["copies"].to_numpy()
+                near = targets @ matrix(batch["embedding"]).T >= min_cosine
+                total += (near & (nodes[:, None] != batch["node"].to_numpy())).sum(axis=1)
         yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(total)], ["node", "n"])
 
-    counted = distinct.select("copies", "embedding").mapInArrow(compare, "node long, n long")
-    true = counted.groupBy("node").agg((F.sum("n") - 1).alias("n"))
-    found, all_links = true.join(links, "node").agg(F.sum(F.least("links", "n")), F.sum("n")).first()
-    return found / all_links if all_links else 1.0
+    counted = distinct.select("node", "embedding").mapInArrow(compare, "node long, n long")
+    true = counted.groupBy("node").agg(F.sum("n").alias("n")).where("n > 0")
+    share = true.join(found, "node").agg(F.avg(F.least("partners", "n") / F.col("n"))).first()[0]
+    return 1.0 if share is None else share
 
 
 def similar_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -275,7 +281,7 @@ def similar_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
     for beam in BEAMS:
         search_shards(linked, beam, min_cosine).write.parquet(f"{path}/found-{beam}")
         found = spark.read.parquet(f"{path}/found-{beam}")
-        links = found.groupBy("node").agg(F.sum("links").alias("links"))
+        links = found.groupBy("node").agg(F.sum("links").alias("links"), F.sum("partners").alias("partners"))
         if audited_recall(distinct, links, min_cosine) >= MIN_RECALL:
             break
 

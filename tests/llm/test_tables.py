@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 import corpus_pipeline
 from edgelytics.llm import components, mixing, packing, pages, similar_vectors
@@ -60,6 +61,21 @@ def test_vector_classes_equal_all_pairs(spark):
     assert similar_vectors.similar_vectors(table.limit(0)).count() == 0
 
 
+def test_partner_is_found_when_the_walk_misses_the_vector_itself(monkeypatch):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(40, 16))
+    points[1] = points[0] + rng.normal(size=16) * 0.01
+    n = len(points)
+    table = pa.table({
+        "node": np.arange(n), "copies": np.ones(n, np.int64), "embedding": points.tolist(), "shard": [0] * n,
+        "shards": [[0]] * n, "visits": pa.array([[]] * n, pa.list_(pa.int32())), "member": [True] * n, "asking": [True] * n,
+        "neighbours": [[1], [0], *[[2 + (k + 1) % (n - 2)] for k in range(n - 2)]],
+    })
+    monkeypatch.setattr(similar_vectors, "walk", lambda points, graph, target, start, beam: np.full((len(target), beam), -1))
+    found = similar_vectors.search_shard(table, 4, 0.95).to_pandas().set_index("node")
+    assert found.links[[0, 1]].tolist() == [1, 1] and found.root[1] == 0
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i + 1, i) for i in range(40)] + [(100, k) for k in range(101, 130)] + [(7, 7), (0, 1)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
