@@ -5,9 +5,14 @@ shards overlap. Each shard links its vectors to diverse neighbours (robust
 pruning), and every vector's lists from all its shards are united. A greedy
 search then walks from the shard's medoid towards each vector, and where it
 meets vectors within range it expands through their neighbours until no more
-are found. Pairs are verified in double precision. The number of pairs found
-for a bounded set of vectors is compared with brute force, and the search
-repeated with a wider beam if recall falls short.
+are found. Pairs are verified in double precision.
+
+A large group of similar vectors spreads over many shards. Each vector is
+therefore also looked up in shards it does not belong to, where a sampled
+vector shows that its group goes on. The partners found for a bounded set of
+vectors are compared with brute force. If recall falls short, the search is
+repeated with a wider beam in every shard that can hold a partner at all; if
+that is not enough either, it is an error.
 
 Equal vectors count as one in the graph, with their number as weight. Vectors
 that are null, zero, of another length than most, or hold null or non-finite
@@ -35,8 +40,10 @@ FIT_ROWS = 20_000
 MAX_CENTRES = 4096
 #: Neighbours kept per vector and shard, candidates they are pruned from, and how much nearer a detour must be.
 DEGREE, POOL, STRETCH = 24, 56, 1.2
-#: Beam widths tried in turn until the audited recall is reached.
-BEAMS = (24, 96)
+#: Beam widths tried in turn until the audited recall is reached, and whether all possible shards are searched.
+SEARCHES = ((24, False), (96, True))
+#: Vectors looked up in one task, about; a shard that more vectors visit is searched by several tasks.
+TASK_ROWS = 20_000
 MIN_RECALL = 0.97
 AUDIT_ROWS = 500
 _BLOCK = 256
@@ -64,8 +71,8 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     )
 
 
-def fit_centres(distinct: DataFrame, count: int) -> np.ndarray:
-    """Cluster centres of a bounded, hash-chosen sample."""
+def fit_centres(distinct: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cluster centres of a bounded, hash-chosen sample, and the sample."""
     sample = distinct.orderBy(F.xxhash64("key"), "key").limit(FIT_ROWS).select("embedding").toArrow()
     points = matrix(sample["embedding"])
     wanted = max(1, min(MAX_CENTRES, count // SHARD_ROWS, len(points)))
@@ -76,11 +83,11 @@ def fit_centres(distinct: DataFrame, count: int) -> np.ndarray:
         np.add.at(total, nearest, points)
         length = np.linalg.norm(total, axis=1, keepdims=True)
         centres = np.where(length > 0, total / np.maximum(length, 1e-12), centres)
-    return centres
+    return centres, points
 
 
 def deal_to_shards(distinct: DataFrame, centres: np.ndarray) -> DataFrame:
-    """One row per vector and shard; ``shards`` lists all shards of the vector."""
+    """Add to each vector ``shards``, the shards it belongs to."""
     shared = distinct.sparkSession.sparkContext.broadcast(centres)
     joined = min(OVERLAP, len(centres))
 
@@ -93,8 +100,47 @@ def deal_to_shards(distinct: DataFrame, centres: np.ndarray) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["node", "copies", "embedding", "shards"])
 
     rows = distinct.select("node", "copies", "embedding")
-    dealt = rows.mapInArrow(deal, "node long, copies long, embedding array<double>, shards array<int>")
-    return dealt.withColumn("shard", F.explode("shards"))
+    return rows.mapInArrow(deal, "node long, copies long, embedding array<double>, shards array<int>")
+
+
+def shards_in_reach(
+    points: np.ndarray, centres: np.ndarray, sample: np.ndarray, min_cosine: float, everywhere: bool
+) -> np.ndarray:
+    """Which shards (columns) to search for partners of each vector (rows).
+
+    These are the shards of sampled vectors so near that both can share a
+    partner. With ``everywhere``, they are all shards whose centre can be the
+    nearest one of a partner.
+    """
+    near = points @ centres.T
+    if everywhere:
+        home = near.argmax(axis=1)
+        apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
+        # A partner lies at most this far beyond the plane halfway between two centres.
+        margin = np.sqrt(1 - min_cosine**2) if min_cosine > 0 else 1.0
+        return near.max(axis=1, keepdims=True) - near <= margin * apart[home] + 1e-9
+    reach = np.zeros(near.shape, dtype=bool)
+    row, met = np.nonzero(points.astype(np.float32) @ sample.T.astype(np.float32) >= 2 * min_cosine**2 - 1)
+    reach[row, (sample @ centres.T).argmax(axis=1)[met]] = True
+    return reach
+
+
+def find_visits(
+    dealt: DataFrame, centres: np.ndarray, sample: np.ndarray, min_cosine: float, everywhere: bool
+) -> DataFrame:
+    """Per vector ``visits``: the shards to search for its partners besides those it belongs to."""
+    shared = dealt.sparkSession.sparkContext.broadcast((centres, sample))
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), _BLOCK * 4):
+                block = batch.slice(first, _BLOCK * 4)
+                reach = shards_in_reach(matrix(block["embedding"]), *shared.value, min_cosine, everywhere)
+                np.put_along_axis(reach, np.array(block["shards"].to_pylist()), False, axis=1)
+                lists = pa.array([np.flatnonzero(r).astype(np.int32) for r in reach], pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([block["node"], lists], ["node", "visits"])
+
+    return dealt.select("node", "embedding", "shards").mapInArrow(visit, "node long, visits array<int>")
 
 
 def prune(points: np.ndarray, mine: np.ndarray, pool: np.ndarray) -> np.ndarray:
@@ -134,17 +180,16 @@ def build_graph(table: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "neighbours": pa.array(lists, pa.list_(pa.int64()))})
 
 
-def walk(points: np.ndarray, graph: np.ndarray, mine: np.ndarray, start: int, beam: int) -> np.ndarray:
-    """Greedy search for all of ``mine`` at once; returns the best vectors met by each."""
-    target = points[mine]
-    rows = np.arange(len(mine))
-    seen = np.zeros((len(mine), len(points)), dtype=bool)
+def walk(points: np.ndarray, graph: np.ndarray, target: np.ndarray, start: int, beam: int) -> np.ndarray:
+    """Greedy search for all of ``target`` at once; returns the best vectors met by each."""
+    rows = np.arange(len(target))
+    seen = np.zeros((len(target), len(points)), dtype=bool)
     seen[:, start] = True
-    held = np.full((len(mine), beam), -1)
+    held = np.full((len(target), beam), -1)
     held[:, 0] = start
-    near = np.full((len(mine), beam), -2.0, dtype=points.dtype)
+    near = np.full((len(target), beam), -2.0, dtype=points.dtype)
     near[:, 0] = target @ points[start]
-    done = np.zeros((len(mine), beam), dtype=bool)
+    done = np.zeros((len(target), beam), dtype=bool)
     while True:
         waiting = np.where(done | (held < 0), -3.0, near)
         best = waiting.argmax(axis=1)
@@ -166,13 +211,20 @@ def walk(points: np.ndarray, graph: np.ndarray, mine: np.ndarray, start: int, be
 
 
 def search_shard(table: pa.Table, beam: int, min_cosine: float) -> pa.Table:
-    """Links found in one shard: per vector their number, and a root that links reach within the shard."""
-    points, nodes = matrix(table["embedding"]), table["node"].to_numpy()
-    copies, n = table["copies"].to_numpy(), len(nodes)
-    order = np.argsort(nodes)
-    lists = table["neighbours"].combine_chunks()
-    target = order[np.minimum(np.searchsorted(nodes[order], lists.flatten().to_numpy()), n - 1)]
-    here = nodes[target] == lists.flatten().to_numpy()
+    """Partners that vectors have among the members of one shard.
+
+    Returns per vector the number of partners, that of links (partners with
+    their copies), and a root that links reach within the shard. Only rows that
+    are ``asking`` are looked up; those that are no ``member`` are not found.
+    """
+    table = table.sort_by([("member", "descending"), ("node", "ascending")])
+    n = int(table["member"].to_numpy().sum())
+    everyone, names = matrix(table["embedding"]), table["node"].to_numpy()
+    points, nodes, copies = everyone[:n], names[:n], table["copies"].to_numpy()[:n]
+    lists = table["neighbours"].slice(0, n).combine_chunks()
+    near = lists.flatten().to_numpy()
+    target = np.minimum(np.searchsorted(nodes, near), n - 1)
+    here = nodes[target] == near if n else np.zeros(0, dtype=bool)
     source = np.repeat(np.arange(n), np.diff(lists.offsets.to_numpy()))
     # Links are walked both ways; a row per vector, padded with -1.
     ends = np.unique(np.vstack([np.r_[source[here], target[here]], np.r_[target[here], source[here]]]), axis=1)
@@ -180,13 +232,14 @@ def search_shard(table: pa.Table, beam: int, min_cosine: float) -> pa.Table:
     graph = np.full((n, min(int(place.max(initial=0)) + 1, 4 * DEGREE)), -1)
     fits = place < graph.shape[1]
     graph[ends[0][fits], place[fits]] = ends[1][fits]
-    bounds = np.searchsorted(ends[0], np.arange(n + 1))
+    bounds = np.searchsorted(ends[0], np.arange(len(names) + 1))
 
     shard = table["shard"][0].as_py()
-    homes = np.array(table["shards"].to_pylist())
-    start = int((points @ points.mean(axis=0)).argmax())
-    links, partners, parent = copies - 1, np.zeros(n, np.int64), np.arange(n)
-    rough = points.astype(np.float32)  # enough to find the way; links are checked in double precision
+    homes = np.array(table["shards"].slice(0, n).to_pylist())
+    searched = [np.array(s + v) for s, v in zip(table["shards"].to_pylist(), table["visits"].to_pylist(), strict=True)]
+    links, partners, parent = np.zeros(len(names), np.int64), np.zeros(len(names), np.int64), np.arange(len(names))
+    start = int((points @ points.mean(axis=0)).argmax()) if n else 0
+    rough = everyone.astype(np.float32)  # enough to find the way; links are checked in double precision
 
     def root(k: int) -> int:
         while parent[k] != k:
@@ -194,43 +247,52 @@ def search_shard(table: pa.Table, beam: int, min_cosine: float) -> pa.Table:
             k = parent[k]
         return k
 
-    for first in range(0, n, _BLOCK):
-        mine = np.arange(first, min(n, first + _BLOCK))
-        for q, met in zip(mine, walk(rough, graph, mine, start, beam), strict=True):
+    asking = np.flatnonzero(table["asking"].to_numpy()) if n else np.zeros(0, np.int64)
+    for first in range(0, len(asking), _BLOCK):
+        mine = asking[first : first + _BLOCK]
+        for q, met in zip(mine, walk(rough[:n], graph, rough[mine], start, beam), strict=True):
             reached = np.unique(np.r_[met[met >= 0], ends[1][bounds[q] : bounds[q + 1]]])
             reached = reached[reached != q]
-            fresh = reached[points[reached] @ points[q] >= min_cosine]
+            fresh = reached[points[reached] @ everyone[q] >= min_cosine]
             if not len(fresh):
                 continue
-            known = np.zeros(n, dtype=bool)
+            known = np.zeros(len(names), dtype=bool)
             known[q] = True
             while len(fresh):
                 known[fresh] = True
                 around = np.unique(np.concatenate([ends[1][bounds[k] : bounds[k + 1]] for k in fresh]))
                 around = around[~known[around]]
-                fresh = around[points[around] @ points[q] >= min_cosine]
+                fresh = around[points[around] @ everyone[q] >= min_cosine]
             known[q] = False
             found = np.flatnonzero(known)
-            # A pair that shares several shards counts in the first of them.
-            common = (homes[found][:, :, None] == homes[q][None, None, :]).any(axis=2)
+            # A partner that belongs to several of the searched shards counts in the first of them.
+            common = (homes[found][:, :, None] == searched[q][None, None, :]).any(axis=2)
             counted = np.where(common, homes[found], np.iinfo(np.int32).max).min(axis=1) == shard
-            links[q] += copies[found[counted]].sum()
+            links[q] = copies[found[counted]].sum()
             partners[q] = counted.sum()
             for k in found:
                 a, b = root(k), root(q)
                 parent[max(a, b)] = min(a, b)
-    links = np.where(homes.min(axis=1) == shard, links, links - copies + 1)
-    roots = nodes[[root(k) for k in range(n)]]
-    return pa.table({"node": nodes, "partners": partners, "links": links, "root": roots})
+    roots = names[[root(k) for k in range(len(names))]]
+    return pa.table({"node": names, "partners": partners, "links": links, "root": roots})
 
 
-def search_shards(linked: DataFrame, beam: int, min_cosine: float) -> DataFrame:
-    """Search every shard for the links of its vectors."""
+def search_shards(linked: DataFrame, visits: DataFrame, beam: int, min_cosine: float) -> DataFrame:
+    """Look every vector up in the shards it belongs to and those it visits."""
 
     def search(table: pa.Table) -> pa.Table:
         return search_shard(table, beam, min_cosine)
 
-    return linked.groupBy("shard").applyInArrow(search, "node long, partners long, links long, root long")
+    rows = linked.join(visits, "node").withColumn("shard", F.explode(F.concat("shards", "visits")))
+    sizes = linked.select("node", "shards").join(visits, "node").select(F.explode(F.concat("shards", "visits")).alias("shard"))
+    tasks = sizes.groupBy("shard").agg(F.ceil(F.count("*") / TASK_ROWS).cast("int").alias("tasks"))
+    own = F.pmod(F.xxhash64("node"), F.col("tasks")).cast("int")
+    member = F.array_contains("shards", F.col("shard"))
+    # All tasks of a shard hold its members; each looks up its part of the vectors.
+    held = F.when(member, F.sequence(F.lit(0), F.col("tasks") - 1)).otherwise(F.array(own))
+    placed = rows.join(F.broadcast(tasks), "shard").withColumn("member", member).withColumn("task", F.explode(held))
+    asked = placed.withColumn("asking", F.col("task") == own).drop("tasks")
+    return asked.groupBy("shard", "task").applyInArrow(search, "node long, partners long, links long, root long")
 
 
 def audited_recall(distinct: DataFrame, found: DataFrame, min_cosine: float) -> float:
@@ -270,28 +332,33 @@ def similar_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
     if not count:
         return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
 
-    deal_to_shards(distinct, fit_centres(distinct, count)).write.parquet(f"{path}/shards")
-    members = spark.read.parquet(f"{path}/shards")
-    graph = members.select("shard", "node", "embedding").groupBy("shard").applyInArrow(
-        build_graph, "node long, neighbours array<long>"
-    )
+    centres, sample = fit_centres(distinct, count)
+    deal_to_shards(distinct, centres).write.parquet(f"{path}/dealt")
+    dealt = spark.read.parquet(f"{path}/dealt")
+    members = dealt.select("node", "embedding", F.explode("shards").alias("shard"))
+    graph = members.groupBy("shard").applyInArrow(build_graph, "node long, neighbours array<long>")
     united = graph.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
-    members.join(united, "node").write.parquet(f"{path}/graph")
+    dealt.join(united, "node").write.parquet(f"{path}/graph")
     linked = spark.read.parquet(f"{path}/graph")
-    for beam in BEAMS:
-        search_shards(linked, beam, min_cosine).write.parquet(f"{path}/found-{beam}")
+    for beam, everywhere in SEARCHES:
+        find_visits(dealt, centres, sample, min_cosine, everywhere).write.parquet(f"{path}/visits-{beam}")
+        visits = spark.read.parquet(f"{path}/visits-{beam}")
+        search_shards(linked, visits, beam, min_cosine).write.parquet(f"{path}/found-{beam}")
         found = spark.read.parquet(f"{path}/found-{beam}")
         links = found.groupBy("node").agg(F.sum("links").alias("links"), F.sum("partners").alias("partners"))
-        if audited_recall(distinct, links, min_cosine) >= MIN_RECALL:
+        recall = audited_recall(distinct, links, min_cosine)
+        if recall >= MIN_RECALL:
             break
+    else:
+        raise RuntimeError(f"only {recall:.1%} of similar vectors were found, less than {MIN_RECALL:.0%}")
 
     classes = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    facts = distinct.select("key", "node").join(links, "node").join(classes, "node", "left")
+    facts = distinct.select("key", "node", "copies").join(links, "node").join(classes, "node", "left")
     joined = ids.join(facts, "key", "left")
     component = F.coalesce("component", "node", "vec_id")
     return joined.select(
         "vec_id",
-        F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"),
         (F.col("vec_id") == component).alias("kept"),
     )

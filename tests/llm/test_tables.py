@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from edgelytics.llm import components, mixing, packing, pages, similar_vectors
@@ -61,6 +62,20 @@ def test_vector_classes_equal_all_pairs(spark):
     assert similar_vectors.similar_vectors(table.limit(0)).count() == 0
 
 
+def test_large_group_over_many_shards_keeps_its_links(spark, monkeypatch):
+    monkeypatch.setattr(similar_vectors, "SHARD_ROWS", 50)
+    monkeypatch.setattr(similar_vectors, "TASK_ROWS", 300)
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=16) * 2 + rng.normal(size=(900, 16)) * 0.12
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert true.min() > 800
+    found = similar_vectors.similar_vectors(table).toPandas().sort_values("vec_id")
+    assert found.n_links.sum() >= 0.99 * true.sum()
+    assert (found.n_links <= true).all() and (found.component_id == 0).all()
+
+
 def test_partner_is_found_when_the_walk_misses_the_vector_itself(monkeypatch):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(40, 16))
@@ -76,6 +91,13 @@ def test_partner_is_found_when_the_walk_misses_the_vector_itself(monkeypatch):
     assert found.links[[0, 1]].tolist() == [1, 1] and found.root[1] == 0
 
 
+def test_low_recall_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(similar_vectors, "audited_recall", lambda *given: 0.5)
+    table = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.1])], "vec_id long, embedding array<double>")
+    with pytest.raises(RuntimeError, match="50.0%"):
+        similar_vectors.similar_vectors(table)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i + 1, i) for i in range(40)] + [(100, k) for k in range(101, 130)] + [(7, 7), (0, 1)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
