@@ -28,11 +28,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% of their 5-word runs, keep the one with the smallest id."""
-    classes = similarity_classes(docs, n=5, percent=80)
-    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    chosen = classes.where(first).select(F.col("doc_id").alias("chosen_id")).distinct()
-    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id")), "left_semi")
+    """Of documents that share 80% of their 5-word runs, keep the one with the smallest id.
+
+    Ids may be missing or repeated, so rows are told apart by id and text, and
+    exactly one row of each class is kept.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    classes = similarity_classes(keyed.select(F.col("_row").alias("doc_id"), "text"), n=5, percent=80)
+    members = classes.select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    ids = keyed.select("_row", "doc_id").distinct()
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    chosen = members.join(ids, "_row").groupBy("component_id").agg(F.min(rank).alias("first")).select("first._row")
+    return keyed.join(chosen, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Operators on pages, vectors and sources, and the pipeline over small made-up tables."""
 
+import collections
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from edgelytics.llm import components, mixing, packing, pages, similar_vectors
@@ -150,6 +152,19 @@ def test_mixture_meets_its_targets(spark):
     assert mixing.mix_sources(table.limit(0)).count() == 0
 
 
+def test_one_row_of_each_class_is_kept(spark, tmp_root):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcde", k=5)) for _ in range(500)]
+    one, two, three, four = (" ".join(rng.choices(words, k=80)) for _ in range(4))
+    rows = [(1, one), (1, one), (None, two), (None, two), (None, three), (7, three), (5, three + " end"), (5, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_class(spark, docs, tmp_root)
+    expected = [(1, one), (None, two), (5, three + " end"), (5, four)]
+    assert collections.Counter(map(tuple, kept.collect())) == collections.Counter(expected)
+    left = corpus_pipeline.remove_repeats(spark, kept.withColumn("n_chars", F.length("text")), tmp_root)
+    assert left.where(F.col("text").isin(one, two)).count() == 2
+
+
 def test_pipeline_runs_on_odd_rows(spark, tmp_root):
     rng = random.Random(8)
     words = ["".join(rng.choices("abcde", k=5)) for _ in range(500)]
