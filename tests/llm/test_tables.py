@@ -24,6 +24,17 @@ def test_article_text_of_marked_pages():
     assert pages.text_blocks("a < b &lt; c <p unclosed") == (False, ["a < b < c <p unclosed"])
 
 
+def test_names_never_hide_an_article():
+    def text(page):
+        return pages.text_blocks(page)[1]
+
+    assert text("<article class='post has-sidebar'><p class='market-share'>One<p class='share'>Tweet</article>") == ["One"]
+    assert text("<main class='sidebar'>One</main><div class='sidebar'>Two</div>") == ["One"]
+    assert text("<div class='widget'><div id='banner'><article>One</article></div></div><div class='ad'>Buy</div>") == ["One"]
+    assert text("<div id='comments'><div role='main'>One</div></div>") == ["One"]
+    assert text("<article>One</article><div id='comments'><article>Nice</article></div>") == ["One"]
+
+
 def test_pages_lose_what_neighbours_share(spark):
     plain = "<div>Site name</div><p>{}</p><div>All about us</div>"
     rows = [(i, f"https://a.example/x/{i}", plain.format(f"Story {i}")) for i in range(6)]
