@@ -13,6 +13,11 @@ intervals, and those whose suffixes follow different bytes are the maximal
 repeats, each with all its places. What they cover is removed; repeats are
 judged on the input, not on what is left.
 
+Where a large part of the corpus shares a passage, the text around it differs,
+so very many different segments contain the same short string. Too many for one
+suffix array, they are split further: the hashes of all their windows are
+counted, and windows that recur are removed. Both ways remove the same bytes.
+
 Null texts are empty. Texts shorter than ``length`` stay whole. Texts are taken
 as UTF-8 bytes, so a removed run may begin inside a character.
 """
@@ -33,6 +38,8 @@ from edgelytics.session import fresh_state_path
 REPEAT_BYTES = 200
 #: Bytes of the short string that stands for a window.
 ANCHOR_BYTES = 32
+#: Segments around one short string that a single suffix array may hold.
+MOST_SEGMENTS = 5000
 _PLACE = np.uint64((1 << 31) - 1)
 
 
@@ -184,6 +191,34 @@ def find_repeats(candidates: DataFrame, length: int) -> DataFrame:
     return ordered.mapInArrow(search, "body long, place int, size int")
 
 
+def find_recurring_windows(candidates: DataFrame, length: int, path: str) -> DataFrame:
+    """What recurs of each candidate segment, from counts of window hashes: ``body``, ``place``, ``size``.
+
+    All windows of a segment contain its anchor, so those that recur cover one
+    unbroken span, from the first of them to the last.
+    """
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in bounded_blocks(batches, "bytes"):
+            data, offsets = text_bytes(block["bytes"])
+            windows = block["windows"].to_numpy().astype(np.int64)
+            segment = np.repeat(np.arange(len(windows)), windows)
+            place = np.arange(len(segment)) - np.repeat(np.cumsum(windows) - windows, windows)
+            start = offsets[segment] + place
+            values = span_hashes(prefix_hashes(data), start, start + length).view(np.int64)
+            row = pa.array(segment)
+            columns = [block["body"].take(row), block["copies"].take(row), pa.array(place, pa.int32()), pa.array(values)]
+            yield pa.RecordBatch.from_arrays(columns, ["body", "copies", "place", "window"])
+
+    windows = stored(candidates.mapInArrow(expand, "body long, copies long, place int, window long"), f"{path}/windows")
+    # Counted before the join, which can split a window that a large part of the corpus shares.
+    counted = windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window")
+    again = stored(counted, f"{path}/recurring")
+    first, last = F.min("place"), F.max("place")
+    spans = windows.join(again, "window").groupBy("body").agg(first.alias("place"), (last - first + length).alias("size"))
+    return spans.select("body", "place", F.col("size").cast("int"))
+
+
 def anchor_groups(batches: Iterator[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Iterator[pa.Table]:
     """Gather batches into tables of about ``limit`` bytes that never part an anchor's rows."""
     held: list[pa.RecordBatch] = []
@@ -224,12 +259,13 @@ def repeated_spans(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFram
     texts = keyed.select(F.col("_doc").alias("doc"), F.col("text").cast("string").alias("text"))
     # Counted before the join, which can split an anchor that a large part of the corpus shares.
     every = stored(corpus_segments(texts, length), f"{path}/segments")
-    again = stored(every.groupBy("anchor").count().where("count > 1").select("anchor"), f"{path}/anchors")
+    counted = every.groupBy("anchor").count().where("count > 1")
+    again = stored(counted.select("anchor", (F.col("count") > MOST_SEGMENTS).alias("crowded")), f"{path}/anchors")
     shared = stored(every.join(again, "anchor"), f"{path}/shared")
 
     first = F.min(F.struct("doc", "start", "windows")).alias("first")
-    distinct = shared.groupBy("anchor", "body").agg(F.count("*").alias("copies"), first)
-    wanted = distinct.groupBy(F.col("first.doc").alias("doc")).agg(
+    distinct = shared.groupBy("anchor", "body", "crowded").agg(F.count("*").alias("copies"), first)
+    wanted = distinct.groupBy(F.col("first.doc").alias("doc"), "crowded").agg(
         F.collect_list(F.struct("anchor", "body", "copies", "first.start", "first.windows")).alias("wanted")
     )
     read = "anchor long, body long, copies long, windows int, bytes binary"
@@ -246,9 +282,17 @@ def repeated_spans(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFram
             columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, ["anchor", "body", "copies", "windows", "bytes"])
 
-    # Equal rows share their key; one of them is enough here.
-    holders = texts.join(stored(wanted, f"{path}/wanted"), "doc").mapInArrow(extract, read)
-    repeats = stored(find_repeats(holders, length), f"{path}/repeats")
+    wanted = stored(wanted, f"{path}/wanted")
+
+    def holders(crowded: bool) -> DataFrame:
+        # Equal rows share their key; one of them is enough here.
+        chosen = wanted.where(F.col("crowded") == crowded).drop("crowded")
+        return texts.join(chosen, "doc").mapInArrow(extract, read)
+
+    repeats = stored(find_repeats(holders(False), length), f"{path}/repeats")
+    if not again.where("crowded").isEmpty():
+        recurring = stored(find_recurring_windows(holders(True), length, path), f"{path}/crowded-repeats")
+        repeats = repeats.unionByName(recurring)
     places = shared.join(repeats, "body").select("doc", (F.col("start") + F.col("place")).alias("start"), "size")
     spans = places.distinct().groupBy(F.col("doc").alias("_doc")).agg(
         F.collect_list(F.struct("start", "size")).alias("spans")

@@ -120,7 +120,9 @@ def test_edited_counts_equal_full_counts(documents):
             assert tree[1] == len(encoder.tokenizer.encode(text, add_special_tokens=False).ids)
 
 
-def test_repeated_text_equals_a_plain_search(documents, empty):
+@pytest.mark.parametrize("most", [5000, 6, 1])
+def test_repeated_text_equals_a_plain_search(documents, empty, monkeypatch, most):
+    monkeypatch.setattr(repeated_text, "MOST_SEGMENTS", most)
     found = repeated_text.remove_repeated_text(documents.select("doc_id", "text")).collect()
     texts = {(r.doc_id, i): (r.text or "").encode() for i, r in enumerate(documents.collect())}
     seen = collections.Counter(t[i : i + 200] for t in texts.values() for i in range(len(t) - 199))
@@ -137,6 +139,25 @@ def test_repeated_text_equals_a_plain_search(documents, empty):
     assert repeated_text.remove_repeated_text(empty, as_text=True).count() == 0
 
 
+def test_no_suffix_array_grows_with_a_shared_passage(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "MOST_SEGMENTS", 20, raising=False)
+    rng = random.Random(11)
+    passage = "".join(rng.choices("abcdefgh ", k=300))
+    around = ["".join(rng.choices("abcdefgh ", k=300)) for _ in range(200)]
+    docs = spark.createDataFrame([(i, a[:150] + passage + a[150:]) for i, a in enumerate(around)], "doc_id long, text string")
+    largest = []
+    search = repeated_text.find_repeats
+
+    def watched(candidates, length):
+        largest.append(candidates.groupBy("anchor").count().agg(F.max("count")).first()[0] or 0)
+        return search(candidates, length)
+
+    monkeypatch.setattr(repeated_text, "find_repeats", watched)
+    found = repeated_text.remove_repeated_text(docs).collect()
+    assert max(largest) <= 20
+    assert all(r.n_spans == 1 and 300 <= r.n_removed < 310 for r in found)
+
+
 def test_maximal_repeats_list_all_places():
     text = "xabcyabczabq"
     order = sorted(range(len(text)), key=lambda i: text[i:])
