@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from edgelytics.plans import clustering, enrichment, ingest, records, traffic
+from edgelytics.plans import clustering, detectors, enrichment, ingest, records, traffic
 from edgelytics.streaming import bandwidth, reports
 
-JOB_MODULES = [ingest, traffic, enrichment, records, clustering, bandwidth, reports]
+JOB_MODULES = [ingest, traffic, enrichment, records, clustering, detectors, bandwidth, reports]
 
 
 def job_names() -> list[str]:

@@ -155,6 +155,18 @@ def parse_connections(
     )
 
 
+def unusable_connections(
+    lines: DataFrame, expected: int, keep: Sequence[str] = ("file_name", "line_no")
+) -> DataFrame:
+    """Lines that :func:`parse_connections` leaves out, with their field count."""
+    f = F.split(F.col("value"), ",")
+    measures = F.concat(F.slice(f, 1, 1), F.slice(f, 5, expected - 5))
+    usable = (F.size(f) == expected) & F.forall(measures, _finite_number)
+    return lines.where(~F.coalesce(usable, F.lit(False))).select(
+        *keep, F.col("value").alias("line"), F.size(f).alias("field_count")
+    )
+
+
 def label_counts(connections: DataFrame) -> DataFrame:
     """Rows per label, largest first, ties by label."""
     return (

@@ -6,10 +6,13 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+#: Folders made for local sessions without a checkpoint folder, by application id.
+_LOCAL_ROOTS: dict[str, str] = {}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Pin the settings that results depend on.
@@ -29,14 +32,16 @@ def state_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, saved models and job state.
 
     It is the cluster's ``spark.checkpoint.dir``. Only when that is unset, as
-    in a local test session, a fresh folder is made and set.
+    in a local test session, a fresh folder is made and kept for the session's
+    application (the setting itself cannot change while Spark runs).
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         if not spark.conf.get("spark.master", "local").startswith("local"):
             raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="edgelytics-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        application = spark.conf.get("spark.app.id", "")
+        root = _LOCAL_ROOTS.get(application) or tempfile.mkdtemp(prefix="edgelytics-")
+        _LOCAL_ROOTS[application] = root
     try:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(root)
@@ -54,3 +59,14 @@ def state_path(spark: SparkSession, *parts: str) -> str:
 def fresh_state_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared state folder for one run."""
     return state_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write rows that several passes need to the shared state folder and read them back.
+
+    Nothing stays in the session's cache, where a later job on the same input
+    path would find these rows instead of the path's newer files.
+    """
+    path = fresh_state_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -62,10 +62,21 @@ SOCKET_LINE_SCHEMA = T.StructType(
     ]
 )
 
+# Regional collectors store partition numbers as long.
+REGIONAL_RECORD_SCHEMA = T.StructType(
+    [
+        T.StructField(f.name, T.LongType() if f.name == "kafka_partition" else f.dataType)
+        for f in TOPIC_RECORD_SCHEMA
+    ]
+)
+
 SCHEMAS = {
     "cdn_log_records": TOPIC_RECORD_SCHEMA,
+    "regional_log_records": REGIONAL_RECORD_SCHEMA,
     "trap_messages": LINE_FILE_SCHEMA,
+    "later_trap_messages": LINE_FILE_SCHEMA,
     "connection_records": LINE_FILE_SCHEMA,
+    "later_connection_records": LINE_FILE_SCHEMA,
     "feed_documents": FEED_SCHEMA,
     "session_events": SESSION_EVENT_SCHEMA,
     "socket_lines": SOCKET_LINE_SCHEMA,

@@ -8,7 +8,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgelytics.operators import features as FT
 from edgelytics.operators import records as RC
 from edgelytics.operators.text import windowed_word_counts
 from edgelytics.session import configure, fresh_state_path
@@ -124,9 +123,7 @@ def score_traps(lines: DataFrame, detector) -> DataFrame:
     A value missing from the vocabulary leaves its one-hot block all zero.
     """
     parsed = RC.classify_trap_devices(RC.parse_traps(lines))
-    encoder = FT.trap_encoder(detector.vocabulary, parsed)
-    encoded = FT.encode(parsed, encoder, ["file_name", "line_no"])
-    return detector.score(encoded).select("file_name", "line_no", "cluster", "distance", "flagged")
+    return detector.score(parsed).select("file_name", "line_no", "cluster", "distance", "flagged")
 
 
 def start_trap_scoring(lines: DataFrame, detector, out: str, checkpoint: str, trigger: dict | None = None):
@@ -139,13 +136,10 @@ def trap_stream_scoring(spark: SparkSession, root: str) -> DataFrame:
 
     When none has been saved yet, one is fitted on the stored alerts first.
     """
-    from edgelytics.plans.clustering import Detector, trap_anomaly_detection
+    from edgelytics.operators.detector import Detector
+    from edgelytics.plans.detectors import saved_detector
 
-    configure(spark)
-    detector = Detector.latest(spark, "traps", root)
-    if detector is None:
-        trap_anomaly_detection(spark, root, save=True)
-        detector = Detector.latest(spark, "traps", root)
+    detector = Detector.load(spark, saved_detector(spark, root, "traps"))
     run = fresh_state_path(spark, "trap-scoring")
     lines = file_stream(spark, table_path(root, "trap_messages"), LINE_FILE_SCHEMA)
     await_all([start_trap_scoring(lines, detector, os.path.join(run, "out"), os.path.join(run, "checkpoint"))])

@@ -116,12 +116,13 @@ def test_fewer_centres_than_k_for_few_distinct_points(spark):
 
 
 def test_saved_detector_scores_like_the_fit(spark, sf001):
-    from edgelytics.plans.clustering import Detector, trap_detector
+    from edgelytics.operators.detector import Detector
+    from edgelytics.plans.detectors import trap_detector
     from edgelytics.sources.tables import read_table
     from edgelytics.streaming.reports import score_traps
 
     detector, assigned = trap_detector(spark, sf001, k=20)
-    path = detector.save(spark, "traps-test", sf001)
+    path = detector.save(spark, "test")
     loaded = Detector.load(spark, path)
     scored = score_traps(read_table(spark, sf001, "trap_messages"), loaded)
     got = {(r.file_name, r.line_no): (r.cluster, round(r.distance, 9), r.flagged) for r in scored.collect()}
