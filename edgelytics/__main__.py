@@ -12,10 +12,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from edgelytics.plans import clustering, detectors, enrichment, ingest, records, traffic
+from edgelytics.plans import clustering, delivery, detectors, enrichment, ingest, records, storage, traffic
 from edgelytics.streaming import bandwidth, reports
+from edgelytics.streaming import ingest as ingest_streams
 
-JOB_MODULES = [ingest, traffic, enrichment, records, clustering, detectors, bandwidth, reports]
+JOB_MODULES = [ingest, traffic, enrichment, records, delivery, storage, clustering, detectors, bandwidth, reports, ingest_streams]
 
 
 def job_names() -> list[str]:

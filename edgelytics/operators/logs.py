@@ -10,7 +10,7 @@ carried through.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgelytics.functions.fields import (
@@ -147,11 +147,7 @@ def parse_edge_logs(lines: DataFrame) -> DataFrame:
         raw["cookie"].alias("cookie"),
         integer_part(raw["download_speed"]).try_cast("int").alias("download_seconds"),
     )
-    # Epoch seconds beyond the years 1 to 9999, such as microseconds logged by mistake, are no time.
-    in_range = F.col("utc").between(-62135596800, 253402300799)
-    return typed.withColumn(
-        "event_time", F.coalesce(F.when(in_range, F.timestamp_seconds(F.col("utc"))), F.col("log_time"))
-    ).select(*front, *EDGE_COLUMNS, *back)
+    return typed.withColumn("event_time", event_time_of(F.col("utc"), F.col("log_time"))).select(*front, *EDGE_COLUMNS, *back)
 
 
 def parse_midtier_logs(lines: DataFrame) -> DataFrame:
@@ -186,6 +182,68 @@ def parse_midtier_logs(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_deliveries(lines: DataFrame) -> DataFrame:
+    """What edge and mid-tier lines have in common, in one pass: key, ``tier``,
+    ``request``, ``content_bytes`` and ``cache_status``.
+
+    Mid-tier lines belong to that tier; edge lines to the one their node names.
+    """
+    from edgelytics.operators.traffic import tier_of
+
+    parts = lines.select(*RECORD_KEY, split_fields(F.col("value")).alias("_f"), field_count(F.col("value")).alias("_n"))
+    edge = F.col("_n") == EDGE_FIELD_COUNT
+
+    def either(name: str):
+        return nullable(F.when(edge, field(F.col("_f"), EDGE_FIELDS[name])).otherwise(field(F.col("_f"), MIDTIER_FIELDS[name])))
+
+    tier = F.when(edge, tier_of(text_after(either("c_info"), NODE_MARKER))).otherwise("Mid-Tier")
+    return parts.where(F.col("_n").isin(EDGE_FIELD_COUNT, MIDTIER_FIELD_COUNT)).select(
+        *RECORD_KEY,
+        tier.alias("tier"),
+        either("request").alias("request"),
+        whole_number(either("content_bytes")).alias("content_bytes"),
+        either("cache_status").alias("cache_status"),
+    )
+
+
+def with_edge_event_time(records: DataFrame) -> DataFrame:
+    """Add the ``event_time`` of edge lines, NULL for others."""
+    fields = split_fields(F.col("value"))
+    raw = {name: nullable(field(fields, EDGE_FIELDS[name])) for name in ("unix_time", "date_text")}
+    time = event_time_of(integer_part(raw["unix_time"]), parse_log_time(raw["date_text"]))
+    return records.withColumn("event_time", F.when(field_count(F.col("value")) == EDGE_FIELD_COUNT, time))
+
+
+def event_time_of(utc: Column, log_time: Column) -> Column:
+    """The epoch seconds as a timestamp, else the logged time.
+
+    Epoch seconds beyond the years 1 to 9999, such as microseconds logged by mistake, are no time.
+    """
+    return F.coalesce(F.when(utc.between(-62135596800, 253402300799), F.timestamp_seconds(utc)), log_time)
+
+
+def lines_of_length(lines: DataFrame, fields: int, other: bool = False) -> DataFrame:
+    """Lines with that many fields, or with ``other`` all lines without."""
+    matches = field_count(F.col("value")) == fields
+    return lines.where(~matches if other else matches)
+
+
+def differing_records(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Records of two typed tables that are missing, repeated or different in either.
+
+    Only keys and row hashes are shuffled. ``left`` and ``right`` count the
+    record's rows; equal counts mean different values.
+    """
+    sides = [
+        table.select(*RECORD_KEY, F.xxhash64(*left.columns).alias("row"), F.lit(i).alias("left"), F.lit(1 - i).alias("right"))
+        for i, table in ((1, left), (0, right))
+    ]
+    found = sides[0].unionByName(sides[1]).groupBy(*RECORD_KEY).agg(
+        F.sum("left").alias("left"), F.sum("right").alias("right"), F.min("row").alias("low"), F.max("row").alias("high")
+    )
+    return found.where("left != 1 or right != 1 or low != high").drop("low", "high")
+
+
 def rejected_lines(lines: DataFrame, expected: int = EDGE_FIELD_COUNT) -> DataFrame:
     """Lines a parser for ``expected`` fields sets aside, with their field count."""
     carried = _carried(lines)

@@ -201,10 +201,12 @@ def node_report(
     slide="20 seconds",
     time_col="event_time",
     compat: bool = False,
+    utc_range: bool = False,
 ) -> DataFrame:
     """Per window: one row per node by name, then the fleet ``Total`` row.
 
     The total's ratios are recomputed from its sums, not averaged.
+    ``utc_range`` also keeps the first and last second of each row's records.
     """
     stats = windowed_aggregate(
         logs,
@@ -217,7 +219,7 @@ def node_report(
     )
     report = node_efficiency(stats, length, compat).select(
         "window_start", "window_end", "node", "is_total", "requests", "bytes",
-        "miss_bytes", "efficiency", "gibps", "span_seconds",
+        "miss_bytes", "efficiency", "gibps", *(["utc_min", "utc_max"] if utc_range else []), "span_seconds",
     )
     if logs.isStreaming:
         return report
@@ -232,16 +234,30 @@ RATE_PATTERN = "###.##"
 
 def display_node_report(report: DataFrame) -> DataFrame:
     """Add the console report's text columns ``efficiency_text`` and
-    ``gibps_text``. ``format_number`` with a pattern formats like Java's
+    ``rate_text``. ``format_number`` with a pattern formats like Java's
     ``DecimalFormat``: half-even rounding, and no leading zero below 1%."""
     return report.withColumns(
         {
             "efficiency_text": F.expr(f"format_number(efficiency, '{EFFICIENCY_PATTERN}')"),
-            "gibps_text": F.expr(f"format_number(gibps, '{RATE_PATTERN}')"),
+            "rate_text": F.expr(f"format_number(gibps, '{RATE_PATTERN}')"),
         }
     )
 
 
+def print_node_report(display: DataFrame, write=print) -> None:
+    """Write each window's rows under its time, the total last.
+
+    Rows are fetched from one partition after another, never all at once.
+    """
+    window = None
+    for row in display.orderBy("window_start", "is_total", "node").toLocalIterator():
+        if row["window_start"] != window:
+            window = row["window_start"]
+            write(f"{window} - {row['window_end']}")
+        shown = (row[c] for c in ("node", "requests", "bytes", "efficiency_text", "rate_text", "span_seconds"))
+        write("  " + "\t".join("-" if value is None else str(value) for value in shown))
+
+
 def fleet_totals(stats: DataFrame, length="120 seconds", compat: bool = False) -> DataFrame:
     """Per-window totals of node statistics, ratios recomputed from the sums."""
     merged = stats.groupBy("window_start", "window_end").agg(

@@ -74,13 +74,6 @@ def edge_log_enrichment(spark: SparkSession, root: str) -> DataFrame:
     return E.enrich_edge_logs(edge_logs(spark, root))
 
 
-def write_enriched(enriched: DataFrame, path: str, mode: str = "append") -> None:
-    """Store the enriched table partitioned by UTC date and hour of the record."""
-    from edgelytics.operators.logs import with_event_partitions
-
-    with_event_partitions(enriched).write.mode(mode).partitionBy("event_date", "event_hour").parquet(path)
-
-
 def hourly_site_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Requests, bytes and cache efficiency per UTC hour, site and protection class."""
     return RP.hourly_site_traffic(E.add_delivery_topology(edge_logs(

@@ -111,22 +111,6 @@ def lines_with_keyword(spark: SparkSession, root: str, needle: str = "vod") -> D
     return filter_lines(distinct_lines(spark, root, ["value"]), needle)
 
 
-def write_edge_logs(logs: DataFrame, path: str, mode: str = "append") -> None:
-    """Store typed records partitioned by UTC event date and hour."""
-    L.with_event_partitions(logs).write.mode(mode).partitionBy("event_date", "event_hour").parquet(path)
-
-
-def ingest_midtier_logs(spark: SparkSession, root: str, out: str) -> None:
-    """Batch ingest of the typed mid-tier table."""
-    write_edge_logs(midtier_log_ingest(spark, root), out)
-
-
-def ingest_edge_logs(spark: SparkSession, root: str, out: str, rejected: str) -> None:
-    """Batch ingest: the typed edge table and the rejected lines, stored."""
-    write_edge_logs(edge_logs(spark, root), out)
-    edge_rejected_lines(spark, root).write.mode("append").parquet(rejected)
-
-
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # --------------------------------------------------------------------------

@@ -3,7 +3,7 @@ and typed console lines, with DuckDB reference SQL for tests."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgelytics.functions import rules as R
@@ -35,11 +35,6 @@ def trap_ingest(spark: SparkSession, root: str) -> DataFrame:
     return traps(spark, root).select("file_name", "line_no", "payload", "market", "device_name", "device_type")
 
 
-def write_traps(spark: SparkSession, root: str, out: str, mode: str = "append") -> None:
-    """Store the parsed alert table."""
-    trap_ingest(spark, root).write.mode(mode).parquet(out)
-
-
 def trap_parse_counts(spark: SparkSession, root: str) -> DataFrame:
     """Alert lines read, parsed and dropped."""
     return RC.trap_parse_counts(_lines(spark, root, "trap_messages"))
@@ -120,15 +115,24 @@ def distinct_user_agents(spark: SparkSession, root: str) -> DataFrame:
     return client_entries(spark, root).agg(F.count_distinct("user_agent").alias("n"))
 
 
-def user_agent_summary(spark: SparkSession, root: str, needles=("a", "b"), top: int = 100) -> dict[str, DataFrame]:
-    """The whole agent report: keyword line counts over the log lines, the
-    number of distinct agents, and the ``top`` agents by count (ties by agent)."""
+def user_agent_summary(spark: SparkSession, root: str, needles=("a", "b"), top: int = 100) -> DataFrame:
+    """The rest of the agent report in one table of sections.
+
+    ``lines``: log lines holding each keyword; ``distinct``: the number of
+    different agents; ``top``: the most frequent agents, ties by agent.
+    """
     agents = user_agent_report(spark, root)
-    return {
-        "keyword_lines": TX.keyword_line_counts(distinct_lines(spark, root, ["value"]), needles),
-        "distinct_agents": agents.agg(F.count(F.lit(1)).alias("n")),
-        "top_agents": agents.orderBy(F.desc("n"), F.asc("user_agent")).limit(top),
-    }
+    first = agents.orderBy(F.desc("n"), F.asc("user_agent")).limit(top)
+    ranked = first.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n"), F.asc("user_agent"))))
+    sections = [
+        TX.keyword_line_counts(distinct_lines(spark, root, ["value"]), needles).select(
+            F.lit("lines").alias("section"), F.col("needle").alias("item"), F.col("lines").alias("n")
+        ),
+        agents.agg(F.count(F.lit(1)).alias("n")).withColumn("section", F.lit("distinct")),
+        ranked.select(F.lit("top").alias("section"), "rank", F.col("user_agent").alias("item"), "n"),
+    ]
+    rows = sections[2].unionByName(sections[0], True).unionByName(sections[1], True)
+    return rows.select("section", "rank", "item", "n")
 
 
 # --------------------------------------------------------------------------
@@ -239,3 +243,14 @@ SELECT CAST((SELECT count(*) FROM trap_messages) AS BIGINT) AS lines,
        CAST((SELECT count(*) FROM ({TRAP_INGEST_SQL})) AS BIGINT) AS parsed,
        CAST((SELECT count(*) FROM trap_messages) - (SELECT count(*) FROM ({TRAP_INGEST_SQL})) AS BIGINT) AS dropped
 """
+
+USER_AGENT_SUMMARY_SQL = f"""
+WITH agents AS (SELECT user_agent, count(*) AS n FROM ({CLIENT_ENTRIES_SQL}) GROUP BY user_agent),
+lines AS (SELECT any_value(value) AS value FROM cdn_log_records GROUP BY kafka_partition, kafka_offset)
+SELECT 'lines' AS section, CAST(NULL AS INTEGER) AS rank, item, (SELECT count(*) FROM lines WHERE contains(value, item)) AS n
+FROM (VALUES ('a'), ('b')) t(item)
+UNION ALL SELECT 'distinct', NULL, NULL, count(*) FROM agents
+UNION ALL SELECT * FROM (
+  SELECT 'top', CAST(row_number() OVER (ORDER BY n DESC, user_agent) AS INTEGER) AS rank, user_agent, n FROM agents
+) WHERE rank <= 100
+"""

@@ -34,6 +34,18 @@ def node_report(spark: SparkSession, root: str) -> DataFrame:
     return T.node_report(edge_logs(spark, root, NODE_COLUMNS), "120 seconds", "20 seconds")
 
 
+def node_report_display(spark: SparkSession, root: str) -> DataFrame:
+    """The node report as people read it: efficiency as a percentage, the rate rounded.
+
+    :func:`edgelytics.operators.traffic.print_node_report` writes it to the console.
+    """
+    report = T.node_report(edge_logs(spark, root, NODE_COLUMNS), "120 seconds", "20 seconds", utc_range=True)
+    return T.display_node_report(report).select(
+        "window_start", "window_end", "node", "is_total", "requests", "bytes", "miss_bytes",
+        "efficiency_text", "rate_text", "utc_min", "utc_max", "span_seconds",
+    )
+
+
 def node_stats(spark: SparkSession, root: str) -> DataFrame:
     """Requests, bytes, miss bytes and utc range per node, 120 s windows sliding by 20 s."""
     return T.node_stats(edge_logs(spark, root, NODE_COLUMNS), "120 seconds", "20 seconds")

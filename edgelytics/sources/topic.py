@@ -81,6 +81,11 @@ def decode_kafka(records: DataFrame, charset: str = "UTF-8") -> DataFrame:
     )
 
 
+def topic_filter(records: DataFrame, topics: str) -> DataFrame:
+    """Stored records of the topics in a comma-separated list."""
+    return records.where(F.col("topic").isin(*[t.strip() for t in topics.split(",") if t.strip()]))
+
+
 def topic_lines(records: DataFrame, topics: str | None = None) -> DataFrame:
     """One text line per topic record with its position and arrival time.
 
@@ -88,6 +93,5 @@ def topic_lines(records: DataFrame, topics: str | None = None) -> DataFrame:
     Kafka reader already subscribes to the topics it was given.
     """
     if topics:
-        names = [t.strip() for t in topics.split(",") if t.strip()]
-        records = records.where(F.col("topic").isin(*names))
+        records = topic_filter(records, topics)
     return records.select(*LINE_COLUMNS)

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "cdn_log_records", "trap_messages", "connection_records",
-    "feed_documents", "session_events", "socket_lines",
+    "feed_documents", "session_events", "socket_lines", "regional_log_records",
 ]
 
 

@@ -69,7 +69,7 @@ def test_late_and_repeated_records_count_once_across_restarts(spark, tmp_root):
 
 
 def test_ingest_stream_equals_batch_and_resumes(spark, tmp_root):
-    from edgelytics.streaming.ingest import ingest_stream, read_ingested
+    from edgelytics.streaming.ingest import ingest_stream
 
     src = os.path.join(tmp_root, "records")
     first = write_part(spark, src, "p1", lines_at(range(0, 50, 3)) + ["short\tline", ""], 0)
@@ -84,12 +84,15 @@ def test_ingest_stream_equals_batch_and_resumes(spark, tmp_root):
     copy = records(spark, lines_at([0]), start_offset=0)
     copy.coalesce(1).write.parquet(os.path.join(src, "p3"))
     wait(ingest_stream(spark, os.path.join(src, "*"), out, bad, ck, max_files_per_trigger=1))
+    # The same rejected line once more, in a batch of its own.
+    records(spark, ["short\tline"], start_offset=17).coalesce(1).write.parquet(os.path.join(src, "p5"))
+    wait(ingest_stream(spark, os.path.join(src, "*"), out, bad, ck, max_files_per_trigger=1))
 
     everything = first.unionByName(second).unionByName(copy).unionByName(lagging)
     batch = L.distinct_records(L.parse_edge_logs(topic_lines(everything)))
-    stored = read_ingested(spark, out).drop("event_date", "event_hour")
+    stored = spark.read.parquet(out).drop("event_date", "event_hour")
     assert rows_of_spark(stored.select(*batch.columns)) == rows_of_spark(batch)
-    assert read_ingested(spark, bad).count() == 2
+    assert spark.read.parquet(bad).count() == 2
     assert {r.event_hour for r in spark.read.parquet(out).select("event_hour").distinct().collect()} == {0}
 
 

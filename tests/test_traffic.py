@@ -134,7 +134,7 @@ def test_display_patterns(window_logs):
     assert rows["a-de-gen1"].efficiency_text == "24.99%"
     assert rows["b-mid1"].efficiency_text == "100.00%"
     assert rows["Unknown"].efficiency_text == ".00%"
-    assert rows["Total"].gibps_text == "0"
+    assert rows["Total"].rate_text == "0"
 
 
 def test_agents_are_counted_as_logged(spark, tmp_root):
