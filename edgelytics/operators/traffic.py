@@ -423,146 +423,89 @@ def _bit_numerator(compat: bool) -> Column:
     return content * 8
 
 
-def _event_rows(logs: DataFrame, time_col: str, amount: Column) -> DataFrame:
-    """Start and end events of each record's delivery interval.
+#: Seconds listed by one row on the way to a series, so that no row holds an array of a long download's seconds.
+PIECE_SECONDS = 3600
+
+
+def _amount_runs(logs: DataFrame, length, slide, time_col: str, amount: Column) -> DataFrame:
+    """Runs of seconds with a constant amount: ``_ws`` (window start), ``first, last, amount``.
 
     A record with duration ``d`` covers the seconds ``utc - d + 1 .. utc``: it
-    adds its amount at the first second and removes it after the last one,
-    and counts as covering in between.
+    adds its amount at the first second and takes it back after the last one.
+    These changes are summed per pane and second, fanned out to windows, and
+    added up in the order of seconds. A download costs two rows, whatever its
+    duration; no window gathers more rows than it has seconds with a change.
     """
-    d = _spread_duration()
+    length_us, slide_us = window_spec(length, slide)
     rows = logs.where(F.col("utc").isNotNull() & F.col(time_col).isNotNull()).select(
-        F.col(time_col),
-        d.alias("_d"),
-        (F.col("utc") - d + 1).alias("_from"),
+        pane_start(F.col(time_col), pane_size(length_us, slide_us)).alias("_pane"),
+        (F.col("utc") - _spread_duration() + 1).alias("_from"),
         (F.col("utc") + 1).alias("_to"),
         amount.alias("_amount"),
     )
-    return rows.select(
-        time_col,
-        "_d",
-        F.explode(
-            F.array(
-                F.struct(F.col("_from").alias("second"), F.col("_amount").alias("delta"), F.lit(1).alias("cover")),
-                F.struct(F.col("_to").alias("second"), (-F.col("_amount")).alias("delta"), F.lit(-1).alias("cover")),
-            )
-        ).alias("_e"),
-    ).select(time_col, "_d", "_e.second", "_e.delta", "_e.cover")
-
-
-def window_events(
-    logs: DataFrame, length, slide, time_col: str = "event_time", bits: bool = False, compat: bool = False
-) -> DataFrame:
-    """Interval events summed per window, second (and duration, for bits):
-    ``_ws`` (window start, epoch microseconds), ``[_d,] second, delta, cover``.
-
-    On a table the events are summed per pane first and then fanned out to
-    windows; on a stream Spark keeps them as window state, two events per
-    record whatever its duration. :func:`series_from_events` turns the sums
-    of complete windows into the per-second series.
-    """
-    length_us, slide_us = window_spec(length, slide)
-    amount = _bit_numerator(compat) if bits else _byte_share()
-    rows = _event_rows(logs, time_col, amount)
-    part = ["_d"] if bits else []
-    if logs.isStreaming:
-        grouped = rows.groupBy(spark_window(time_col, length_us, slide_us).alias("_w"), *part, "second").agg(
-            F.sum("delta").alias("delta"), F.sum("cover").alias("cover")
-        )
-        return grouped.select(F.unix_micros(F.col("_w.start")).alias("_ws"), *part, "second", "delta", "cover")
-    g = pane_size(length_us, slide_us)
-    panes = rows.groupBy(pane_start(F.col(time_col), g).alias("_pane"), *part, "second").agg(
-        F.sum("delta").alias("delta"), F.sum("cover").alias("cover")
-    )
+    start = F.struct(F.col("_from").alias("second"), F.col("_amount").alias("delta"), F.lit(1).alias("cover"))
+    stop = F.struct(F.col("_to").alias("second"), (-F.col("_amount")).alias("delta"), F.lit(-1).alias("cover"))
+    sums = [F.sum(name).cast(kind).alias(name) for name, kind in (("delta", _kind(rows)), ("cover", "long"))]
+    panes = rows.select("_pane", F.inline(F.array(start, stop))).groupBy("_pane", "second").agg(*sums)
     fanned = panes.withColumn("_ws", F.explode(windows_of_pane(F.col("_pane"), length_us, slide_us)))
-    return fanned.groupBy("_ws", *part, "second").agg(F.sum("delta").alias("delta"), F.sum("cover").alias("cover"))
+    changes = fanned.groupBy("_ws", "second").agg(*sums)
+    by_second = Window.partitionBy("_ws").orderBy("second")
+    so_far = by_second.rowsBetween(Window.unboundedPreceding, 0)
+    return changes.select(
+        "_ws",
+        F.col("second").alias("first"),
+        (F.lead("second").over(by_second) - 1).alias("last"),
+        F.sum("delta").over(so_far).alias("amount"),
+        F.sum("cover").over(so_far).alias("_cover"),
+    ).where("_cover > 0").drop("_cover")
 
 
-def series_from_events(events: DataFrame, length, bits: bool = False) -> DataFrame:
-    """Per-second series from the event sums of complete windows.
+def _kind(rows: DataFrame) -> str:
+    return rows.schema["_amount"].dataType.simpleString()
 
-    Running sums per window (and duration) over the seconds give each
-    covered run of seconds its amount; at most ``L`` plus the longest
-    duration seconds per window, so no window gathers more than that.
-    Integer shares are exact; bits are summed as integers per duration and
-    divided once.
-    """
+
+def _series(runs: DataFrame, length, name: str, kind: str, run_seconds: int | None) -> DataFrame:
     length_us, _ = window_spec(length)
-    part = ["_ws"] + (["_d"] if bits else [])
-    w = Window.partitionBy(*part).orderBy("second")
-    running = events.select(
-        *part,
-        "second",
-        F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("amount"),
-        F.sum("cover").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("covering"),
-        F.lead("second").over(w).alias("next_second"),
-    )
-    seg = running.where(F.col("covering") > 0).select(
-        *part,
-        F.explode(F.sequence(F.col("second"), F.col("next_second") - 1)).alias("epoch_second"),
-        "amount",
-    )
-    if bits:
-        out = seg.groupBy("_ws", "epoch_second").agg(
-            F.sum(F.col("amount").cast("double") / F.col("_d")).alias("bits")
-        )
-        name = "bits"
-    else:
-        out = seg.select("_ws", "epoch_second", F.col("amount").cast("bigint").alias("bytes"))
-        name = "bytes"
+    last = F.col("last") if run_seconds is None else F.least("last", F.col("first") + run_seconds - 1)
+    pieces = runs.withColumn("last", last).withColumn("piece", F.explode(F.sequence("first", "last", F.lit(PIECE_SECONDS))))
+    end = F.least("last", F.col("piece") + PIECE_SECONDS - 1)
+    out = pieces.select("_ws", F.explode(F.sequence("piece", end)).alias("epoch_second"), F.col("amount").cast(kind).alias(name))
     return with_window_columns(out, "_ws", length_us).select("window_start", "window_end", "epoch_second", name)
 
 
 def bytes_per_second(
-    logs: DataFrame, length="60 seconds", slide="20 seconds", time_col="event_time"
+    logs: DataFrame, length="60 seconds", slide="20 seconds", time_col="event_time", run_seconds: int | None = None
 ) -> DataFrame:
     """Bytes per second, each download spread over its duration.
 
     Each of a record's ``d`` seconds gets ``sent_bytes div d``, so up to
     ``d - 1`` bytes per record are lost to rounding. Seconds stay in the
-    windows of their record's time. The spread is computed from interval
-    start and end events with running sums, so a download of ``d`` seconds
-    costs two events, not ``d`` rows, before the output seconds are listed.
-    On a stream every covered second is a row of window state; streaming
-    reports use :func:`window_events` and finish each batch with
-    :func:`series_from_events` instead.
+    windows of their record's time. With ``run_seconds``, only so many
+    seconds are listed of each run with the same amount: the busiest ``k``
+    seconds are among the first ``k`` of their run, however long it is.
     """
-    if logs.isStreaming:
-        return _explode_per_second(logs, length, slide, time_col, bits=False)
-    return series_from_events(window_events(logs, length, slide, time_col), length)
+    runs = _amount_runs(logs, length, slide, time_col, _byte_share())
+    return _series(runs, length, "bytes", "bigint", run_seconds)
 
 
 def bits_per_second(
-    logs: DataFrame, length="120 seconds", slide="20 seconds", time_col="event_time", compat: bool = False
+    logs: DataFrame,
+    length="120 seconds",
+    slide="20 seconds",
+    time_col="event_time",
+    compat: bool = False,
+    run_seconds: int | None = None,
 ) -> DataFrame:
     """Content bits per second, ``content_bytes * 8 / d`` to each second.
 
-    Bits are conserved. ``compat=True`` adds bytes, not bits, for downloads
-    of one second or less, for comparison with legacy reports.
+    Shares are decimals with 15 places, so what a record adds is taken back
+    exactly. ``compat=True`` adds bytes, not bits, for downloads of one second
+    or less, for comparison with legacy reports. ``run_seconds`` is as in
+    :func:`bytes_per_second`.
     """
-    if logs.isStreaming:
-        return _explode_per_second(logs, length, slide, time_col, bits=True, compat=compat)
-    return series_from_events(window_events(logs, length, slide, time_col, bits=True, compat=compat), length, bits=True)
-
-
-def _explode_per_second(logs, length, slide, time_col, bits: bool, compat: bool = False):
-    """Streaming form: one row per covered second, aggregated per window."""
-    d = _spread_duration()
-    rows = logs.where(F.col("utc").isNotNull())
-    if bits:
-        share = _bit_numerator(compat).cast("double") / d
-        name = "bits"
-    else:
-        share = _byte_share()
-        name = "bytes"
-    spread = rows.select(
-        F.col(time_col),
-        F.explode(F.sequence(F.col("utc") - d + 1, F.col("utc"))).alias("epoch_second"),
-        share.alias("_share"),
-    )
-    return windowed_aggregate(
-        spread, ["epoch_second"], [Measure(name, "sum", F.col("_share"))], length, slide, time_col
-    )
+    share = (_bit_numerator(compat).cast("decimal(23,0)") / _spread_duration().cast("decimal(20,0)")).cast("decimal(38,15)")
+    runs = _amount_runs(logs, length, slide, time_col, share)
+    return _series(runs, length, "bits", "double", run_seconds)
 
 
 def top_seconds(series: DataFrame, measure: str, k: int = 10) -> DataFrame:

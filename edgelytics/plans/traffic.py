@@ -130,24 +130,26 @@ def midtier_agent_counts(spark: SparkSession, root: str) -> DataFrame:
     return T.agent_counts(logged_agents(spark, root, midtier=True), "30 seconds", "10 seconds")
 
 
-def bytes_per_second(spark: SparkSession, root: str) -> DataFrame:
+def bytes_per_second(spark: SparkSession, root: str, run_seconds: int | None = None) -> DataFrame:
     """Bytes delivered per second, each download spread over its duration, 60 s windows."""
-    return T.bytes_per_second(edge_logs(spark, root, ["sent_bytes", "download_seconds", "utc", "event_time"]), "60 seconds", "20 seconds")
+    logs = edge_logs(spark, root, ["sent_bytes", "download_seconds", "utc", "event_time"])
+    return T.bytes_per_second(logs, "60 seconds", "20 seconds", run_seconds=run_seconds)
 
 
-def bits_per_second(spark: SparkSession, root: str) -> DataFrame:
+def bits_per_second(spark: SparkSession, root: str, run_seconds: int | None = None) -> DataFrame:
     """Content bits per second, each download spread over its duration, 120 s windows."""
-    return T.bits_per_second(edge_logs(spark, root, ["content_bytes", "download_seconds", "utc", "event_time"]), "120 seconds", "20 seconds")
+    logs = edge_logs(spark, root, ["content_bytes", "download_seconds", "utc", "event_time"])
+    return T.bits_per_second(logs, "120 seconds", "20 seconds", run_seconds=run_seconds)
 
 
 def peak_byte_seconds(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k busiest seconds by bytes in each 60 s window."""
-    return T.peak_byte_seconds(bytes_per_second(spark, root), k)
+    return T.peak_byte_seconds(bytes_per_second(spark, root, run_seconds=k), k)
 
 
 def peak_bandwidth_seconds(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k seconds of highest bandwidth in each 120 s window."""
-    return T.peak_bandwidth_seconds(bits_per_second(spark, root), k)
+    return T.peak_bandwidth_seconds(bits_per_second(spark, root, run_seconds=k), k)
 
 
 def content_keyword_counts(spark: SparkSession, root: str) -> DataFrame:

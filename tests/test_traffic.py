@@ -67,6 +67,19 @@ def test_peak_seconds_rank_ties_by_second(window_logs):
     assert [(r.epoch_second - T, r.rank) for r in top] == [(10, 1), (11, 2)]
 
 
+def test_a_duration_of_decades_does_not_stop_the_peaks(spark):
+    """An epoch time logged as the duration covers some 1.7 billion seconds."""
+    lines = [edge_line(f14=f"{T}.0", f17="1773100801.0", f7="0"), edge_line(f14=f"{T + 5}.0", f17="20000", f8="40000")]
+    logs = L.parse_edge_logs(records(spark, lines).select("kafka_partition", "kafka_offset", "value"))
+    peaks = in_first(TR.peak_byte_seconds(TR.bytes_per_second(logs, "120 seconds", run_seconds=3), 3))
+    assert [(r.epoch_second - T, r.bytes) for r in peaks.orderBy("rank").collect()] == [(-19994, 2), (-19993, 2), (-19992, 2)]
+    bits = in_first(TR.peak_bandwidth_seconds(TR.bits_per_second(logs, run_seconds=3), 3)).orderBy("rank").collect()
+    assert [r.epoch_second - T for r in bits] == [-19994, -19993, -19992]
+    # A long download is listed second by second in the whole series.
+    one = in_first(TR.bytes_per_second(logs.where("kafka_offset = 1"), "120 seconds"))
+    assert (one.count(), one.select("epoch_second").distinct().count(), one.agg(F.sum("bytes")).first()[0]) == (20000, 20000, 40000)
+
+
 def test_windows_of_pane_cover_exactly():
     from pyspark.sql import SparkSession
 
