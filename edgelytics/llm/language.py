@@ -29,6 +29,8 @@ DIMENSIONS = 8192
 #: Texts of each language the classifier is fitted on, about.
 TEXTS_PER_LANGUAGE = 400
 LANDMARKS = 192
+#: Texts scored at once, at 40 KB each.
+BLOCK_TEXTS = 256
 RIDGE = 0.05
 UNDETERMINED = "und"
 
@@ -92,11 +94,16 @@ def score_languages(model: LanguageModel, data: np.ndarray, offsets: np.ndarray)
 
 
 def training_sample(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> DataFrame:
-    """About ``per_language`` rows (``text``, ``lang``) of each language, chosen by a hash of the text."""
-    counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    """About ``per_language`` different texts (``text``, ``lang``) of each language, chosen by a hash of the text.
+
+    Copies count once, so that a text with very many can't outweigh the others or the driver's memory.
+    """
+    key = F.xxhash64("text").alias("key")
+    counts = labelled.select("lang", key).distinct().groupBy("lang").agg(F.count("*").alias("n"))
     share = F.lit(float(per_language)) / F.col("n")
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return labelled.join(F.broadcast(counts.limit(10_000)), "lang").where(chance < share).select("text", "lang")
+    chosen = labelled.join(counts, "lang").where(chance < share)
+    return chosen.select("text", "lang").distinct()
 
 
 def predict_languages(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
@@ -108,7 +115,7 @@ def predict_languages(documents: DataFrame, model: LanguageModel | None) -> Data
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = pa.array([*shared.value.languages, UNDETERMINED])
-        for block in bounded_blocks(batches, "text", rows=1024):
+        for block in bounded_blocks(batches, "text", rows=BLOCK_TEXTS):
             best, value = score_languages(shared.value, *text_bytes(block["text"]))
             letters = pc.fill_null(pc.match_substring_regex(block["text"], r"\p{L}"), False)
             known = letters.to_numpy(zero_copy_only=False)

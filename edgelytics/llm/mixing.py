@@ -24,6 +24,8 @@ MAX_REPEATS = 2.0
 #: Documents in a block of the permutation, about.
 BLOCK_ROWS = 1000
 
+#: Exponents between which an entropy is searched.
+_EXPONENTS = [0.0, 1.0, 2.0, 4.0, 8.0, 16.0, 32.0, 64.0]
 _STEPS_AT_ONCE = 5
 _ROUNDS = 5
 
@@ -49,12 +51,24 @@ def exponent_statistics(sizes: DataFrame, exponents: list[float]) -> dict[float,
 def mixing_exponent(
     sizes: DataFrame, target_entropy: float | None = None, max_repeats: float | None = MAX_REPEATS
 ) -> float:
-    """The exponent from 0 to 1 that flattens the mixture as far as the target allows.
+    """The exponent that flattens the mixture as far as the target allows.
 
-    Entropy and repeats both fall as the exponent grows. Each round takes five
-    bisection steps at once by trying all 31 midpoints they could need.
+    It lies from 0 to 1, or above 1 for an entropy below that of the natural
+    shares. An entropy that no exponent reaches is an error. Entropy and
+    repeats both fall as the exponent grows. Each round takes five bisection
+    steps at once by trying all 31 midpoints they could need.
     """
     low, high = 0.0, 1.0
+    if target_entropy is not None:
+        found = exponent_statistics(sizes, _EXPONENTS)
+        if not found:
+            return 1.0
+        reached = [e for e in _EXPONENTS if found[e][0] <= target_entropy + 1e-12]
+        if not reached or found[0.0][0] < target_entropy - 1e-9:
+            least, most = found[_EXPONENTS[-1]][0], found[0.0][0]
+            raise ValueError(f"these sources can be mixed to an entropy from {least:.4g} to {most:.4g}, not {target_entropy}")
+        high = reached[0]
+        low = max((e for e in _EXPONENTS if e < high), default=0.0)
     for _ in range(_ROUNDS):
         cells = 1 << _STEPS_AT_ONCE
         middles = [low + (high - low) * k / cells for k in range(1, cells)]
@@ -121,7 +135,8 @@ def mix_sources(
 
     Returns the documents' columns plus ``epoch`` (which pass a row belongs to)
     and ``block`` (its place in that pass's own permutation: reading a pass
-    block by block gives every source its share throughout).
+    block by block gives every source its share throughout). They replace
+    columns of the same names.
     """
     spark = documents.sparkSession
     path = fresh_state_path(spark, "mixing")
@@ -133,12 +148,13 @@ def mix_sources(
     keyed.groupBy("source").agg(F.sum("n_tokens").alias("tokens")).write.parquet(f"{path}/sizes")
     exponent = mixing_exponent(spark.read.parquet(f"{path}/sizes"), target_entropy, max_repeats)
     # Written so that the join below knows how small it is.
-    source_plan(keyed, exponent, budget).withColumnRenamed("source", "of").write.parquet(f"{path}/plan")
-    plan = spark.read.parquet(f"{path}/plan")
-    copies = F.col("whole") + (place <= F.col("last_place")).cast("int")
-    mixed = documents.join(plan, F.col("source").eqNullSafe(F.col("of"))).where(copies > 0)
+    source_plan(keyed, exponent, budget).write.parquet(f"{path}/plan")
+    plan = spark.read.parquet(f"{path}/plan").select(F.struct("*").alias("_plan"))
+    documents = documents.drop("epoch", "block")
+    copies = F.col("_plan.whole") + (place <= F.col("_plan.last_place")).cast("int")
+    mixed = documents.join(plan, F.col("source").eqNullSafe(F.col("_plan.source"))).where(copies > 0)
     passes = mixed.withColumn("epoch", F.explode(F.sequence(F.lit(0), copies - 1)))
-    block = F.pmod(F.xxhash64("doc_id", "epoch"), F.col("blocks")).alias("block")
+    block = F.pmod(F.xxhash64("doc_id", "epoch"), F.col("_plan.blocks")).alias("block")
     return passes.select(*documents.columns, "epoch", block)
 
 

@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgelytics.llm.components import connected_components
@@ -57,16 +57,20 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
+def vector_key(embedding: Column) -> Column:
+    """A hash that equal vectors share; none for those with null or non-finite entries, which a hash may skip."""
+    sound = F.forall(embedding, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    return F.when(sound, F.xxhash64(embedding.cast("array<double>")))
+
+
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """One row per distinct usable vector: ``node`` (smallest id), ``copies``, ``embedding``, and its ``key``."""
-    sound = F.col("embedding").isNotNull() & F.expr(
-        "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
-    )
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(sound)
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    rows = rows.where(vector_key(F.col("embedding")).isNotNull())
     rows = rows.where(F.expr("exists(embedding, x -> x != 0)"))
     lengths = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     same = rows.where(F.size("embedding") == (lengths.n if lengths else 0))
-    return same.groupBy(F.xxhash64("embedding").alias("key")).agg(
+    return same.groupBy(vector_key(F.col("embedding")).alias("key")).agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
     )
 
@@ -328,7 +332,7 @@ def similar_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
     usable_vectors(vectors).write.parquet(f"{path}/distinct")
     distinct = spark.read.parquet(f"{path}/distinct")
     count = distinct.count()
-    ids = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.xxhash64(F.col("embedding").cast("array<double>")).alias("key"))
+    ids = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), vector_key(F.col("embedding")).alias("key"))
     if not count:
         return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
 

@@ -60,8 +60,9 @@ class WordEncoder:
         self.used = 0
 
     def _learn(self, words: list[str]) -> None:
-        # A full stop or comma after a letter is a token of its own, so "word," needs only "word".
-        stems = [w[:-1] if w[-1] in ".," and w[-2:-1].isalpha() else w for w in words]
+        # A full stop or comma after a letter is a token of its own, so "word," needs only "word". The tokenizer looks at
+        # lower-case letters, of which a capital may have two: the last one of a dotted capital I is a mark.
+        stems = [w[:-1] if w[-1] in ".," and w[-2:-1].lower()[-1:].isalpha() else w for w in words]
         fresh = sorted(set(stems))
         ids = dict(zip(fresh, (e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)), strict=True))
         encoded = [ids[s] if s is w else ids[s] + self.marks[w[-1]] for s, w in zip(stems, words, strict=True)]

@@ -1,7 +1,9 @@
 """Operators on pages, vectors and sources, and the pipeline over small made-up tables."""
 
 import collections
+import math
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,23 @@ def test_names_never_hide_an_article():
     assert text("<article>One</article><div id='comments'><article>Nice</article></div>") == ["One"]
 
 
+def test_quotes_and_comment_articles():
+    """A quote inside an unquoted value is an ordinary character, and a reader's comment is not the article."""
+    assert pages.text_blocks("<p class=it's>One</p><p class=it's>Two</p>") == (False, ["One", "Two"])
+    assert pages.text_blocks('<a title="a > b" href = \'>\'>link</a> > <b x=>y</b>') == (False, ["link > y"])
+    assert pages.text_blocks("<article>Text</article><article class=comment>Mine</article>") == (True, ["Text"])
+    assert pages.text_blocks("<p>shown</p><!-- never closed <p>hidden</p>") == (False, ["shown"])
+    assert pages.text_blocks("shown <!-- hidden") == (False, ["shown"])
+
+
+def test_broken_markup_takes_linear_time():
+    began = time.perf_counter()
+    for piece in ("<a", "<a ", "<a =\"", "<a ='>", "<!--", "<", "<a b=\"'>", "<!x", "</a", "< a=\" >"):
+        pages.text_blocks(piece * (1_000_000 // len(piece)))
+        pages.text_blocks(piece * (1_000_000 // len(piece)) + ">")
+    assert time.perf_counter() - began < 40
+
+
 def test_pages_lose_what_neighbours_share(spark):
     plain = "<div>Site name</div><p>{}</p><div>All about us</div>"
     rows = [(i, f"https://a.example/x/{i}", plain.format(f"Story {i}")) for i in range(6)]
@@ -75,6 +94,14 @@ def test_vector_classes_equal_all_pairs(spark):
     assert similar_vectors.similar_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_with_nulls_link_with_nothing(spark):
+    """A hash of the entries skips nulls, so such a vector looks like the one without them."""
+    rows = [(1, [1.0, 0.0, 0.5, 0.2]), (2, [None, 1.0, 0.0, 0.5, 0.2]), (3, [math.nan] * 4), (4, None), (5, [0.0] * 4)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in similar_vectors.similar_vectors(table).collect()}
+    assert found == {i: (0, i, True) for i in range(1, 6)}
+
+
 def test_large_group_over_many_shards_keeps_its_links(spark, monkeypatch):
     monkeypatch.setattr(similar_vectors, "SHARD_ROWS", 50)
     monkeypatch.setattr(similar_vectors, "TASK_ROWS", 300)
@@ -163,6 +190,25 @@ def test_mixture_meets_its_targets(spark):
     assert mixing.mix_sources(table.limit(0)).count() == 0
 
 
+def test_mixture_reaches_low_entropies_or_says_so(spark):
+    sizes = spark.createDataFrame([("a", 700), ("b", 200), ("c", 100)], "source string, tokens long")
+    natural = mixing.exponent_statistics(sizes, [1.0])[1.0][0]
+    for target in (0.1, natural - 0.2, natural, natural + 0.2):
+        exponent = mixing.mixing_exponent(sizes, target_entropy=target)
+        assert mixing.exponent_statistics(sizes, [exponent])[exponent][0] == pytest.approx(target, abs=1e-4)
+    for target in (1.2, -0.1):
+        with pytest.raises(ValueError, match="entropy"):
+            mixing.mixing_exponent(sizes, target_entropy=target)
+
+
+def test_mixture_replaces_clashing_columns(spark):
+    rows = [(i, f"word {i}", "s", 7, "kept", "kept") for i in range(5)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, epoch int, blocks string, whole string")
+    mixed = mixing.mix_sources(table)
+    assert mixed.columns == ["doc_id", "text", "source", "blocks", "whole", "epoch", "block"]
+    assert sorted((r.doc_id, r.epoch, r.blocks) for r in mixed.collect()) == [(i, 0, "kept") for i in range(5)]
+
+
 def test_one_row_of_each_class_is_kept(spark, tmp_root):
     rng = random.Random(9)
     words = ["".join(rng.choices("abcde", k=5)) for _ in range(500)]

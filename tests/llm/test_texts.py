@@ -86,6 +86,21 @@ def test_token_file_round_trip(spark, documents, empty, tmp_root):
     assert token_files.read_documents(spark, f"{tmp_root}/none").count() == 0
 
 
+def test_encoder_equals_the_tokenizer_on_odd_letters():
+    """Only where a text holds a sigma, a special token's start or uncomposed characters does case matter."""
+    encoder = tokens.WordEncoder(tokens.default_tokenizer())
+    odd = [a + b + c for a in ("Σ ", "<| ", "e\u0301 ") for b in ("İ", "Iİ", "ǅ", "ß", "Ω", "x") for c in (",", ".", "")]
+    ids, counts = encoder.encode(odd)
+    expected = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in odd]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
+def test_training_texts_count_once(spark):
+    rows = [("copied text", "xx")] * 500 + [(f"text {i}", "xx") for i in range(30)] + [("text", f"l{i}") for i in range(40)]
+    chosen = language.training_sample(spark.createDataFrame(rows, "text string, lang string"), 100).collect()
+    assert len(chosen) == len(set(chosen)) == 71 and len({r.lang for r in chosen}) == 41
+
+
 @pytest.mark.parametrize("width", [1, 5, 8, 13, 16, 17, 31])
 def test_packed_ids_can_be_read_from_anywhere(width):
     ids = np.random.default_rng(width).integers(0, 1 << width, 1001).astype(np.uint32)
