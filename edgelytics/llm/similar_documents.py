@@ -2,8 +2,11 @@
 
 All n-grams share one global order, rare ones first. Two sets as alike as asked
 must share an n-gram in the first few of that order, so only documents that
-meet there are compared. The order is cut into fragments; each pair's overlap
-is counted per fragment and summed.
+meet there are compared. Any fixed order gives all links, so it needn't be exact
+throughout: n-grams in a fixed part of the hash range, half as large again as needed,
+are ordered by their number of documents; then come all others, and last those
+that a noticeable part of all documents holds. The order is cut into fragments;
+each pair's overlap is counted per fragment and summed.
 
 Only what decides the classes is compared. Documents with equal sets count as
 one. Those that meet at an n-gram are first compared with a single one of them;
@@ -22,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgelytics.llm.components import connected_components
@@ -30,8 +33,9 @@ from edgelytics.llm.steps import stored
 from edgelytics.llm.textblocks import LOWER, bounded_blocks, mix, ngram_hashes, text_bytes, words_of
 from edgelytics.session import fresh_state_path
 
-#: Counters that estimate how common an n-gram is. They only choose the order, so their number is a matter of speed.
+#: Counters that tell which n-grams more than one in ``COMMON`` documents holds. They only choose the order.
 COUNTERS = 1 << 18
+COMMON = 200
 _CELLS = 1024
 #: Fragments of the order, and how many of them are counted before pairs that can't be alike any more are let go.
 FRAGMENTS, FIRST_FRAGMENTS = 8, 2
@@ -97,11 +101,24 @@ def count_ngrams(documents: DataFrame, n: int) -> np.ndarray:
     return total.ravel()
 
 
-def meeting_points(documents: DataFrame, counts: np.ndarray, n: int, percent: int) -> DataFrame:
-    """The first n-grams of every set in the global order: ``ngram``, ``node`` (the set's key) and ``size``."""
-    shared = documents.sparkSession.sparkContext.broadcast(np.minimum(counts, (1 << 31) - 1).astype(np.uint64))
+def prefix_length(size, percent: int, hundredths_up=lambda x: -(-x // 100)):
+    """How many of a set's first n-grams must hold one that any set as alike as asked has among its own."""
+    return size - hundredths_up(size * percent) + 1
+
+
+def first_ngrams(documents: DataFrame, common: np.ndarray, n: int, percent: int) -> DataFrame:
+    """What each set's first n-grams can be, before the numbers of documents are known.
+
+    ``ngram, node`` (the set's key), ``size``, ``sent`` (how many rows the set
+    has here) and ``tier``: 0 for n-grams that
+    are ordered by their number of documents, 1 for others, 2 for ``common``
+    ones. The last two are sent only by sets that have too few before them.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(np.packbits(common))
+    counted_to = np.uint64(min((1 << 64) - 1, (1 << 64) * 3 * (100 - percent) // 200))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_common = np.unpackbits(shared.value)
         seen: set[int] = set()  # sets this task has sent already
         for block in bounded_blocks(batches, "text"):
             hashes, offsets = ngram_sets(block["text"], n)
@@ -114,19 +131,48 @@ def meeting_points(documents: DataFrame, counts: np.ndarray, n: int, percent: in
             row = np.repeat(np.arange(len(sizes)), sizes)
             chosen = fresh[row]
             hashes, row = hashes[chosen], row[chosen]
-            common = shared.value[(hashes & np.uint64(COUNTERS - 1)).astype(np.int64)]
-            order = np.argsort((common << np.uint64(32)) | (hashes >> np.uint64(32)), kind="stable")
-            order = order[np.argsort(row[order], kind="stable")]
-            hashes, row = hashes[order], row[order]
+            order = mix(hashes)
+            tier = np.where(order < counted_to, 0, 1)
+            tier[is_common[(hashes & np.uint64(COUNTERS - 1)).astype(np.int64)] > 0] = 2
+            by_order = np.lexsort((order, tier, row))
+            hashes, row, tier = hashes[by_order], row[by_order], tier[by_order]
             place = np.arange(len(row)) - np.searchsorted(row, row)
-            first = place <= sizes[row] - -(-percent * sizes[row] // 100)
-            row = row[first]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[first].view(np.int64)), pa.array(keys[row]), pa.array(sizes[row].astype(np.int32))],
-                ["ngram", "node", "size"],
-            )
+            sent = (tier == 0) | (place < prefix_length(sizes, percent)[row])
+            count = np.bincount(row[sent], minlength=len(sizes))
+            row = row[sent]
+            columns = [hashes[sent].view(np.int64), keys[row]]
+            columns += [c.astype(np.int32) for c in (sizes[row], count[row], tier[sent])]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], _FIRST)
+
+    return documents.select("text").mapInArrow(find, "ngram long, node long, size int, sent int, tier int")
 
-    return documents.select("text").mapInArrow(find, "ngram long, node long, size int")
+
+_FIRST = ["ngram", "node", "size", "sent", "tier"]
+
+
+def meeting_points(first: DataFrame, percent: int) -> DataFrame:
+    """The first n-grams of every set that other sets hold too: ``ngram``, ``node`` and ``size``.
+
+    N-grams of one set alone come first in its order and take up places there.
+    Rows of common n-grams are dealt out by set, as their numbers don't matter.
+    """
+    deal = F.when(F.col("tier") == 2, F.pmod("node", F.lit(1024))).otherwise(0)
+    holders = Window.partitionBy("ngram", "deal")
+    counted = first.withColumn("deal", deal).withColumns(
+        {
+            "holders": F.count(F.lit(1)).over(holders),
+            "several": F.min("node").over(holders) != F.max("node").over(holders),
+            "copy": F.coalesce(F.lag("node").over(holders.orderBy("node")) == F.col("node"), F.lit(False)),
+        }
+    )
+    shared = counted.where((F.col("several") | (F.col("tier") == 2)) & ~F.col("copy"))
+    held = F.when(F.col("tier") == 0, F.col("holders")).otherwise(0)
+    needed = prefix_length(F.col("size"), percent, lambda x: F.ceil(x / 100))
+    mine = Window.partitionBy("node")
+    placed = shared.withColumns(
+        {"place": F.row_number().over(mine.orderBy("tier", held, "ngram")), "left": F.count(F.lit(1)).over(mine)}
+    )
+    return placed.where(F.col("place") <= needed - F.col("sent") + F.col("left")).select("ngram", "node", "size")
 
 
 def set_fragments(documents: DataFrame, n: int) -> DataFrame:
@@ -233,11 +279,11 @@ def similarity_classes(documents: DataFrame, n: int = 5, percent: int = 80) -> D
 
     sets = stored(texts.mapInArrow(describe, "doc_id long, node long, n_shingles long"), f"{path}/sets")
 
+    common = count_ngrams(texts, n) * COMMON > sets.count() + 64 * COMMON
+    points = stored(meeting_points(first_ngrams(texts, common, n, percent), percent), f"{path}/points")
     # Counted before the join, which can split an n-gram that a large part of the corpus shares.
-    points = stored(meeting_points(texts, count_ngrams(texts, n), n, percent), f"{path}/points")
-    several = points.groupBy("ngram").agg(F.min("node").alias("least"), F.max("node").alias("last"))
-    several = stored(several.where("least != last").select("ngram"), f"{path}/several")
-    meetings = stored(points.join(several, "ngram").distinct(), f"{path}/meetings")
+    several = points.groupBy("ngram").agg(F.count("*").alias("n")).where("n > 1").select("ngram")
+    meetings = stored(points.join(stored(several, f"{path}/several"), "ngram"), f"{path}/meetings")
 
     # The texts of all sets that meet another, one document for each.
     chosen = sets.join(meetings.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
