@@ -12,7 +12,9 @@ Only what decides the classes is compared. Documents with equal sets count as
 one. Those that meet at an n-gram are first compared with a single one of them;
 then every remaining pair whose members are still in different classes is
 compared too. So no link between classes is missed, while a group of thousands
-of near copies costs one comparison per copy, not one per pair.
+of near copies costs one comparison per copy, not one per pair. Where very many
+sets meet, those with too many n-grams of their own to be like any other there
+are left out first.
 
 Null and empty texts have empty sets and link with nothing. A text with fewer
 words than an n-gram is one n-gram as a whole. Sets are held as 64-bit hashes,
@@ -37,6 +39,8 @@ from edgelytics.session import fresh_state_path
 COUNTERS = 1 << 18
 COMMON = 200
 _CELLS = 1024
+#: Where more sets than this meet at an n-gram, all their n-grams are counted before they are paired.
+CROWD = 64
 #: Fragments of the order, and how many of them are counted before pairs that can't be alike any more are let go.
 FRAGMENTS, FIRST_FRAGMENTS = 8, 2
 
@@ -200,15 +204,33 @@ def set_fragments(documents: DataFrame, n: int) -> DataFrame:
     return documents.select("text").mapInArrow(cut, "node long, fragment int, ngrams binary")
 
 
+def widen(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams of packed fragments back to back, and how many each has."""
+    data, offsets = text_bytes(column)
+    wide = np.zeros((len(data) // 6, 8), dtype=np.uint8)
+    wide[:, :6] = data.reshape(-1, 6)
+    return wide.view(np.uint64).ravel(), np.diff(offsets) // 6
+
+
+def lone_ngrams(fragments: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``lone``: how many n-grams each of the given sets shares with no other of them."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), 2000):
+                part = batch.slice(first, 2000)
+                values, sizes = widen(part["ngrams"])
+                owners = np.repeat(part["node"].to_numpy(), sizes)
+                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(owners)], ["ngram", "node"])
+
+    rows = fragments.join(nodes, "node").select("node", "ngrams").mapInArrow(unpack, "ngram long, node long")
+    alone = rows.groupBy("ngram").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
+    return alone.groupBy("node").agg(F.count("*").cast("int").alias("lone"))
+
+
 def count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Overlap and sizes of the two fragments in each row (``a``, ``b``, ``left``, ``right``)."""
 
-    def widen(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, offsets = text_bytes(column)
-        wide = np.zeros((len(data) // 6, 8), dtype=np.uint8)
-        wide[:, :6] = data.reshape(-1, 6)
-        return wide.view(np.uint64).ravel(), np.diff(offsets) // 6
-
     for batch in batches:
         for first in range(0, len(batch), 2000):
             part = batch.slice(first, 2000)
@@ -293,7 +315,7 @@ def similarity_classes(documents: DataFrame, n: int = 5, percent: int = 80) -> D
     first = stored(pairs_of(pairs_with_centre(meetings), percent), f"{path}/first")
     near = similar_pairs(first, fragments, percent, f"{path}/near")
     classes = stored(connected_components(near), f"{path}/classes")
-    rest = stored(remaining_pairs(meetings, classes, percent), f"{path}/rest")
+    rest = stored(remaining_pairs(meetings, classes, fragments, percent, f"{path}/mixed"), f"{path}/rest")
     across = similar_pairs(rest, fragments, percent, f"{path}/across")
     final = stored(connected_components(near.unionByName(across)), f"{path}/final")
 
@@ -321,23 +343,42 @@ def pairs_with_centre(meetings: DataFrame) -> DataFrame:
     )
 
 
-def remaining_pairs(meetings: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+def remaining_pairs(meetings: DataFrame, classes: DataFrame, fragments: DataFrame, percent: int, path: str) -> DataFrame:
     """Pairs that meet at an n-gram while in different classes.
 
     At each n-gram one side of such a pair lies outside the largest class
-    there, so only those members are paired with all others.
+    there, so only those members are paired with all others. ``most`` is the
+    largest overlap that a set can have with any other at the same n-gram.
     """
     members = meetings.join(classes, "node", "left").select(
         "ngram", "node", "size", F.coalesce("component", "node").alias("class")
     )
-    sizes = members.groupBy("ngram", "class").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("ngram").agg(F.max(F.struct("n", "class")).alias("top"), F.count("*").alias("classes"))
-    mixed = members.join(largest.where("classes > 1"), "ngram")
+    sizes = members.groupBy("ngram", "class").agg(F.count("*").alias("n"), F.min("size").alias("least"))
+    largest = sizes.groupBy("ngram").agg(
+        F.max(F.struct("n", "class")).alias("top"),
+        F.count("*").alias("classes"),
+        F.sum("n").alias("members"),
+        F.min("least").alias("least"),
+    )
+    mixed = stored(members.join(largest.where("classes > 1"), "ngram"), path)
+    crowded = F.col("members") > CROWD
+    lone = stored(lone_ngrams(fragments, mixed.where(crowded).select("node").distinct()), f"{path}-lone")
+    most = F.col("size") - F.when(crowded, F.coalesce("lone", F.lit(0))).otherwise(0)
+
+    def alike(overlap: Column, size_a: Column, size_b: Column) -> Column:
+        return overlap * 100 >= (size_a + size_b - overlap) * percent
+
+    mixed = mixed.join(lone, "node", "left").withColumn("most", most)
+    mixed = mixed.where(alike(F.col("most"), F.col("size"), F.greatest("least", "most")))
     outside = mixed.where("class != top.class").select(
-        "ngram", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("class").alias("class_a")
+        "ngram",
+        F.col("node").alias("a"),
+        F.col("size").alias("size_a"),
+        F.col("class").alias("class_a"),
+        F.col("most").alias("most_a"),
     )
-    other = mixed.select("ngram", F.col("node").alias("b"), F.col("size").alias("size_b"), "class")
-    close = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
+    other = mixed.select("ngram", F.col("node").alias("b"), F.col("size").alias("size_b"), "class", "most")
+    close = alike(F.least("most_a", "most"), F.col("size_a"), F.col("size_b"))
     pairs = outside.join(other, "ngram").where(close & (F.col("class_a") != F.col("class")))
     small = F.col("a") < F.col("b")
     found = pairs.select(

@@ -1,6 +1,7 @@
 """Text operators against plain per-row versions of what they compute."""
 
 import collections
+import itertools
 import random
 import re
 import zlib
@@ -182,29 +183,58 @@ def test_maximal_repeats_list_all_places():
     assert groups == {"abc": [1, 5], "ab": [1, 5, 9]}
 
 
-@pytest.mark.parametrize(("n", "percent"), [(4, 85), (5, 80)])
-def test_similarity_classes_equal_all_pairs(documents, empty, n, percent):
+def classes_by_all_pairs(texts, n, percent):
+    """Set size and smallest reachable id per document, from every pair."""
     lower = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
     sets = {}
-    for row in documents.collect():
-        words = WORD.findall((row.text or "").encode().translate(lower).decode())
+    for doc_id, text in texts:
+        words = WORD.findall((text or "").encode().translate(lower).decode())
         whole = {tuple(words)} if words else set()
-        sets[row.doc_id] = {tuple(words[i : i + n]) for i in range(len(words) - n + 1)} or whole
-    label = {d: d for d in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                both = len(sets[a] & sets[b])
-                if both and 100 * both >= percent * len(sets[a] | sets[b]):
-                    label[a] = label[b] = min(label[a], label[b])
-        if n == 5:
-            break
+        sets[doc_id] = {tuple(words[i : i + n]) for i in range(len(words) - n + 1)} or whole
+    root = {d: d for d in sets}
+
+    def find(d):
+        while root[d] != d:
+            d = root[d]
+        return d
+
+    for a, b in itertools.combinations(sets, 2):
+        both = len(sets[a] & sets[b])
+        if both and 100 * both >= percent * len(sets[a] | sets[b]):
+            low, high = sorted((find(a), find(b)))
+            root[high] = low
+    return {d: (len(sets[d]), find(d)) for d in sets}
+
+
+@pytest.mark.parametrize(("n", "percent"), [(4, 85), (5, 80)])
+def test_similarity_classes_equal_all_pairs(documents, empty, n, percent):
     found = similar_documents.similarity_classes(documents, n, percent)
     assert found.count() == documents.count()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == {d: (len(sets[d]), label[d]) for d in sets}
+    expected = classes_by_all_pairs([(r.doc_id, r.text) for r in documents.collect()], n, percent)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == expected
     assert similar_documents.similarity_classes(empty, n, percent).count() == 0
 
 
+def test_crowds_of_near_copies_keep_their_links(spark):
+    """Made-up copies with more and more changed words lie on both sides of the limit, as do short texts with a common line."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(260):
+        words = list(base)
+        for _ in range(rng.randint(0, 9)):
+            words[rng.randrange(len(words))] = rng.choice(["x", "y", f"own{i}"])
+        texts.append(" ".join(words))
+    line = " ".join(f"line{i}" for i in range(30))
+    texts += [f"{line} " + " ".join(f"t{rng.randrange(40)}" for _ in range(rng.randint(0, 9))) for _ in range(200)]
+    rows = list(enumerate(texts))
+    rng.shuffle(rows)
+    found = similar_documents.similarity_classes(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85)
+    expected = classes_by_all_pairs(rows, 4, 85)
+    assert len({c for _, c in expected.values()}) > 20
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == expected
+
+
 def test_languages_are_told_apart(spark, empty):
     rng = random.Random(1)
     parts = {"aa": ["the", "ing", "and", "tion", "er"], "bb": ["ung", "sch", "ein", "für", "ich"]}
