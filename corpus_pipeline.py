@@ -21,8 +21,15 @@ MIN_LANGUAGE_SCORE = 0.35
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told."""
-    found = predict_languages(docs, fit_on_documents(docs))
+    """Drop documents whose language cannot be told.
+
+    Without a single labelled text nothing can be learned, which is an error
+    unless the table is empty: every document would be dropped.
+    """
+    model = fit_on_documents(docs)
+    if model is None and not docs.isEmpty():
+        raise ValueError("no document has both a text and a language label to learn from")
+    found = predict_languages(docs, model)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return found.where(known).select(*docs.columns)
 
