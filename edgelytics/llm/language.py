@@ -98,11 +98,11 @@ def training_sample(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE)
 
     Copies count once, so that a text with very many can't outweigh the others or the driver's memory.
     """
-    key = F.xxhash64("text").alias("key")
-    counts = labelled.select("lang", key).distinct().groupBy("lang").agg(F.count("*").alias("n"))
+    counts = labelled.groupBy("lang").agg(F.greatest(F.approx_count_distinct("text"), F.lit(1)).alias("n"))
     share = F.lit(float(per_language)) / F.col("n")
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    chosen = labelled.join(counts, "lang").where(chance < share)
+    # One row per language, of which the model holds a column each.
+    chosen = labelled.join(F.broadcast(counts), "lang").where(chance < share)
     return chosen.select("text", "lang").distinct()
 
 
