@@ -12,11 +12,14 @@ from __future__ import annotations
 import argparse
 import sys
 
-from edgelytics.plans import clustering, delivery, detectors, enrichment, ingest, records, storage, traffic
-from edgelytics.streaming import bandwidth, reports
+from edgelytics.plans import capacity, clustering, delivery, detectors, enrichment, ingest, records, storage, traffic
+from edgelytics.streaming import alerts, bandwidth, reports
 from edgelytics.streaming import ingest as ingest_streams
 
-JOB_MODULES = [ingest, traffic, enrichment, records, delivery, storage, clustering, detectors, bandwidth, reports, ingest_streams]
+JOB_MODULES = [
+    ingest, traffic, enrichment, records, delivery, capacity, storage, clustering, detectors,
+    alerts, bandwidth, reports, ingest_streams,
+]
 
 
 def job_names() -> list[str]:

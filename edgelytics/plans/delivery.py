@@ -109,7 +109,7 @@ SELECT edge, stamp, (SELECT max(l.stamp) FROM logs l WHERE l.edge = g.edge AND l
 FROM grid g ANTI JOIN logs USING (edge, stamp)
 """
 
-_ALL_RECORDS = """
+ALL_RECORDS_SQL = """
 SELECT topic, CAST(kafka_partition AS BIGINT) AS kafka_partition, kafka_offset, value, arrival_time FROM cdn_log_records
 UNION ALL SELECT topic, kafka_partition, kafka_offset, value, arrival_time FROM regional_log_records
 """
@@ -118,7 +118,7 @@ _EVENT_TIME = f"coalesce(to_timestamp({ingest._sql_int_part(ingest._sql_field(14
 TOPIC_DELIVERY_AUDIT_SQL = f"""
 WITH copies AS (
   SELECT topic, kafka_partition, kafka_offset, count(*) AS copies, any_value(value) AS value, any_value(arrival_time) AS arrival_time
-  FROM ({_ALL_RECORDS}) WHERE topic IN ('cdn-access-logs', 'cdn-access-logs-west') GROUP BY ALL),
+  FROM ({ALL_RECORDS_SQL}) WHERE topic IN ('cdn-access-logs', 'cdn-access-logs-west') GROUP BY ALL),
 split AS (SELECT *, string_split(rtrim(value, chr(9)), chr(9)) AS f FROM copies),
 timed AS (SELECT *, CASE WHEN len(f) = 18 THEN (epoch_us(arrival_time) - epoch_us({_EVENT_TIME})) / 1e6 END AS lag FROM split)
 SELECT topic, kafka_partition, count(*) AS records, CAST(sum(copies - 1) AS BIGINT) AS redelivered,

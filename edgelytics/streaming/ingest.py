@@ -38,27 +38,28 @@ def _first_seen(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -
     state.update((np.packbits(seen).tobytes(),))
 
 
-def first_deliveries(lines: DataFrame) -> DataFrame:
-    """Each record of a stream of topic lines once, at its first delivery.
+def first_records(records: DataFrame) -> DataFrame:
+    """Each record of a stream once, at its first delivery.
 
     Records are told apart by partition and offset. Copies count as such
     whatever time has passed since the first one; no watermark is needed.
+    Other columns may be of any type that pandas holds exactly.
     """
-    carried = lines.select(
-        "kafka_partition",
-        "kafka_offset",
-        "value",
-        F.unix_micros("arrival_time").alias("arrival_us"),
-        F.shiftright("kafka_offset", BLOCK_BITS).alias("block"),
-    )
-    schema = "kafka_partition int, kafka_offset long, value string, arrival_us long, block long"
+    keyed = records.withColumn("block", F.shiftright("kafka_offset", BLOCK_BITS))
     return (
-        carried.groupBy("kafka_partition", "block")
-        .applyInPandasWithState(_first_seen, schema, "seen binary", "append", GroupStateTimeout.NoTimeout)
-        .select("kafka_partition", "kafka_offset", "value", F.timestamp_micros("arrival_us").alias("arrival_time"))
+        keyed.groupBy("kafka_partition", "block")
+        .applyInPandasWithState(_first_seen, keyed.schema, "seen binary", "append", GroupStateTimeout.NoTimeout)
+        .drop("block")
     )
 
 
+def first_deliveries(lines: DataFrame) -> DataFrame:
+    """Each record of a stream of topic lines once; see :func:`first_records`."""
+    arrival = F.unix_micros("arrival_time").alias("arrival_us")
+    first = first_records(lines.select("kafka_partition", "kafka_offset", "value", arrival))
+    return first.withColumn("arrival_time", F.timestamp_micros("arrival_us")).drop("arrival_us")
+
+
 def start_ingest(
     records: DataFrame,
     out: str,
