@@ -12,7 +12,12 @@ therefore also looked up in shards it does not belong to, where a sampled
 vector shows that its group goes on. The partners found for a bounded set of
 vectors are compared with brute force. If recall falls short, the search is
 repeated with a wider beam in every shard that can hold a partner at all; if
-that is not enough either, it is an error.
+that is not enough either, it is an error. An empty table gives an empty
+result.
+
+No task grows with the table: a shard with very many members, whether centres
+are few for the table or its vectors nearly equal, is cut at random into parts
+with a graph each, and every vector is looked up in all of them.
 
 Equal vectors count as one in the graph, with their number as weight. Vectors
 that are null, zero, of another length than most, or hold null or non-finite
@@ -42,6 +47,8 @@ MAX_CENTRES = 4096
 DEGREE, POOL, STRETCH = 24, 56, 1.2
 #: Beam widths tried in turn until the audited recall is reached, and whether all possible shards are searched.
 SEARCHES = ((24, False), (96, True))
+#: Members that one graph holds, about; a shard with more is cut into parts, and vectors are looked up in each.
+PART_ROWS = 16_000
 #: Vectors looked up in one task, about; a shard that more vectors visit is searched by several tasks.
 TASK_ROWS = 20_000
 MIN_RECALL = 0.97
@@ -169,8 +176,19 @@ def prune(points: np.ndarray, mine: np.ndarray, pool: np.ndarray) -> np.ndarray:
     return kept
 
 
+def shard_parts(dealt: DataFrame) -> DataFrame:
+    """``shard`` and ``parts``, the number of graphs its members are cut into. There are as many rows as centres."""
+    members = dealt.select(F.explode("shards").alias("shard")).groupBy("shard").count()
+    return members.select("shard", F.ceil(F.col("count") / PART_ROWS).cast("int").alias("parts"))
+
+
+def part_of(node: str) -> Column:
+    """The part of its shard that a member belongs to."""
+    return F.pmod(F.xxhash64(node, F.lit(2)), F.col("parts")).cast("int")
+
+
 def build_graph(table: pa.Table) -> pa.Table:
-    """Pruned neighbour lists of one shard: nearest candidates plus far ones that keep the graph walkable."""
+    """Pruned neighbour lists of one part of a shard: nearest candidates plus far ones that keep the graph walkable."""
     points, nodes = matrix(table["embedding"]), table["node"].to_numpy()
     n = len(points)
     far = np.random.default_rng(7).integers(0, n, (n, 24))
@@ -215,7 +233,7 @@ def walk(points: np.ndarray, graph: np.ndarray, target: np.ndarray, start: int,
 
 
 def search_shard(table: pa.Table, beam: int, min_cosine: float) -> pa.Table:
-    """Partners that vectors have among the members of one shard.
+    """Partners that vectors have among the members of one part of a shard.
 
     Returns per vector the number of partners, that of links (partners with
     their copies), and a root that links reach within the shard. Only rows that
@@ -290,13 +308,15 @@ def search_shards(linked: DataFrame, visits: DataFrame, beam: int, min_cosine: f
     rows = linked.join(visits, "node").withColumn("shard", F.explode(F.concat("shards", "visits")))
     sizes = linked.select("node", "shards").join(visits, "node").select(F.explode(F.concat("shards", "visits")).alias("shard"))
     tasks = sizes.groupBy("shard").agg(F.ceil(F.count("*") / TASK_ROWS).cast("int").alias("tasks"))
+    tasks = tasks.join(shard_parts(linked), "shard")
     own = F.pmod(F.xxhash64("node"), F.col("tasks")).cast("int")
-    member = F.array_contains("shards", F.col("shard"))
-    # All tasks of a shard hold its members; each looks up its part of the vectors.
+    member = F.array_contains("shards", F.col("shard")) & (F.col("part") == part_of("node"))
+    # All tasks of a part hold its members; each looks up its share of the vectors.
     held = F.when(member, F.sequence(F.lit(0), F.col("tasks") - 1)).otherwise(F.array(own))
-    placed = rows.join(F.broadcast(tasks), "shard").withColumn("member", member).withColumn("task", F.explode(held))
-    asked = placed.withColumn("asking", F.col("task") == own).drop("tasks")
-    return asked.groupBy("shard", "task").applyInArrow(search, "node long, partners long, links long, root long")
+    placed = rows.join(F.broadcast(tasks), "shard").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    placed = placed.withColumn("member", member).withColumn("task", F.explode(held))
+    asked = placed.withColumn("asking", F.col("task") == own).drop("tasks", "parts")
+    return asked.groupBy("shard", "part", "task").applyInArrow(search, "node long, partners long, links long, root long")
 
 
 def audited_recall(distinct: DataFrame, found: DataFrame, min_cosine: float) -> float:
@@ -340,7 +360,8 @@ def similar_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
     deal_to_shards(distinct, centres).write.parquet(f"{path}/dealt")
     dealt = spark.read.parquet(f"{path}/dealt")
     members = dealt.select("node", "embedding", F.explode("shards").alias("shard"))
-    graph = members.groupBy("shard").applyInArrow(build_graph, "node long, neighbours array<long>")
+    members = members.join(F.broadcast(shard_parts(dealt)), "shard").withColumn("part", part_of("node"))
+    graph = members.groupBy("shard", "part").applyInArrow(build_graph, "node long, neighbours array<long>")
     united = graph.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
     dealt.join(united, "node").write.parquet(f"{path}/graph")
     linked = spark.read.parquet(f"{path}/graph")

@@ -6,6 +6,7 @@ import random
 import time
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -73,7 +74,10 @@ def test_common_lines_are_longest():
     assert ["abcbdab"[i] for i in left] == ["bdcaba"[j] for j in right]
 
 
-def test_vector_classes_equal_all_pairs(spark):
+@pytest.mark.parametrize("part", [similar_vectors.PART_ROWS, 60])
+def test_vector_classes_equal_all_pairs(spark, monkeypatch, part):
+    """Also where a shard has many more members than one graph may hold."""
+    monkeypatch.setattr(similar_vectors, "PART_ROWS", part)
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(40, 16))
     points = [list(map(float, centres[i % 40] + rng.normal(size=16) * 0.12)) for i in range(300)]
@@ -160,6 +164,30 @@ def test_packing_keeps_documents_whole_and_copies_apart(spark):
     assert packing.pack_documents(table.limit(0)).count() == 0
 
 
+def test_no_open_sequence_would_have_been_tighter():
+    """Replay all placements and look through every sequence for a better one."""
+    rng = random.Random(6)
+    rows = pd.DataFrame(
+        [(i, rng.choice(["a", "a", "b", None]), rng.choice([i, i, i % 9]), rng.randint(1, 150)) for i in range(500)],
+        columns=["doc_id", "source", "cluster", "n_tokens"],
+    )
+    cluster = rows.set_index("doc_id").cluster
+    held: dict[str, list] = {}
+    for piece in packing.pack_rows(rows, 100, "s").itertuples():
+        own = cluster[piece.doc_id]
+
+        def space(sequence):
+            barred = any(cluster[p.doc_id] == own and p.doc_id != piece.doc_id for p in sequence)
+            mine = sum(p.n_tokens for p in sequence if piece.source is not None and p.source == piece.source)
+            left = 100 - sum(p.n_tokens for p in sequence)
+            return left if left >= piece.n_tokens and not barred and 2 * mine <= 100 else 101
+
+        tightest = min(map(space, held.values()), default=101)
+        chosen = held.setdefault(piece.sequence, [])
+        assert space(chosen) == (tightest if tightest <= 100 else 100)
+        chosen.append(piece)
+
+
 def test_tightest_compatible_sequence_wins():
     bins = packing.OpenSequences(10)
     assert [bins.place(n, -1, bit) for n, bit in ((7, 1), (6, 0), (3, 1), (3, 0))] == [(0, 0), (1, 0), (1, 6), (0, 7)]

@@ -62,6 +62,25 @@ def test_repetition_equals_a_plain_count(documents, empty):
     assert repetition.judge_repetition(repetition.repetition_measures(empty)).count() == 0
 
 
+def test_repeated_characters_equal_a_plain_count(documents):
+    """Characters of words in runs, and in lines, that the text had before."""
+    texts = documents.dropDuplicates(["doc_id"])
+    for row in repetition.repetition_measures(texts).join(texts, "doc_id").collect():
+        words = WORD.findall(row.text or "")
+        for n in repetition.RUN_LIMITS:
+            seen, inside = set(), set()
+            for i in range(len(words) - n + 1):
+                run = tuple(words[i : i + n])
+                inside |= set(range(i, i + n)) if run in seen else set()
+                seen.add(run)
+            assert row[f"run_{n}"] == sum(len(words[i]) for i in inside)
+        seen, repeated = set(), 0
+        for line in (row.text or "").split("\n"):
+            repeated += sum(map(len, WORD.findall(line))) if line in seen else 0
+            seen.add(line)
+        assert row.line_chars == repeated
+
+
 def test_repetitive_text_is_not_kept(spark):
     prose = " ".join(f"word{i}" for i in range(200))
     rows = spark.createDataFrame([(1, prose), (2, "again and again we say it " * 20), (3, "short")], "doc_id long, text string")
