@@ -18,25 +18,36 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from edgelytics.session import stored
+
 # --------------------------------------------------------------------------
 # Vocabularies
 # --------------------------------------------------------------------------
 
 
+def distinct_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``feature, category``: each column's different values."""
+    named = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("category")) for c in columns]
+    return df.select(F.inline(F.array(*named))).where(F.col("category").isNotNull()).distinct()
+
+
 def category_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``feature, category, idx``: each column's distinct values, indexed from 0
     in ascending code-point order (Spark orders strings by their UTF-8 bytes,
-    which is code-point order)."""
-    parts = [
-        df.select(F.lit(c).alias("feature"), F.col(c).cast("string").alias("category"))
-        for c in columns
-    ]
-    values = parts[0]
-    for p in parts[1:]:
-        values = values.unionByName(p)
-    distinct = values.where(F.col("category").isNotNull()).distinct()
-    w = Window.partitionBy("feature").orderBy("category")
-    return distinct.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
+    which is code-point order).
+
+    Values are dealt to partitions by range and numbered there; the number of
+    values in the partitions before is added, so no task holds a whole feature.
+    """
+    ranged = distinct_categories(df, columns).repartitionByRange("feature", "category")
+    # Written, so that both passes below see the same ranges.
+    ranged = stored(ranged.withColumn("part", F.spark_partition_id()), "vocabulary")
+    earlier = Window.partitionBy("feature").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy("feature", "part").agg(F.count(F.lit(1)).alias("n"))
+    offsets = sizes.select("feature", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    within = F.row_number().over(Window.partitionBy("feature", "part").orderBy("category"))
+    numbered = ranged.withColumn("within", within).join(F.broadcast(offsets), ["feature", "part"])
+    return numbered.select("feature", "category", (F.col("offset") + F.col("within") - 1).cast("int").alias("idx"))
 
 
 @dataclass
@@ -45,9 +56,18 @@ class Vocabulary:
 
     labels: dict[str, list[str]]
 
+    @classmethod
+    def fit(cls, df: DataFrame, columns: Sequence[str]) -> "Vocabulary":
+        """The vocabulary of some columns' values, numbered as in :func:`category_vocabulary`."""
+        return cls._of(distinct_categories(df, columns).orderBy("feature", "category"))
+
     @classmethod
     def from_table(cls, table: DataFrame) -> "Vocabulary":
-        rows = table.orderBy("feature", "idx").collect()
+        return cls._of(table.orderBy("feature", "idx"))
+
+    @classmethod
+    def _of(cls, ordered: DataFrame) -> "Vocabulary":
+        rows = ordered.select("feature", "category").collect()
         labels: dict[str, list[str]] = {}
         for r in rows:
             labels.setdefault(r["feature"], []).append(r["category"])

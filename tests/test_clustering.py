@@ -26,13 +26,13 @@ def connections(spark):
 
 
 def encoded(connections):
-    vocab = FT.Vocabulary.from_table(FT.category_vocabulary(connections, FT.CONNECTION_CATEGORIES))
+    vocab = FT.Vocabulary.fit(connections, FT.CONNECTION_CATEGORIES)
     inputs = FT.connection_inputs(connections)
     return FT.encode(inputs, FT.connection_encoder(vocab, inputs), ["line_no", "label"]), vocab
 
 
 def test_vocabulary_is_alphabetical(connections):
-    vocab = FT.Vocabulary.from_table(FT.category_vocabulary(connections, FT.CONNECTION_CATEGORIES))
+    vocab = FT.Vocabulary.fit(connections, FT.CONNECTION_CATEGORIES)
     assert vocab.labels == {"protocol": ["tcp", "udp"], "service": ["dns", "http"], "tcp_state": ["REJ", "SF"]}
 
 
@@ -166,3 +166,15 @@ def test_large_models_assign_like_small_ones(spark, monkeypatch):
     small = C.assign_clusters(points, centres).collect()
     monkeypatch.setattr(C, "INLINE_MODEL_NUMBERS", 1)
     assert C.assign_clusters(points, centres).collect() == small
+
+
+def test_categories_are_numbered_across_partitions(spark):
+    names = [f"{chr(97 + i % 26)}{i}é" for i in range(3000)]
+    rows = spark.createDataFrame([(n, n[:1] if i % 7 else None) for i, n in enumerate([*names, "", "Ω"])], "name string, letter string")
+    table = FT.category_vocabulary(rows.union(rows), ["name", "letter"])
+    expected = {"name": sorted([*names, "", "Ω"]), "letter": sorted({r.letter for r in rows.collect() if r.letter is not None})}
+    found = {(r.feature, r.category): r.idx for r in table.collect()}
+    assert found == {(f, c): i for f, labels in expected.items() for i, c in enumerate(labels)}
+    assert table.count() == len(found)
+    assert FT.Vocabulary.from_table(table).labels == FT.Vocabulary.fit(rows, ["name", "letter"]).labels == expected
+    assert FT.category_vocabulary(rows.limit(0), ["name"]).count() == 0
