@@ -7,12 +7,22 @@ from its last committed batch.
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
+def _is_one_file(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+    """Whether a path names a file, in any store that Spark reads."""
+    name = os.path.basename(path)
+    if not name.endswith(".parquet") or "*" in path:
+        return False
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    return len(files) == 1 and unquote(files[0]).endswith(f"/{name}")
+
+
 def file_stream(
     spark: SparkSession,
     path: str,
@@ -24,9 +34,8 @@ def file_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and os.path.isfile(local):
-        return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(local))
+    if _is_one_file(spark, path, schema):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
 
 

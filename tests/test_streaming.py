@@ -18,7 +18,7 @@ from edgelytics.sources.tables import SOCKET_LINE_SCHEMA
 from edgelytics.sources.topic import TOPIC_RECORD_SCHEMA, topic_lines
 from edgelytics.streaming import bandwidth as B
 from edgelytics.streaming.reports import read_word_counts, start_word_counts
-from edgelytics.streaming.runner import await_all, file_stream
+from edgelytics.streaming.runner import await_all, file_stream, start_file_sink
 
 
 def lines_at(second_offsets, node="a-de-gen1"):
@@ -131,3 +131,16 @@ def test_words_count_however_late_their_line_is(spark, tmp_root):
     await_all([start_word_counts(lines, out, os.path.join(tmp_root, "ck"))])
     counts = sorted((r.window_start.hour, r.word, r.n) for r in read_word_counts(spark, out).collect())
     assert [(word, n) for _, word, n in counts] == [("blue", 2), ("red", 4), ("blue", 1), ("red", 2)]
+
+
+def test_a_stream_reads_one_file_of_any_store(spark, tmp_root):
+    """The path may name a file or a folder; other files beside it are left alone."""
+    folder = os.path.join(tmp_root, "in", "lines.parquet")
+    write_part(spark, os.path.dirname(folder), "lines.parquet", lines_at(range(5)), 0)
+    part = next(name for name in os.listdir(folder) if name.endswith(".parquet"))
+    records(spark, lines_at([9])).coalesce(1).write.mode("append").parquet(folder)
+    for number, (path, count) in enumerate([(folder, 6), (f"{folder}/{part}", 5), (f"file://{folder}/{part}", 5)]):
+        out = os.path.join(tmp_root, f"out{number}")
+        stream = file_stream(spark, path, TOPIC_RECORD_SCHEMA)
+        await_all([start_file_sink(stream, out, f"{out}-checkpoint")])
+        assert spark.read.parquet(out).count() == count
