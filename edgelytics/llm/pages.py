@@ -1,13 +1,14 @@
 """Main text of web pages.
 
-A page that marks its article (``article``, ``main`` or ``role="main"``) gives
-the text blocks inside it. Any other page is compared with the pages whose URL
-paths stand next to its own on the same host: their text lines are aligned by
-longest common subsequence, and the lines they share, the site's furniture, are
-deleted. Elements that never hold article text are left out of both: menus,
-page headers and footers, sidebars, forms, scripts, and elements whose class or
-id names adverts, notices or reader comments. Such a name never hides an article
-or what contains one, except that comments may be articles of their own.
+Every page is compared with the pages whose URL paths stand next to its own on
+the same host: their text lines are aligned by longest common subsequence, and
+the lines they share, the site's furniture, are deleted. Where a page marks its
+article (``article``, ``main`` or ``role="main"``), that mark then corrects the
+comparison: shared lines inside the article come back, and other lines go.
+Elements that never hold article text are left out beforehand: menus, page
+headers and footers, sidebars, forms, scripts, and elements whose class or id
+names adverts, notices or reader comments. Such a name never hides an article or
+what contains one, except that comments may be articles of their own.
 
 Null and empty pages have empty text. Pages that are copies of their neighbour
 keep their lines. A null URL belongs to no host, so nothing is compared there.
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgelytics.session import fresh_state_path
+from edgelytics.session import stored as written
 
 # Only a quote right after an equals sign opens a value. Every part takes all it can and gives nothing back, so that
 # broken tags cost no more than whole ones.
@@ -59,13 +61,14 @@ FURNITURE_NAMES = COMMENT_NAMES | {
 }
 
 
-def text_blocks(page: str | None, shown: frozenset[int] = frozenset()) -> tuple[bool, list[str]]:
-    """Whether the page marks its article, and the text blocks of the article or else of the page.
+def page_blocks(page: str | None, shown: frozenset[int] = frozenset()) -> tuple[bool, list[str], list[bool]]:
+    """Whether the page marks its article, its text blocks in order, and whether each is inside the article.
 
     ``shown`` has the places of tags that contain an article, whatever their names say.
     """
     page = page or ""
-    blocks: dict[bool, list[str]] = {True: [], False: []}
+    blocks: list[str] = []
+    inside: list[bool] = []
     current: list[str] = []
     open_tags: list[tuple[str, bool, bool]] = []  # name, furniture, article
     named: list[tuple[int, int, bool]] = []  # tags hidden by name: depth, place, comments
@@ -78,7 +81,8 @@ def text_blocks(page: str | None, shown: frozenset[int] = frozenset()) -> tuple[
     def flush() -> None:
         text = " ".join("".join(current).split())
         if text:
-            blocks[article > 0].append(text)
+            blocks.append(text)
+            inside.append(article > 0)
         current.clear()
 
     while at < len(page):
@@ -129,9 +133,15 @@ def text_blocks(page: str | None, shown: frozenset[int] = frozenset()) -> tuple[
             article += is_article
             open_tags.append((name, is_hidden, is_article))
     if holders:
-        return text_blocks(page, shown | holders)
+        return page_blocks(page, shown | holders)
     flush()
-    return marked, blocks[marked]
+    return marked, blocks, inside
+
+
+def text_blocks(page: str | None) -> tuple[bool, list[str]]:
+    """Whether the page marks its article, and the text blocks of the article or else of the page."""
+    marked, blocks, inside = page_blocks(page)
+    return marked, [block for block, within in zip(blocks, inside, strict=True) if within or not marked]
 
 
 def common_lines(left: list[str], right: list[str]) -> tuple[list[int], list[int]]:
@@ -162,7 +172,7 @@ def common_lines(left: list[str], right: list[str]) -> tuple[list[int], list[int
 
 
 def page_lines(pages: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([text_blocks(p) for p in pages], columns=["marked", "lines"])
+    return pd.DataFrame([page_blocks(p) for p in pages], columns=["marked", "lines", "inside"])
 
 
 def shared_lines(left: pd.Series, right: pd.Series) -> pd.DataFrame:
@@ -174,8 +184,10 @@ def shared_lines(left: pd.Series, right: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["left", "right"])
 
 
-def delete_shared_lines(pages: DataFrame) -> DataFrame:
-    """Remove from each page (``key``, ``url``, ``lines``) what it shares with its neighbours by URL path.
+def neighbours_lines(pages: DataFrame) -> DataFrame:
+    """``key, shared``: places of the lines that a page (``key``, ``url``, ``lines``) shares with its neighbours by URL path.
+
+    Lines are compared by their hashes, so that no text is moved. Pages without shared lines have no row.
 
     Pages are range-sorted by host and path, which spreads a large host over
     many tasks, and numbered; each is then joined with the one before it.
@@ -183,10 +195,10 @@ def delete_shared_lines(pages: DataFrame) -> DataFrame:
     spark, path = pages.sparkSession, fresh_state_path(pages.sparkSession, "page-lines")
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://(?:www\.)?([^/?#]+)", 1)).alias("host")
     address = F.regexp_extract("url", r"^[a-zA-Z]+://[^/?#]+([^?#]*)", 1).alias("path")
-    placed = pages.select("key", "lines", host, address)
+    placed = pages.select("key", F.transform("lines", lambda line: F.xxhash64(line)).alias("lines"), host, address)
     ordered = placed.repartitionByRange("host", "path", "key").sortWithinPartitions("host", "path", "key")
     ordered.select("key", "host", "lines", F.monotonically_increasing_id().alias("place")).write.parquet(path)
-    rows = spark.read.schema("key long, host string, lines array<string>, place long").parquet(path)
+    rows = spark.read.schema("key long, host string, lines array<long>, place long").parquet(path)
     part = F.shiftright("place", 33)
     # One row per sorted part: where it begins, and where the part before it ends.
     ends = rows.groupBy(part.alias("part")).agg(F.min("place").alias("place"), F.max("place").alias("end"))
@@ -210,23 +222,30 @@ def delete_shared_lines(pages: DataFrame) -> DataFrame:
             )
         ).alias("side")
     ).select("side.*")
-    gone = sides.groupBy("place").agg(F.flatten(F.collect_list("found")).alias("gone"))  # two lists at most
-    kept = F.expr("filter(lines, (line, i) -> gone is null or not array_contains(gone, i))")
-    return rows.join(gone, "place", "left").select("key", kept.alias("lines"))
+    found = sides.where(F.size("found") > 0).groupBy("place").agg(F.collect_list("found").alias("found"))  # two at most
+    return rows.select("key", "place").join(found, "place").select(
+        "key", F.array_distinct(F.flatten("found")).alias("shared")
+    )
 
 
 def main_text(pages: DataFrame) -> DataFrame:
-    """Add ``text`` (blocks joined by newlines) and ``n_chars`` to rows with ``page_id``, ``url`` and ``html``."""
+    """Text of rows with ``page_id``, ``url`` and ``html``.
+
+    Adds ``text`` (blocks joined by newlines), ``n_chars`` and ``n_shared_lines``, the lines that neighbouring pages have too.
+    """
     spark, path = pages.sparkSession, fresh_state_path(pages.sparkSession, "pages")
-    blocks = F.pandas_udf(page_lines, "marked boolean, lines array<string>")("html")
+    blocks = F.pandas_udf(page_lines, "marked boolean, lines array<string>, inside array<boolean>")("html")
     parsed = pages.select("page_id", "url", blocks.alias("found")).select("page_id", "url", "found.*")
     parsed.withColumn("key", F.monotonically_increasing_id()).write.parquet(path)
     stored = spark.read.parquet(path)
-    plain = delete_shared_lines(stored.where("not marked")).withColumnRenamed("lines", "left_lines")
-    rest = stored.where("not marked").join(plain, "key").select("page_id", "url", F.col("left_lines").alias("lines"))
-    both = stored.where("marked").select("page_id", "url", "lines").unionByName(rest)
-    text = F.array_join("lines", "\n")
-    return both.select("page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))
+    # Written first: by its size Spark then sees whether the texts can stay where they are.
+    compared = stored.join(written(neighbours_lines(stored), "shared-lines"), "key", "left")
+    kept = F.expr("filter(lines, (line, i) -> if(marked, inside[i], shared is null or not array_contains(shared, i)))")
+    text = F.array_join(kept, "\n")
+    shared = F.when(F.col("shared").isNull(), 0).otherwise(F.size("shared")).cast("long")
+    return compared.select("page_id", "url", text.alias("text"), shared.alias("n_shared_lines")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_shared_lines"
+    )
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,6 +68,16 @@ def test_pages_lose_what_neighbours_share(spark):
     assert pages.main_text(table.limit(0)).count() == 0
 
 
+def test_pages_with_a_marked_article_are_compared_too(spark):
+    page = "<p>Site name</p><article><p>{}</p><p>A common saying</p></article><p>All about us</p><p>Visit {}</p>"
+    rows = [(i, f"https://a.example/x/{i}", page.format(f"Story {i}", i)) for i in range(4)]
+    rows += [(9, "https://b.example/x/1", page.format("Alone", 9))]
+    found = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    texts = {i: f"Story {i}\nA common saying" for i in range(4)} | {9: "Alone\nA common saying"}
+    assert {r.page_id: r.text for r in found} == texts
+    assert {r.page_id: r.n_shared_lines for r in found} == {0: 3, 1: 3, 2: 3, 3: 3, 9: 0}
+
+
 def test_common_lines_are_longest():
     left, right = pages.common_lines(list("abcbdab"), list("bdcaba"))
     assert len(left) == len(right) == 4
