@@ -160,6 +160,30 @@ def test_sweep_laws(spark, sf001):
     assert all(r.clusters <= r.k and r.score >= 0 for r in sweep)
 
 
+def test_fits_of_a_sweep_share_their_passes(spark, monkeypatch):
+    from edgelytics.operators import sweep
+
+    fits_per_pass = []
+    counted = sweep.center_sums
+    monkeypatch.setattr(sweep, "center_sums", lambda df, fits: fits_per_pass.append(len(fits)) or counted(df, fits))
+    rng = random.Random(3)
+    rows = [[20.0 * (i % 3) + rng.gauss(0, 1), 30.0 * (i % 2) + rng.gauss(0, 1)] for i in range(300)]
+    df = spark.createDataFrame([(f"{i % 6}", row) for i, row in enumerate(rows)], "label string, features array<double>")
+    fits = sweep.fit_each(df, [2, 6, 9], 1e-6)
+    assert fits_per_pass[:2] == [1, 3]  # the start, then all fits at once
+    for k, centers in fits.items():
+        assert len(centers) == k
+        place = [min(range(k), key=lambda c: math.dist(row, centers[c])) for row in rows]
+        for c in range(k):
+            own = [row for row, p in zip(rows, place) if p == c]
+            assert list(centers[c]) == pytest.approx([sum(x) / len(own) for x in zip(*own)])
+    # Six planted groups, one label each.
+    assert [s[:2] for s in sweep.sweep_k(df, [2, 6], 1e-6)] == [(2, 2), (6, 6)]
+    assert sweep.sweep_k(df, [6], 1e-6, score="entropy")[0][2] == pytest.approx(0)
+    few = spark.createDataFrame([("a", [1.0, 1.0]), ("b", [2.0, 2.0])] * 5, df.schema)
+    assert sweep.sweep_k(few, [5], 1e-6) == [(5, 2, 0.0)]
+
+
 def test_large_models_assign_like_small_ones(spark, monkeypatch):
     points = spark.createDataFrame([([0.0, 1.0],), ([5.0, 5.0],), ([9.0, 8.0],)], "features array<double>")
     centres = C.Centroids([[0.0, 0.0], [10.0, 10.0], [10.0, 10.0]])
