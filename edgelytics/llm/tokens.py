@@ -3,15 +3,18 @@
 With such a tokenizer every white-space-delimited word is encoded on its own,
 so a word met before need not be encoded again. A worker process keeps the ids
 of the words it has seen in flat arrays; a text then costs one dictionary
-lookup per word instead of a full merge.
+lookup per word instead of a full merge. Marks that end a word count as a word
+of their own, and new words made of letters are encoded many at a time.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import unicodedata
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
@@ -21,6 +24,14 @@ MAX_KNOWN_WORDS = 250_000
 #: Control characters that Python takes for white space and tokenizers don't.
 _CONTROLS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
+#: A mark after a letter or digit starts a token of its own. None of these marks begins a contraction.
+_MARK = re.compile(r"[.,;:!?*$#%&](?<=[^\W_].)")
+
+#: Steps that leave a run of composed lower-case letters in one piece; the last one only renames bytes beyond ASCII.
+LETTER_KEEPING_STEPS = ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]
+#: Words that are encoded as one text.
+JOINED_WORDS = 2000
+
 
 def split_words(text: str | None) -> list[str]:
     """Pieces of a text that encode to the same ids one by one as together.
@@ -36,20 +47,43 @@ def split_words(text: str | None) -> list[str]:
     if "<|" not in text and "\u03a3" not in text and unicodedata.is_normalized("NFC", text):
         lower = text.lower()
         if lower.isascii() or unicodedata.is_normalized("NFC", lower):
-            return lower.split()
+            return _MARK.sub(r" \g<0>", lower).split()
     return text.split()
 
 
+def steps_of(tokenizer) -> list[str]:
+    """The kinds of steps that a tokenizer takes before it looks at its vocabulary."""
+    settings = json.loads(tokenizer.to_str())
+    steps = []
+    for part, members in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")):
+        found = settings[part] or {}
+        steps += [step["type"] for step in found.get(members, [found] if found else [])]
+    return steps
+
+
+def is_letter_run(word: str) -> bool:
+    """Whether a word has only lower-case Latin letters, which no tokenizer step changes or composes."""
+    return word.isalpha() and word.islower() and (word.isascii() or max(word) < "\u0250")
+
+
 class WordEncoder:
     """Token ids of whole texts, looked up word by word."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary_size = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.marks = {c: self.tokenizer.encode(c, add_special_tokens=False).ids for c in ".,"}
+        self.letters = None
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        if suffix and steps_of(self.tokenizer) == LETTER_KEEPING_STEPS:
+            # The same vocabulary without the steps that leave letters as they are. Its tokens tell where words end.
+            self.letters = Tokenizer(self.tokenizer.model)
+            self.letters.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+            self.ends_word = np.zeros(self.vocabulary_size, dtype=bool)
+            self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -59,17 +93,26 @@ class WordEncoder:
         self.ids = np.zeros(1 << 18, dtype=np.uint32)
         self.used = 0
 
-    def _learn(self, words: list[str]) -> None:
-        # A full stop or comma after a letter is a token of its own, so "word," needs only "word". The tokenizer looks at
-        # lower-case letters, of which a capital may have two: the last one of a dotted capital I is a mark.
-        stems = [w[:-1] if w[-1] in ".," and w[-2:-1].lower()[-1:].isalpha() else w for w in words]
-        fresh = sorted(set(stems))
-        ids = dict(zip(fresh, (e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)), strict=True))
-        encoded = [ids[s] if s is w else ids[s] + self.marks[w[-1]] for s, w in zip(stems, words, strict=True)]
-        first = len(self.numbers)
+    def _encode_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words made of letters back to back, and how many each has."""
+        texts = [" ".join(words[k : k + JOINED_WORDS]) for k in range(0, len(words), JOINED_WORDS)]
+        encoded = self.letters.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), np.uint32)
+        return ids, np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+
+    def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of any words back to back, and how many each has."""
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64, len(words))
+
+    def _learn(self, unknown: set[str]) -> None:
+        runs = list(filter(is_letter_run, unknown)) if self.letters else []
+        others = list(unknown.difference(runs))
+        words = runs + others
+        parts = [self._encode_letters(runs)] if runs else []
+        ids, counts = map(np.concatenate, zip(*parts, self._encode_each(others), strict=True))
+        first, total = len(self.numbers), len(ids)
         self.numbers.update(zip(words, range(first, first + len(words)), strict=True))
-        counts = np.fromiter(map(len, encoded), np.int32, len(encoded))
-        total = int(counts.sum())
         while first + len(words) > len(self.counts):
             self.counts = np.concatenate([self.counts, np.zeros_like(self.counts)])
             self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
@@ -77,7 +120,7 @@ class WordEncoder:
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         self.counts[first : first + len(words)] = counts
         self.starts[first : first + len(words)] = self.used + np.cumsum(counts) - counts
-        self.ids[self.used : self.used + total] = np.fromiter((i for e in encoded for i in e), np.uint32, total)
+        self.ids[self.used : self.used + total] = ids
         self.used += total
 
     def word_numbers(self, words: list[str]) -> np.ndarray:
@@ -86,7 +129,7 @@ class WordEncoder:
             self._forget()
         unknown = set(words).difference(self.numbers)
         if unknown:
-            self._learn(sorted(unknown))
+            self._learn(unknown)
         return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
 
     def count(self, texts: list[str | None]) -> np.ndarray:

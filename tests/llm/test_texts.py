@@ -115,6 +115,18 @@ def test_encoder_equals_the_tokenizer_on_odd_letters():
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
+def test_marks_and_words_are_encoded_once():
+    """"tree", "tree," and "tree!!" need the word only once, and every text keeps the tokenizer's ids."""
+    encoder = tokens.WordEncoder(tokens.default_tokenizer())
+    encoder.encode(["Tree tree, tree!! tree?"])
+    assert set(encoder.numbers) == {"tree", ",", "!!", "?"}
+    parts = ["it's", "'s!", "x5,6.", "_.", ").!", "é,è", "ß;", "²:", "ªb", "a豈", "日本,", "don't?!", "$$$", "a.b", "ŉ", "<|", "İ."]
+    texts = [f"{a}{between}{b}" for a in parts for b in parts for between in ("", " ")] + ["", None]
+    ids, counts = encoder.encode(texts)
+    expected = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
 def test_training_texts_count_once(spark):
     rows = [("copied text", "xx")] * 500 + [(f"text {i}", "xx") for i in range(30)] + [("text", f"l{i}") for i in range(40)]
     chosen = language.training_sample(spark.createDataFrame(rows, "text string, lang string"), 100).collect()
