@@ -14,6 +14,7 @@ from edgelytics.operators import features as FT
 from edgelytics.operators import records as RC
 from edgelytics.operators.detector import Detector
 from edgelytics.plans import detectors
+from edgelytics.plans.records import stored_connections
 from edgelytics.sources.tables import LINE_FILE_SCHEMA, read_table
 
 
@@ -130,3 +131,17 @@ def test_a_missing_detector_is_fitted_once(spark, tmp_root):
     path = detectors.saved_detector(spark, tmp_root, "connections")
     assert detectors.connection_scoring(spark, tmp_root).collect() == found
     assert detectors.saved_detector(spark, tmp_root, "connections") == path
+
+
+def test_records_of_one_file_are_dealt_out(spark, tmp_path):
+    """One file with one row group still gives every task of a fit its share of the rows."""
+    lines = spark.range(2000).selectExpr("'a.csv' file_name", "id line_no", "concat(id, ',tcp,http,SF,', id % 7, ',x') value")
+    lines.coalesce(1).write.parquet(f"{tmp_path}/connection_records.parquet")
+    smallest = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(smallest, "1b")
+    try:
+        rows, fields = stored_connections(spark, str(tmp_path))
+    finally:
+        spark.conf.unset(smallest)
+    assert (fields, rows.count()) == (6, 2000)
+    assert rows.select(F.input_file_name()).distinct().count() > 1
