@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgelytics.llm.textblocks import LOWER, bounded_blocks, text_bytes
+from edgelytics.session import bound_batches
 
 #: Hashed n-grams told apart.
 DIMENSIONS = 8192
@@ -110,6 +111,7 @@ def predict_languages(documents: DataFrame, model: LanguageModel | None) -> Data
     """Add ``lang_pred`` and ``score`` to all rows; the text is the only column looked at."""
     if model is None:
         return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    bound_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
     names = [n for n in documents.columns if n not in ("lang_pred", "score")]
 

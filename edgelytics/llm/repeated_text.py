@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from edgelytics.llm.steps import stored
 from edgelytics.llm.textblocks import BLOCK_BYTES, bounded_blocks, mix, powers, prefix_hashes, span_hashes, text_bytes
-from edgelytics.session import fresh_state_path
+from edgelytics.session import bound_batches, fresh_state_path
 
 REPEAT_BYTES = 200
 #: Bytes of the short string that stands for a window.
@@ -254,6 +254,7 @@ def repeated_spans(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFram
 
     Spans may overlap; texts without repeats have null.
     """
+    bound_batches(documents.sparkSession)
     path = fresh_state_path(documents.sparkSession, "repeated-text")
     keyed = documents.withColumn("_doc", F.xxhash64("doc_id", "text"))
     texts = keyed.select(F.col("_doc").alias("doc"), F.col("text").cast("string").alias("text"))

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from edgelytics.llm.components import connected_components
 from edgelytics.llm.steps import stored
 from edgelytics.llm.textblocks import LOWER, bounded_blocks, mix, ngram_hashes, text_bytes, words_of
-from edgelytics.session import fresh_state_path
+from edgelytics.session import bound_batches, fresh_state_path
 
 #: Counters that tell which n-grams more than one in ``COMMON`` documents holds. They only choose the order.
 COUNTERS = 1 << 18
@@ -288,6 +288,7 @@ def similarity_classes(documents: DataFrame, n: int = 5, percent: int = 80) -> D
     ``component_id`` (the smallest ``doc_id`` of its class).
     """
     spark = documents.sparkSession
+    bound_batches(spark)
     path = fresh_state_path(spark, "similar-documents")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -284,3 +285,25 @@ def test_languages_are_told_apart(spark, empty):
     assert [(r.lang_pred, r.score) for r in odd] == [("und", 0.0)] * 3
     assert language.fit_on_documents(empty) is None
     assert language.predict_languages(documents, None).where("lang_pred != 'und'").count() == 0
+
+
+def test_texts_reach_python_a_few_megabytes_at_a_time(spark):
+    from edgelytics.session import BATCH_CONF
+
+    before = spark.conf.get(BATCH_CONF, None)
+    spark.conf.unset(BATCH_CONF)
+    try:
+        docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('word ', 1000) AS text").coalesce(1)
+        similar_documents.similarity_classes(docs.limit(2))
+
+        def sizes(batches):
+            for batch in batches:
+                yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+        assert docs.mapInArrow(sizes, "size long").agg({"size": "max"}).first()[0] < 4_000_000
+        # A size that the session has chosen stays.
+        spark.conf.set(BATCH_CONF, "8m")
+        similar_documents.similarity_classes(docs.limit(2))
+        assert spark.conf.get(BATCH_CONF) == "8m"
+    finally:
+        spark.conf.unset(BATCH_CONF) if before is None else spark.conf.set(BATCH_CONF, before)
