@@ -202,3 +202,42 @@ def test_categories_are_numbered_across_partitions(spark):
     assert table.count() == len(found)
     assert FT.Vocabulary.from_table(table).labels == FT.Vocabulary.fit(rows, ["name", "letter"]).labels == expected
     assert FT.category_vocabulary(rows.limit(0), ["name"]).count() == 0
+
+
+def test_sweeps_pass_over_blocks_of_rows(spark, monkeypatch):
+    from edgelytics.operators import sweep
+
+    seen = []
+    counted = sweep.center_sums
+    monkeypatch.setattr(sweep, "center_sums", lambda df, fits: seen.append(df) or counted(df, fits))
+    rows = [("a" if i % 3 else None, [float(i % 50), float(i % 7)]) for i in range(3000)]
+    df = spark.createDataFrame(rows, "label string, features array<double>").coalesce(1)
+    ((k, clusters, score),) = sweep.sweep_k(df, [1], 1e-6)
+    centre = [sum(f[d] for _, f in rows) / 3000 for d in (0, 1)]
+    assert (k, clusters) == (1, 1) and score == pytest.approx(sum(math.dist(f, centre) for _, f in rows) / 3000)
+    # No pass reads one array per row: 3,000 rows come as three values.
+    assert all(dict(df.dtypes)["features"] == "binary" and df.count() == 3 for df in seen)
+
+
+def test_noted_rows_give_the_sums_of_a_full_pass(spark):
+    import numpy as np
+
+    from edgelytics.operators import sweep
+
+    rng = np.random.default_rng(5)
+    rows = rng.exponential(10, (4000, 3)).tolist()
+    blocks = sweep.row_blocks(spark.createDataFrame([("a", r) for r in rows], "label string, features array<double>"))
+    before = {4: np.array(rows[:4]), 9: np.array(rows[:9]), 1: np.array(rows[:1])}
+    noted = sweep.NotedRows(blocks, before)
+    for fit, sums in sweep.center_sums(blocks, before).items():
+        assert np.allclose(noted.sums[fit], sums)
+    parts = []
+    for step in (0.01, 0.5, 20.0):
+        after = {fit: before[fit] + rng.normal(0, step, before[fit].shape) for fit in (4, 9)}
+        found, part = noted.center_sums(after)
+        parts.append(part)
+        for fit, sums in sweep.center_sums(blocks, after).items():
+            assert np.array_equal(found[fit][:, 0], sums[:, 0]) and np.allclose(found[fit], sums)
+    noted.release()
+    # Centres that hardly moved need few comparisons.
+    assert parts[0] < 0.05 < parts[2]
